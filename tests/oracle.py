@@ -1,0 +1,61 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every ``<name>.parquet`` of ``folder`` as view ``name``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.12g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    return v
+
+
+def rows_of_spark(df):
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def rows_of_sql(con, sql):
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def assert_same_rows(df, con, sql, ordered: bool = False):
+    """Bag equality (or list equality when ``ordered``) of the two results."""
+    got = rows_of_spark(df)
+    want = rows_of_sql(con, sql)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    if ordered:
+        assert got == want
+        return
+    g, w = Counter(got), Counter(want)
+    if g != w:
+        missing = list((w - g).elements())[:5]
+        extra = list((g - w).elements())[:5]
+        raise AssertionError(f"rows differ; missing {missing}; unexpected {extra}")
