@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 YELLOW = "yellow_trips"
 GREEN = "green_trips"
@@ -31,3 +32,19 @@ def read_table(
     """Read one raw table; ``columns`` limits the scan to those columns."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
+
+
+def with_stored_order(df: DataFrame, name: str = "_ordinal") -> DataFrame:
+    """Add a column that orders rows as stored in their files.
+
+    The order is (file path, byte offset of the split, position in the
+    split).  It must be added directly on a file scan, before any shuffle.
+    """
+    return df.withColumn(
+        name,
+        F.struct(
+            F.col("_metadata.file_path"),
+            F.col("_metadata.file_block_start"),
+            F.monotonically_increasing_id(),
+        ),
+    )

@@ -19,6 +19,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
+        con.execute(
+            f"CREATE VIEW \"{name}_ordered\" AS SELECT * FROM read_parquet('{path}', file_row_number=true)"
+        )
     return con
 
 
