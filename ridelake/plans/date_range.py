@@ -170,7 +170,9 @@ def ingest_batch(spark: SparkSession, root: str, start: dt.date, end: dt.date, t
     months = months_in_range(start, end)
     frames = [to_ingest_layout(select_month_files(read_table(spark, root, _TABLES[t]), months), t) for t in taxi_types]
     combined = unions.union_all_columns(frames)
-    return combined.select(*[F.col(c).cast(t).alias(c) for c, t in INGEST_COLUMNS])
+    return combined.select(
+        *[(F.col(c) if c in combined.columns else F.lit(None)).cast(t).alias(c) for c, t in INGEST_COLUMNS]
+    )
 
 
 def payment_lookup_table(payments: DataFrame) -> DataFrame:
@@ -248,6 +250,14 @@ def window_scalar_checks(clean_trips: DataFrame, report: DataFrame, start, end)
     )
 
 
+def clean_window(
+    spark: SparkSession, root: str, start: dt.date, end: dt.date, taxi_type: str = "yellow"
+) -> DataFrame:
+    """Clean trips of a window as one lazy plan over the raw tables (nothing stored)."""
+    raw = ingest_batch(spark, root, start, end, [taxi_type])
+    return clean(raw, payment_lookup_table(read_table(spark, root, PAYMENTS)), start, end, taxi_type)
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -32,17 +32,24 @@ FROM {table}
 WHERE VendorID IS NOT NULL"""
 
 
-STAGE_YELLOW_SQL = _stage("yellow", "yellow_trips", "tpep", "CAST(1 AS INTEGER)", "CAST(0 AS DECIMAL(18,3))")
+def stage_yellow_sql(table: str = "yellow_trips") -> str:
+    return _stage("yellow", table, "tpep", "CAST(1 AS INTEGER)", "CAST(0 AS DECIMAL(18,3))")
 
-STAGE_GREEN_SQL = _stage("green", "green_trips", "lpep", "CAST(trip_type AS INTEGER)", "CAST(ehail_fee AS DECIMAL(18,3))")
 
-UNIONED_TRIPS_SQL = f"""
-SELECT * FROM ({STAGE_GREEN_SQL})
+def stage_green_sql(table: str = "green_trips") -> str:
+    return _stage("green", table, "lpep", "CAST(trip_type AS INTEGER)", "CAST(ehail_fee AS DECIMAL(18,3))")
+
+
+def unioned_trips_sql(yellow: str = "yellow_trips", green: str = "green_trips") -> str:
+    return f"""
+SELECT * FROM ({stage_green_sql(green)})
 UNION ALL BY NAME
-SELECT * FROM ({STAGE_YELLOW_SQL})"""
+SELECT * FROM ({stage_yellow_sql(yellow)})"""
+
 
-CONFORMED_TRIPS_SQL = f"""
-WITH u AS ({UNIONED_TRIPS_SQL}),
+def conformed_trips_sql(yellow: str = "yellow_trips", green: str = "green_trips") -> str:
+    return f"""
+WITH u AS ({unioned_trips_sql(yellow, green)}),
 ranked AS (
   SELECT u.*, row_number() OVER (
     PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
@@ -70,6 +77,15 @@ FROM ranked r
 LEFT JOIN payment_lookup p ON coalesce(r.payment_type, 0) = p.payment_type
 WHERE r.rn = 1"""
 
+
+STAGE_YELLOW_SQL = stage_yellow_sql()
+
+STAGE_GREEN_SQL = stage_green_sql()
+
+UNIONED_TRIPS_SQL = unioned_trips_sql()
+
+CONFORMED_TRIPS_SQL = conformed_trips_sql()
+
 DIM_ZONES_SQL = """
 SELECT CAST(LocationID AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone
 FROM zone_lookup"""
@@ -81,8 +97,9 @@ SELECT DISTINCT vendor_id,
                       WHEN 4 THEN 'Unknown vendor' END AS vendor_name
 FROM ({UNIONED_TRIPS_SQL})"""
 
-TRIP_FACTS_SQL = f"""
-WITH c AS ({CONFORMED_TRIPS_SQL})
+def trip_facts_sql(yellow: str = "yellow_trips", green: str = "green_trips") -> str:
+    return f"""
+WITH c AS ({conformed_trips_sql(yellow, green)})
 SELECT c.trip_id, c.vendor_id, c.service_type, c.rate_code_id,
        c.pickup_location_id, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,
        c.dropoff_location_id, dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone,
@@ -96,6 +113,9 @@ FROM c
 LEFT JOIN zone_lookup pz ON c.pickup_location_id = pz.LocationID
 LEFT JOIN zone_lookup dz ON c.dropoff_location_id = dz.LocationID"""
 
+
+TRIP_FACTS_SQL = trip_facts_sql()
+
 MONTHLY_ZONE_REVENUE_SQL = f"""
 WITH f AS ({TRIP_FACTS_SQL})
 SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,

@@ -88,3 +88,61 @@ def widen_and_append(target: DataFrame, batch: DataFrame) -> DataFrame:
     extra = [c for c in batch.columns if c not in target.columns]
     ordered = target.columns + extra
     return target.unionByName(batch, allowMissingColumns=True).select(*ordered)
+
+
+def append_new_columns(spark, batch: DataFrame, path: str) -> DataFrame:
+    """Append ``batch`` to the Parquet table at ``path``, widening its schema.
+
+    Stored files are not rewritten: rows written before the new columns
+    existed read them as NULL (readers use ``mergeSchema``).  Returns the
+    table with the stored columns first, then the new ones.
+    """
+    stored = spark.read.parquet(path).columns
+    batch.write.mode("append").parquet(path)
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    return merged.select(*stored, *[c for c in batch.columns if c not in stored])
+
+
+def snapshot_history(
+    history: DataFrame | None,
+    snapshot: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    as_of,
+) -> DataFrame:
+    """Apply one snapshot to a versioned history (valid_from, valid_to).
+
+    Open versions (``valid_to`` NULL) are compared with the snapshot on the
+    tracked columns, NULL equal to NULL.  A changed key closes its open
+    version at ``as_of`` and opens a new one; a key missing from the
+    snapshot is closed; a new key opens a version.  Closed versions stay.
+    """
+    day = F.lit(as_of).cast("date")
+    current = snapshot.select(key, *tracked)
+    if history is None:
+        return current.select("*", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+    closed = history.where(F.col("valid_to").isNotNull())
+    h = history.where(F.col("valid_to").isNull()).select(
+        key, *[F.col(c).alias(f"_h_{c}") for c in tracked], F.col("valid_from").alias("_h_from"), F.lit(True).alias("_in_h")
+    )
+    s = current.select(key, *[F.col(c).alias(f"_s_{c}") for c in tracked], F.lit(True).alias("_in_s"))
+    j = h.join(s, key, "full_outer")
+    in_h = F.coalesce(F.col("_in_h"), F.lit(False))
+    in_s = F.coalesce(F.col("_in_s"), F.lit(False))
+    same = None
+    for c in tracked:
+        eq = F.col(f"_h_{c}").eqNullSafe(F.col(f"_s_{c}"))
+        same = eq if same is None else same & eq
+    kept_or_closed = j.where(in_h).select(
+        key,
+        *[F.col(f"_h_{c}").alias(c) for c in tracked],
+        F.col("_h_from").alias("valid_from"),
+        F.when(in_s & same, F.lit(None).cast("date")).otherwise(day).alias("valid_to"),
+    )
+    opened = j.where(in_s & (~in_h | ~same)).select(
+        key,
+        *[F.col(f"_s_{c}").alias(c) for c in tracked],
+        day.alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+    )
+    return closed.select(*kept_or_closed.columns).unionByName(kept_or_closed).unionByName(opened)
