@@ -16,10 +16,33 @@ from pyspark.sql import functions as F
 # Largest lookup that is shipped to every task.
 MAX_BROADCAST_ROWS = 100_000
 
+# Size checks already made, by (plan, input files): Parquet files are immutable,
+# so the same plan over the same files has the same row count.
+_checked: dict[tuple, bool] = {}
+
+
+def _fits(lookup: DataFrame, max_rows: int) -> bool:
+    try:
+        key = (lookup.semanticHash(), tuple(sorted(lookup.inputFiles())), max_rows)
+    except Exception:
+        key = None
+    if key is not None and key in _checked:
+        return _checked[key]
+    fits = lookup.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        if len(_checked) > 1024:
+            _checked.clear()
+        _checked[key] = fits
+    return fits
+
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast if it has at most ``max_rows`` rows."""
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    """Mark ``lookup`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows and is remembered for the
+    same plan over the same files.
+    """
+    if _fits(lookup, max_rows):
         return F.broadcast(lookup)
     return lookup
 

@@ -352,25 +352,40 @@ def refresh_date_range(
 
 def clean_trips(
     spark: SparkSession, root: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
-    taxi_type: str = "yellow",
+    taxi_type: str = "yellow", target: str | None = None,
 ) -> DataFrame:
-    """The clean trip table of a window, after its checks ran."""
-    out = refresh_date_range(spark, root, start, end, taxi_type=taxi_type)
-    return spark.read.parquet(out.paths["clean_trips"])
+    """Replace the clean trip table of a window, then run its declared checks on it.
+
+    Returns the stored table.  Failed checks are reported by
+    :func:`clean_trips_check_results`; they do not undo the write.
+    """
+    configure(spark)
+    target = target or f"{work_dir(spark, 'clean')}/clean_trips"
+    write_table(clean_window(spark, root, start, end, taxi_type), target)
+    stored = spark.read.parquet(target)
+    clean_checks(stored).collect()
+    return stored
 
 
 def clean_trips_check_results(
     spark: SparkSession, root: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
 ) -> DataFrame:
-    """Results of every declared clean-trip check for a window."""
-    return refresh_date_range(spark, root, start, end).checks
+    """Results of every declared clean-trip check for a window, in one pass."""
+    configure(spark)
+    return clean_checks(clean_window(spark, root, start, end))
 
 
 def daily_trips_report(
-    spark: SparkSession, root: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
+    spark: SparkSession, root: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+    target: str | None = None,
 ) -> DataFrame:
-    """Daily trips, totals and averages per taxi type and payment name."""
-    return refresh_date_range(spark, root, start, end).report
+    """Replace the daily report of a window; fails when the report is empty."""
+    configure(spark)
+    target = target or f"{work_dir(spark, 'report')}/daily_trips_report"
+    write_table(aggregates.daily_trips_report(clean_window(spark, root, start, end), start, end), target)
+    report = spark.read.parquet(target)
+    quality.require_non_empty(report, "daily trips report")
+    return report
 
 
 def run_date_range_refresh(
@@ -384,5 +399,6 @@ def scalar_check(
     spark: SparkSession, root: str, start: dt.date = dt.date(2019, 1, 1), end: dt.date = dt.date(2019, 2, 1)
 ) -> DataFrame:
     """Whole-table expectations of the clean trips and report of a window."""
-    out = refresh_date_range(spark, root, start, end)
-    return window_scalar_checks(spark.read.parquet(out.paths["clean_trips"]), out.report, start, end)
+    configure(spark)
+    cleaned = clean_window(spark, root, start, end)
+    return window_scalar_checks(cleaned, aggregates.daily_trips_report(cleaned, start, end), start, end)

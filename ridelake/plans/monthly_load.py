@@ -111,12 +111,10 @@ def load_files(
     Fails before writing when ``raw`` has no rows.  Returns the stored table.
     """
     quality.require_non_empty(raw, "monthly file")
-    batch = prepare_batch(raw, service)
     pickup = PICKUP[service]
-    months = [
-        r[0]
-        for r in batch.select(F.trunc(F.to_date(pickup), "month")).distinct().collect()
-    ]
+    # The months a load touches, from the pickup column alone (a pruned scan).
+    months = [r[0] for r in raw.select(F.trunc(F.to_date(pickup), "month")).distinct().collect()]
+    batch = prepare_batch(raw, service)
     inserts = new_rows(batch, _stored(spark, target, months), service)
     incremental.write_month_partitioned(inserts, target, pickup, mode="append")
     columns = ["unique_row_id", "filename", *LAYOUTS[service].fieldNames()]

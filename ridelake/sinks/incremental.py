@@ -29,8 +29,16 @@ def with_pickup_month(df: DataFrame, ts_col: str, name: str = "pickup_month") ->
 
 
 def write_month_partitioned(df: DataFrame, path: str, ts_col: str, mode: str = "append") -> None:
-    """Store rows in ``pickup_month`` partitions (NULL pickups in the default partition)."""
-    with_pickup_month(df, ts_col).write.mode(mode).partitionBy("pickup_month").parquet(path)
+    """Store rows in ``pickup_month`` partitions (NULL pickups in the default partition).
+
+    Rows are rebalanced by month before writing: adaptive execution groups
+    each month's rows into tasks of a target size, splitting a large month
+    over several tasks and packing small months together, so a load writes
+    a few well-sized files per month rather than one small file per task
+    and month.
+    """
+    monthly = with_pickup_month(df, ts_col)
+    monthly.hint("rebalance", "pickup_month").write.mode(mode).partitionBy("pickup_month").parquet(path)
 
 
 def append_after_high_water(target: DataFrame | None, batch: DataFrame, ts_col: str) -> DataFrame:
