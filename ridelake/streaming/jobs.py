@@ -169,14 +169,33 @@ def hourly_zone_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark)
 
 
+def run_five_minute_zone_counts(
+    spark: SparkSession,
+    folder: str,
+    sink: KeyedTableSink,
+    checkpoint: str,
+    file_glob: str = MESSAGE_FILES,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Five-minute trip counts per pickup zone from green-trips message files into ``sink``."""
+    configure(spark)
+    trips = decode.decode_green_trips(read_message_stream(spark, folder, GREEN_TRIPS, file_glob, max_files_per_trigger))
+    agg = windows.five_minute_zone_counts(trips.withWatermark("lpep_pickup_datetime", windows.WATERMARK_DELAY))
+    return run_keyed_window_stream(agg, sink, checkpoint, available_now)
+
+
+def five_minute_sink(path: str) -> KeyedTableSink:
+    return KeyedTableSink(
+        f"five_minute_counts_{uuid.uuid4().hex[:8]}", path, ["window_start", "PULocationID"], "window_start"
+    )
+
+
 def five_minute_zone_counts(spark: SparkSession, root: str) -> DataFrame:
     """Drain the green-trips topic through five-minute windows per pickup zone."""
     base = work_dir(spark, "five_minute_counts")
-    sink = KeyedTableSink(
-        f"five_minute_counts_{uuid.uuid4().hex[:8]}", f"{base}/sink", ["window_start", "PULocationID"], "window_start"
-    )
-    agg = windows.five_minute_zone_counts(green_stream(spark, root))
-    run_keyed_window_stream(agg, sink, f"{base}/checkpoint")
+    sink = five_minute_sink(f"{base}/sink")
+    run_five_minute_zone_counts(spark, root, sink, f"{base}/checkpoint")
     return sink.read(spark)
 
 
@@ -188,6 +207,15 @@ def hourly_tip_totals(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark)
 
 
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent progress."""
+    return sum(
+        op.get("numRowsDroppedByWatermark", 0)
+        for progress in query.recentProgress
+        for op in progress.get("stateOperators", [])
+    )
+
+
 def global_session_zone_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Shared five-minute-gap sessions maintained from the live green-trips stream.
 

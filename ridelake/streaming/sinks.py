@@ -40,9 +40,13 @@ class KeyedTableSink:
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        if not spark.catalog.tableExists(self.name):
+            partitioned.create_partitioned_table(
+                spark, self.name, self._with_day(batch), f"{self.path}/table-{uuid.uuid4().hex[:8]}", "_day"
+            )
+            return
         batch = batch.persist()
         try:
-            self.ensure_table(spark, batch.schema)
             days = [r[0] for r in batch.select(F.to_date(F.col(self.day_of))).distinct().collect()]
             if not days:
                 return

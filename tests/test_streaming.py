@@ -147,3 +147,39 @@ def test_restart_counts_each_message_once(spark, sf001, scratch):
     for r in final.collect():
         assert r.num_trips <= full[(r.window_start, r.PULocationID)]
     assert os.path.isdir(f"{scratch}/cp")
+
+
+def test_watermark_drops_late_window_rows(spark, scratch):
+    # Made-up green trips in four files read one per micro-batch: the 10:02 pickup
+    # arrives after the watermark passed 10:05 and is dropped.
+    base = dt.datetime(2019, 10, 1, 10)
+    batches = [[0, 1], [20], [21], [2]]
+    folder = f"{scratch}/topic"
+    seen: set[str] = set()
+    for i, minutes in enumerate(batches):
+        values = [json.dumps({"lpep_pickup_datetime": str(base + dt.timedelta(minutes=m)), "PULocationID": 1})
+                  for m in minutes]
+        _messages(spark, "green-trips", values).coalesce(1).write.mode("append").parquet(folder)
+        new = {f for f in os.listdir(folder) if f.endswith(".parquet")} - seen
+        for f in new:
+            os.utime(os.path.join(folder, f), (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+        seen |= new
+    assert len(seen) == 4
+    sink = jobs.five_minute_sink(f"{scratch}/sink")
+    query = jobs.run_five_minute_zone_counts(spark, folder, sink, f"{scratch}/cp", file_glob="*.parquet",
+                                             max_files_per_trigger=1)
+    got = {r.window_start: r.num_trips for r in sink.read(spark).collect()}
+    assert got[base] == 2
+    assert got[base + dt.timedelta(minutes=20)] == 2
+    assert jobs.dropped_by_watermark(query) == 1
+
+
+def test_keep_last_keeps_every_null_pickup(spark):
+    from ridelake.operators.dedup import dedup_keep_last
+
+    # Made-up rows: two copies with a NULL pickup and two with the same pickup.
+    t = dt.datetime(2019, 1, 1, 10)
+    df = spark.createDataFrame([("k", None, 1), ("k", None, 2), ("k", t, 3), ("k", t, 4)],
+                               "key string, pickup timestamp_ntz, ordinal int")
+    kept = sorted(r.ordinal for r in dedup_keep_last(df, "key", "pickup", "ordinal").collect())
+    assert kept == [1, 2, 4]
