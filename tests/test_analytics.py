@@ -9,7 +9,7 @@ from ridelake.plans import analytics as an
 from ridelake.plans import analytics_sql as asql
 from ridelake.plans import checks as ck
 from ridelake.plans import checks_sql as csql
-from tests.oracle import assert_same_rows, duck
+from tests.sql_compare import assert_same_rows, duck
 
 CASES = [
     ("trips_on_day", an.trips_on_day, asql.TRIPS_ON_DAY_SQL),

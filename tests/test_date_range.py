@@ -9,7 +9,7 @@ import pytest
 
 from ridelake.plans import date_range as drp
 from ridelake.plans import date_range_sql as dsql
-from tests.oracle import assert_same_rows, duck
+from tests.sql_compare import assert_same_rows, duck
 
 CASES = [
     ("ingest_trips_date_range", drp.ingest_trips_date_range, dsql.INGEST_TRIPS_DATE_RANGE_SQL),

@@ -13,7 +13,7 @@ from ridelake.sinks.files import export_csv, file_size_stats
 from ridelake.sources import files as src
 from ridelake.sources.fs import data_files
 from ridelake.sources.layouts import YELLOW_LAYOUT, LayoutMismatch
-from tests.oracle import assert_same_rows, duck
+from tests.sql_compare import assert_same_rows, duck
 
 
 def test_rewrite_yellow_parquet_is_balanced(spark, sf001, scratch):

@@ -9,7 +9,7 @@ import pytest
 from ridelake.plans import maintenance as mt
 from ridelake.plans import maintenance_sql as msql
 from ridelake.sinks import incremental
-from tests.oracle import assert_same_rows, duck
+from tests.sql_compare import assert_same_rows, duck
 
 CASES = [
     ("incremental_trip_facts", mt.incremental_trip_facts, msql.INCREMENTAL_TRIP_FACTS_SQL),

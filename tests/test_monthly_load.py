@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.quality import EmptyBatchError
 from ridelake.plans import monthly_load as ml
 from ridelake.plans import monthly_load_sql as msql
-from tests.oracle import assert_same_rows, duck
+from tests.sql_compare import assert_same_rows, duck
 
 
 @pytest.mark.parametrize("service,reference", [("yellow", msql.LOAD_YELLOW_MONTH_SQL), ("green", msql.LOAD_GREEN_MONTH_SQL)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelake.streaming import decode, jobs, lateness, sessions
 from ridelake.streaming import jobs_sql as jsql
 from ridelake.streaming.topics import MESSAGE_SCHEMA
-from tests.oracle import assert_same_rows, duck
+from tests.sql_compare import assert_same_rows, duck
 
 CASES = [
     ("decode_ride_messages", jobs.decode_ride_messages, jsql.DECODE_RIDE_MESSAGES_SQL),

@@ -8,7 +8,7 @@ import pytest
 
 from ridelake.plans import warehouse as wh
 from ridelake.plans import warehouse_sql as sql
-from tests.oracle import assert_same_rows, duck
+from tests.sql_compare import assert_same_rows, duck
 
 CASES = [
     ("stage_yellow", wh.stage_yellow, sql.STAGE_YELLOW_SQL),
