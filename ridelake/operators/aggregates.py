@@ -154,3 +154,18 @@ def monthly_trips_by_base(staged_fhv: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trip_count"),
         F.count_if(F.col("sr_flag") == 1).alias("shared_trips"),
     )
+
+
+def borough_pair_flows(facts: DataFrame) -> DataFrame:
+    """Trips, revenue and mean duration per month, service and borough pair."""
+    unknown = F.lit("Unknown")
+    return facts.groupBy(
+        month_start(F.col("pickup_datetime")).alias("trip_month"),
+        "service_type",
+        F.coalesce(F.col("pickup_borough"), unknown).alias("pickup_borough"),
+        F.coalesce(F.col("dropoff_borough"), unknown).alias("dropoff_borough"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
+    )

@@ -227,3 +227,12 @@ def build_warehouse(spark: SparkSession, root: str, target: str | None = None) -
     ):
         publish_table(spark, name, path(name))
     return publish_table(spark, "monthly_zone_revenue", path("monthly_zone_revenue"))
+
+
+def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips and revenue per pickup and drop-off borough pair and service.
+
+    Built on the trip facts; trips whose zone ids are not in the lookup
+    fall under ``'Unknown'`` on that side.
+    """
+    return aggregates.borough_pair_flows(trip_facts(spark, root))

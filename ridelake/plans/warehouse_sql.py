@@ -147,3 +147,13 @@ WHERE service_type = 'green' AND revenue_month >= DATE '2020-01-01' AND revenue_
 GROUP BY pickup_zone
 ORDER BY revenue DESC NULLS LAST, zone ASC
 LIMIT 1"""
+
+ZONE_PAIR_FLOWS_SQL = f"""
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS trip_month, service_type,
+       coalesce(pickup_borough, 'Unknown') AS pickup_borough,
+       coalesce(dropoff_borough, 'Unknown') AS dropoff_borough,
+       count(*) AS trips,
+       CAST(sum(total_amount) AS DECIMAL(28,3)) AS revenue,
+       avg(trip_duration_minutes) AS avg_duration_minutes
+FROM ({TRIP_FACTS_SQL})
+GROUP BY 1, 2, 3, 4"""

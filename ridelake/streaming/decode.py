@@ -150,3 +150,18 @@ def publish_rides(trips: DataFrame) -> DataFrame:
         to_epoch_millis(F.col("tpep_pickup_datetime")).alias("tpep_pickup_datetime"),
     )
     return trips.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+
+
+def message_volume(messages: DataFrame, fields=GREEN_FIELDS) -> DataFrame:
+    """Messages per topic and arrival hour, with empty and unreadable ones counted.
+
+    A message is unreadable when its value is not one JSON object.
+    """
+    parsed = parse_object(F.col("msg_value"), fields)
+    readable = is_json_object(F.col("msg_value"), parsed)
+    return messages.groupBy("topic", F.date_trunc("hour", F.col("msg_timestamp")).alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("msg_value").isNull() | (F.trim(F.col("msg_value")) == "")).alias("empty_messages"),
+        F.count_if(~F.coalesce(readable, F.lit(False))).alias("unreadable_messages"),
+        F.count_distinct("msg_partition").alias("partitions"),
+    )

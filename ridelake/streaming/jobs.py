@@ -55,6 +55,13 @@ def count_long_trip_messages(spark: SparkSession, root: str, miles: float = 5.0)
     return decode.count_long_trips(_messages(spark, root, GREEN_TRIPS), miles)
 
 
+def ride_message_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, empty and unreadable messages per topic and arrival hour."""
+    configure(spark)
+    return decode.message_volume(read_messages(spark, root, RIDES, MESSAGE_FILES).unionByName(
+        read_messages(spark, root, GREEN_TRIPS, MESSAGE_FILES)))
+
+
 def hourly_zone_revenue_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Hourly trips and revenue per pickup zone over all ride messages, late ones included."""
     return windows.hourly_zone_revenue(decode_ride_messages(spark, root))

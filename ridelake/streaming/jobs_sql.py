@@ -101,3 +101,15 @@ FROM s GROUP BY PULocationID, sid"""
 STREAM_PASS_THROUGH_SQL = f"""
 SELECT PULocationID, DOLocationID, trip_distance, total_amount, event_timestamp AS pickup_datetime
 FROM ({RIDES_DECODED})"""
+
+RIDE_MESSAGE_VOLUME_SQL = """
+WITH m AS (
+  SELECT topic, msg_partition, msg_timestamp, msg_value,
+         CASE WHEN json_valid(msg_value) THEN msg_value END AS jv
+  FROM ride_messages WHERE topic IN ('rides', 'green-trips'))
+SELECT topic, date_trunc('hour', msg_timestamp) AS arrival_hour,
+       count(*) AS messages,
+       count(*) FILTER (WHERE msg_value IS NULL OR trim(msg_value) = '') AS empty_messages,
+       count(*) FILTER (WHERE jv IS NULL OR json_type(jv) <> 'OBJECT') AS unreadable_messages,
+       count(DISTINCT msg_partition) AS partitions
+FROM m GROUP BY 1, 2"""

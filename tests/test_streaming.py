@@ -26,6 +26,7 @@ CASES = [
     ("five_minute_zone_counts", jobs.five_minute_zone_counts, jsql.FIVE_MINUTE_ZONE_COUNTS_SQL),
     ("hourly_tip_totals", jobs.hourly_tip_totals, jsql.HOURLY_TIP_TOTALS_SQL),
     ("stream_pass_through", jobs.stream_pass_through, jsql.STREAM_PASS_THROUGH_SQL),
+    ("ride_message_volume", jobs.ride_message_volume, jsql.RIDE_MESSAGE_VOLUME_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     ("monthly_zone_revenue", wh.monthly_zone_revenue, sql.MONTHLY_ZONE_REVENUE_SQL),
     ("green_october_2019_trip_total", wh.green_october_2019_trip_total, sql.GREEN_OCTOBER_2019_TRIP_TOTAL_SQL),
     ("top_green_revenue_zone_2020", wh.top_green_revenue_zone_2020, sql.TOP_GREEN_REVENUE_ZONE_2020_SQL),
+    ("zone_pair_flows", wh.zone_pair_flows, sql.ZONE_PAIR_FLOWS_SQL),
 ]
 
 
