@@ -17,10 +17,14 @@ from ridelake.functions.time import month_start, ntz_literal
 
 
 def insert_only(batch: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is absent from ``target``; nothing is updated."""
+    """Rows of ``batch`` whose ``key`` is absent from ``target``; nothing is updated.
+
+    An anti join ignores repeated keys on the stored side, so the stored
+    keys are joined as they are, without a separate de-duplicating shuffle.
+    """
     if target is None:
         return batch
-    return batch.join(target.select(key).distinct(), key, "left_anti")
+    return batch.join(target.select(key), key, "left_anti")
 
 
 def with_pickup_month(df: DataFrame, ts_col: str, name: str = "pickup_month") -> DataFrame:

@@ -63,7 +63,7 @@ def replace_partitions(
     dropped from the catalog when it has no new rows.
     """
     staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    content.write.partitionBy(partition_col).parquet(staged)
+    content.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(staged)
     written = {
         str(r[0])
         for r in spark.read.schema(content.schema).parquet(staged).select(partition_col).distinct().collect()
