@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.session import configure, work_dir
 from ridelake.sources.tables import MESSAGES, YELLOW, read_table
 from ridelake.streaming import decode, lateness, sessions, windows
-from ridelake.streaming.sinks import KeyedTableSink
+from ridelake.streaming.sinks import EpochAppendSink, KeyedTableSink
 from ridelake.streaming.topics import GREEN_TRIPS, RIDES, read_message_stream, read_messages
 
 MESSAGE_FILES = f"{MESSAGES}.parquet"
@@ -119,20 +119,41 @@ def run_keyed_window_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str = CHECKPOINT_INTERVAL,
+    open_windows: list | None = None,
 ) -> StreamingQuery:
-    """Upsert every changed window of ``aggregated`` into ``sink`` (update mode).
-
-    Windows behind the watermark are final: their late rows are dropped and
-    their state evicted.  A restart with the same checkpoint resumes after
-    the last committed input and keeps the window state.
+    """Upsert every closed window of ``aggregated`` into ``sink``.
+
+    Append mode: a window is written when the watermark passes its end;
+    rows arriving later for it are dropped.  When a drained run ends,
+    ``open_windows`` (columns over the stream's state store rows) gives the
+    windows still open, which are upserted too; a later resume that closes
+    them upserts their complete values over those rows.  Without
+    ``open_windows`` the aggregate is written in update mode instead, every
+    change being upserted.  A restart with the same checkpoint continues
+    after the last committed input with the window state intact.
     """
     sink.ensure_table(aggregated.sparkSession, aggregated.schema)
+    mode = "append" if open_windows is not None else "update"
     writer = (
-        aggregated.writeStream.outputMode("update")
+        aggregated.writeStream.outputMode(mode)
         .foreachBatch(sink.write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, available_now, processing_time)
+    query = _start(writer, available_now, processing_time)
+    if available_now and open_windows is not None and query.lastProgress is not None:
+        spark = aggregated.sparkSession
+        state = spark.read.format("statestore").load(checkpoint)
+        sink.write_batch(state.select(*open_windows), -1)
+    return query
+
+
+def _state_window_start():
+    """Window start of a window aggregation's state store row."""
+    return F.col("key.window.start").alias("window_start")
+
+
+def _state_zone():
+    return F.col("key.PULocationID").alias("PULocationID")
 
 
 def rides_stream(spark: SparkSession, folder: str, file_glob: str = MESSAGE_FILES) -> DataFrame:
@@ -165,7 +186,8 @@ def run_hourly_zone_revenue(
 ) -> StreamingQuery:
     """The hourly zone revenue stream from message files in ``folder`` into ``sink``."""
     agg = windows.hourly_zone_revenue(rides_stream(spark, folder, file_glob))
-    return run_keyed_window_stream(agg, sink, checkpoint, available_now)
+    state = [_state_window_start(), _state_zone(), F.col("value.count").alias("num_trips"), F.col("value.sum").alias("total_revenue")]
+    return run_keyed_window_stream(agg, sink, checkpoint, available_now, open_windows=state)
 
 
 def hourly_zone_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -176,41 +198,65 @@ def hourly_zone_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark)
 
 
+FIVE_MINUTE_SCHEMA = "window_start timestamp, PULocationID int, num_trips bigint"
+
+
+def open_window_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows a stopped count stream still holds open, from its state store.
+
+    In append mode a window leaves the state when it is emitted, so the
+    state holds exactly the windows not yet written, with their counts.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.PULocationID").alias("PULocationID"),
+        F.col("value.count").alias("num_trips"),
+    )
+
+
 def run_five_minute_zone_counts(
     spark: SparkSession,
     folder: str,
-    sink: KeyedTableSink,
+    sink: EpochAppendSink,
     checkpoint: str,
     file_glob: str = MESSAGE_FILES,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    close_at_end: bool = True,
 ) -> StreamingQuery:
-    """Five-minute trip counts per pickup zone from green-trips message files into ``sink``."""
+    """Five-minute trip counts per pickup zone from green-trips message files.
+
+    Append mode: each window is written once, when the watermark passes its
+    end.  With ``close_at_end`` a drained run also writes the windows still
+    open when the input ended; use it only when the topic is finished, as a
+    later resume would write those windows again when they close.
+    """
     configure(spark)
     trips = decode.decode_green_trips(read_message_stream(spark, folder, GREEN_TRIPS, file_glob, max_files_per_trigger))
     agg = windows.five_minute_zone_counts(trips.withWatermark("lpep_pickup_datetime", windows.WATERMARK_DELAY))
-    return run_keyed_window_stream(agg, sink, checkpoint, available_now)
-
-
-def five_minute_sink(path: str) -> KeyedTableSink:
-    return KeyedTableSink(
-        f"five_minute_counts_{uuid.uuid4().hex[:8]}", path, ["window_start", "PULocationID"], "window_start"
-    )
+    writer = agg.writeStream.outputMode("append").foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint)
+    query = _start(writer, available_now, CHECKPOINT_INTERVAL)
+    if available_now and close_at_end and query.lastProgress is not None:
+        sink.write_final(open_window_counts(spark, checkpoint))
+    return query
 
 
 def five_minute_zone_counts(spark: SparkSession, root: str) -> DataFrame:
     """Drain the green-trips topic through five-minute windows per pickup zone."""
     base = work_dir(spark, "five_minute_counts")
-    sink = five_minute_sink(f"{base}/sink")
+    sink = EpochAppendSink(f"{base}/sink")
     run_five_minute_zone_counts(spark, root, sink, f"{base}/checkpoint")
-    return sink.read(spark)
+    return sink.read(spark, FIVE_MINUTE_SCHEMA)
 
 
 def hourly_tip_totals(spark: SparkSession, root: str) -> DataFrame:
     """Drain the green-trips topic through hourly tip totals keyed by window."""
     base = work_dir(spark, "hourly_tips")
     sink = KeyedTableSink(f"hourly_tips_{uuid.uuid4().hex[:8]}", f"{base}/sink", ["window_start"], "window_start")
-    run_keyed_window_stream(windows.hourly_tips(green_stream(spark, root)), sink, f"{base}/checkpoint")
+    state = [_state_window_start(), F.col("value.sum").alias("total_tip_amount")]
+    run_keyed_window_stream(windows.hourly_tips(green_stream(spark, root)), sink, f"{base}/checkpoint",
+                            open_windows=state)
     return sink.read(spark)
 
 

@@ -61,3 +61,26 @@ class KeyedTableSink:
 
     def read(self, spark) -> DataFrame:
         return spark.table(self.name).drop("_day")
+
+
+class EpochAppendSink:
+    """Append-only stream sink without keys, exactly once per micro-batch.
+
+    Each micro-batch writes its rows to its own ``epoch=<id>`` folder,
+    replacing that folder, so a batch replayed after a failure replaces its
+    own earlier attempt instead of appending it twice.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+
+    def write_final(self, rows: DataFrame) -> None:
+        """Append the rows emitted when the input has ended (written once)."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/epoch=final")
+
+    def read(self, spark, schema) -> DataFrame:
+        df = spark.read.schema(schema).parquet(self.path)
+        return df.drop("epoch") if "epoch" in df.columns else df

@@ -166,10 +166,12 @@ def test_watermark_drops_late_window_rows(spark, scratch):
             os.utime(os.path.join(folder, f), (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
         seen |= new
     assert len(seen) == 4
-    sink = jobs.five_minute_sink(f"{scratch}/sink")
+    sink = jobs.EpochAppendSink(f"{scratch}/sink")
     query = jobs.run_five_minute_zone_counts(spark, folder, sink, f"{scratch}/cp", file_glob="*.parquet",
                                              max_files_per_trigger=1)
-    got = {r.window_start: r.num_trips for r in sink.read(spark).collect()}
+    rows = sink.read(spark, jobs.FIVE_MINUTE_SCHEMA).collect()
+    assert len(rows) == len({r.window_start for r in rows}) == 2
+    got = {r.window_start: r.num_trips for r in rows}
     assert got[base] == 2
     assert got[base + dt.timedelta(minutes=20)] == 2
     assert jobs.dropped_by_watermark(query) == 1
