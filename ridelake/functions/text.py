@@ -14,24 +14,38 @@ from pyspark.sql import types as T
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
+def _exact_plain(col: Column) -> Column:
+    """Plain text through DECIMAL(38,12), trailing zeros dropped (slow path)."""
+    dec = col.try_cast(T.DecimalType(38, 12)).cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(dec, "0+$", ""), "\\.$", "")
+    return F.when(dec.isNull(), col.cast("string")).otherwise(trimmed)
+
+
 def plain_number_text(col: Column) -> Column:
-    """Plain decimal text of a double, trailing zeros and ``.0`` dropped.
+    """Plain decimal text of a double, trailing ``.0`` dropped.
 
-    ``7.0`` gives ``'7'``, ``12.50`` gives ``'12.5'`` and ``1e7`` gives
-    ``'10000000'``.  Values outside DECIMAL(38,12) (or NaN) fall back to
-    Spark's own double text.
+    ``7.0`` gives ``'7'``, ``12.5`` gives ``'12.5'`` and ``1e7`` gives
+    ``'10000000'``.  Spark writes a double as its shortest decimal text,
+    switching to an exponent only below 1e-3 or from 1e7 on; only those
+    values take the slower exact decimal route.  Values outside
+    DECIMAL(38,12) (or NaN) keep Spark's own text.
     """
-    dec = col.try_cast(T.DecimalType(38, 12)).cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(dec, "0+$", ""), "\\.$", "")
-    return F.when(dec.isNull() & col.isNotNull(), col.cast("string")).otherwise(trimmed)
+    text = col.cast("string")
+    return (
+        F.when(text.contains("E"), _exact_plain(col))
+        .when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2))
+        .otherwise(text)
+    )
 
 
 def decimal_point_text(col: Column) -> Column:
     """Plain decimal text of a double that always has a decimal point: ``12.0``."""
-    plain = plain_number_text(col)
-    return F.when(plain.contains(".") | plain.contains("E") | plain.isNull(), plain).otherwise(
-        F.concat(plain, F.lit(".0"))
+    text = col.cast("string")
+    exact = _exact_plain(col)
+    with_point = F.when(exact.contains(".") | exact.contains("E") | exact.contains("N"), exact).otherwise(
+        F.concat(exact, F.lit(".0"))
     )
+    return F.when(text.contains("E"), with_point).otherwise(text)
 
 
 def timestamp_text(col: Column) -> Column:

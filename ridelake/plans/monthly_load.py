@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import row_fingerprint
-from ridelake.operators import filters, quality
+from ridelake.operators import quality
 from ridelake.session import configure, work_dir
 from ridelake.sinks import incremental
 from ridelake.sources.layouts import LAYOUTS, check_header
@@ -70,7 +70,10 @@ def new_rows(batch: DataFrame, target: DataFrame | None, service: str) -> DataFr
     touch (or None when empty).
     """
     pickup = PICKUP[service]
-    file_order = F.struct(filters.source_month(F.col("filename")), F.col("filename"))
+    # Files load in month order (then by name): "yyyy-MM|name" sorts that way as text.
+    file_order = F.concat(
+        F.coalesce(F.regexp_extract(F.col("filename"), r"(\d{4}-\d{2})", 1), F.lit("")), F.lit("|"), F.col("filename")
+    )
     # Partitioning by fingerprint alone first lets the second window reuse it.
     by_id = Window.partitionBy("unique_row_id")
     by_copy = Window.partitionBy("unique_row_id", "filename", pickup).orderBy(F.col("_ordinal").desc())
