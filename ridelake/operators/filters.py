@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +45,25 @@ def source_month(source_file: Column) -> Column:
 def source_year(source_file: Column) -> Column:
     """Year named in a monthly file name."""
     return F.year(source_month(source_file))
+
+
+_MONTH_IN_NAME = re.compile(r"(\d{4})-(\d{2})(?:\.[A-Za-z.]+)?$")
+
+
+def month_of_file(name: str | None) -> dt.date | None:
+    """Month named in a monthly file name, or None."""
+    m = _MONTH_IN_NAME.search(name or "")
+    return dt.date(int(m.group(1)), int(m.group(2)), 1) if m else None
+
+
+def where_files(df: DataFrame, keep: Callable[[dt.date | None], bool], col: str = "source_file") -> DataFrame:
+    """Rows of the monthly files whose month satisfies ``keep``.
+
+    The distinct file names are read first (one small aggregate over a
+    dictionary-encoded column, bounded by the number of files), then the
+    rows are selected with ``IN (...)`` on the names, which Parquet pushes
+    into the scan: row groups of other files are skipped.
+    """
+    names = [r[0] for r in df.select(col).distinct().collect()]
+    chosen = sorted(n for n in names if n is not None and keep(month_of_file(n)))
+    return df.where(F.col(col).isin(chosen)) if chosen else df.limit(0)

@@ -153,7 +153,8 @@ class NothingToLoad(RuntimeError):
 
 def select_month_files(raw: DataFrame, months: Sequence[dt.date]) -> DataFrame:
     """Rows of the monthly files (``source_file``) of the given months."""
-    return raw.where(filters.source_month(F.col("source_file")).isin(list(months)))
+    wanted = set(months)
+    return filters.where_files(raw, lambda month: month in wanted)
 
 
 def to_ingest_layout(raw: DataFrame, taxi_type: str) -> DataFrame:

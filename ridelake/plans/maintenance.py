@@ -32,7 +32,7 @@ def facts_of_year(spark: SparkSession, root: str, year: int | None) -> DataFrame
 
     def raw(name: str) -> DataFrame:
         df = read_table(spark, root, name)
-        return df if year is None else df.where(filters.source_year(F.col("source_file")) == year)
+        return df if year is None else filters.where_files(df, lambda m: m is not None and m.year == year)
 
     unioned = unions.union_services(staging.stage_green(raw(GREEN)), staging.stage_yellow(raw(YELLOW)))
     conformed = warehouse.conform_trips(unioned, read_table(spark, root, PAYMENTS))
@@ -55,9 +55,12 @@ def append_with_new_columns(spark: SparkSession, root: str, target: str | None =
     configure(spark)
     target = target or f"{work_dir(spark, 'widen')}/yellow_trips"
     yellow = read_table(spark, root, YELLOW)
-    year = filters.source_year(F.col("source_file"))
-    write_table(yellow.where(year == 2019).drop("airport_fee"), target)
-    return incremental.append_new_columns(spark, yellow.where(year == 2020), target)
+
+    def of_year(year: int) -> DataFrame:
+        return filters.where_files(yellow, lambda m: m is not None and m.year == year)
+
+    write_table(of_year(2019).drop("airport_fee"), target)
+    return incremental.append_new_columns(spark, of_year(2020), target)
 
 
 def replace_time_interval(
@@ -150,7 +153,7 @@ def delete_insert_by_key(
     target = (target or work_dir(spark, "reload")).rstrip("/")
     name = _unique_name("yellow_trips")
     yellow = read_table(spark, root, YELLOW)
-    stored = yellow.where(filters.source_year(F.col("source_file")) == 2019)
+    stored = filters.where_files(yellow, lambda m: m is not None and m.year == 2019)
     partitioned.create_partitioned_table(spark, name, stored, f"{target}/table", "source_file")
     batch = yellow.where(F.col("source_file").isin(list(batch_files)))
     keys = [r[0] for r in batch.select("source_file").distinct().collect()]

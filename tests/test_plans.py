@@ -42,3 +42,12 @@ def test_decoding_stays_in_the_jvm(spark, sf001):
                jobs.global_session_zone_counts(spark, sf001)):
         plan = plan_of(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_month_file_selection_is_pushed_to_the_scan(spark, sf001):
+    import datetime as dt
+
+    from ridelake.plans import date_range
+
+    plan = plan_of(date_range.clean_window(spark, sf001, dt.date(2019, 3, 1), dt.date(2019, 5, 1)))
+    assert "In(source_file, [yellow_tripdata_2019-03.parquet,yellow_tripdata_2019-04.parquet])" in plan
