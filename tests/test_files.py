@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from ridelake.plans import files as fj
 from ridelake.plans import files_sql as fsql
