@@ -62,15 +62,20 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], sampling_
 PROFILE_TYPES = ("int", "bigint", "double", "timestamp")
 
 
-def profile_csv_schema(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def profile_csv_schema(
+    spark: SparkSession, paths: str | Sequence[str], sampling_ratio: float = 1.0, seed: int = 0
+) -> DataFrame:
     """Each column's position, name and narrowest type that parses every value, plus DDL.
 
-    All rows are examined in one distributed pass: for every column and
-    candidate type (int, bigint, double, timestamp) one conditional count
-    of non-empty values that fail to parse.  The first candidate without
-    failures wins; otherwise, or when a column has no value, it is a string.
+    Rows are examined in one distributed pass (all of them by default, or a
+    ``sampling_ratio`` sample): for every column and candidate type (int,
+    bigint, double, timestamp) one conditional count of non-empty values
+    that fail to parse.  The first candidate without failures wins;
+    otherwise, or when a column has no value, it is a string.
     """
     text = read_csv_untyped(spark, paths)
+    if sampling_ratio < 1.0:
+        text = text.sample(fraction=sampling_ratio, seed=seed)
     cols = text.columns
     aggs = [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]
     for i, c in enumerate(cols):
