@@ -10,16 +10,16 @@ and stop, otherwise they trigger every 10 seconds.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.session import configure, work_dir
 from ridelake.sources.tables import MESSAGES, YELLOW, read_table
 from ridelake.streaming import decode, lateness, sessions, windows
-from ridelake.streaming.sinks import EpochAppendSink, KeyedTableSink
+from ridelake.streaming.sinks import EpochAppendSink, KeyedLogSink
 from ridelake.streaming.topics import GREEN_TRIPS, RIDES, read_message_stream, read_messages
 
 MESSAGE_FILES = f"{MESSAGES}.parquet"
@@ -84,14 +84,9 @@ def global_session_zone_counts(spark: SparkSession, root: str, target: str | Non
     """Trips per pickup zone in sessions shared by all zones, upserted into a keyed table."""
     trips = decode_green_trip_messages(spark, root)
     result = sessions.global_sessions(trips, "lpep_pickup_datetime", "PULocationID")
-    sink = KeyedTableSink(
-        f"global_sessions_{uuid.uuid4().hex[:8]}",
-        target or work_dir(spark, "global_sessions"),
-        ["session_start", "session_end", "PULocationID"],
-        "session_start",
-    )
+    sink = KeyedLogSink(target or work_dir(spark, "global_sessions"), ["session_start", "session_end", "PULocationID"])
     sink.write_batch(result, 0)
-    return sink.read(spark)
+    return sink.read(spark, result.schema)
 
 
 def publish_ride_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -115,7 +110,7 @@ def _start(writer, available_now: bool, processing_time: str) -> StreamingQuery:
 
 def run_keyed_window_stream(
     aggregated: DataFrame,
-    sink: KeyedTableSink,
+    sink: KeyedLogSink,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str = CHECKPOINT_INTERVAL,
@@ -132,7 +127,6 @@ def run_keyed_window_stream(
     change being upserted.  A restart with the same checkpoint continues
     after the last committed input with the window state intact.
     """
-    sink.ensure_table(aggregated.sparkSession, aggregated.schema)
     mode = "append" if open_windows is not None else "update"
     writer = (
         aggregated.writeStream.outputMode(mode)
@@ -143,7 +137,7 @@ def run_keyed_window_stream(
     if available_now and open_windows is not None and query.lastProgress is not None:
         spark = aggregated.sparkSession
         state = spark.read.format("statestore").load(checkpoint)
-        sink.write_batch(state.select(*open_windows), -1)
+        sink.write_after(state.select(*open_windows), query.lastProgress["batchId"])
     return query
 
 
@@ -170,16 +164,37 @@ def green_stream(spark: SparkSession, folder: str, file_glob: str = MESSAGE_FILE
     return trips.withWatermark("lpep_pickup_datetime", windows.WATERMARK_DELAY)
 
 
-def hourly_revenue_sink(spark: SparkSession, path: str, name: str | None = None) -> KeyedTableSink:
-    return KeyedTableSink(
-        name or f"hourly_zone_revenue_{uuid.uuid4().hex[:8]}", path, ["window_start", "PULocationID"], "window_start"
-    )
+HOURLY_REVENUE_SCHEMA = T.StructType.fromJson(
+    {
+        "type": "struct",
+        "fields": [
+            {"name": "window_start", "type": "timestamp", "nullable": True, "metadata": {}},
+            {"name": "PULocationID", "type": "integer", "nullable": True, "metadata": {}},
+            {"name": "num_trips", "type": "long", "nullable": True, "metadata": {}},
+            {"name": "total_revenue", "type": "double", "nullable": True, "metadata": {}},
+        ],
+    }
+)
+
+HOURLY_TIPS_SCHEMA = T.StructType.fromJson(
+    {
+        "type": "struct",
+        "fields": [
+            {"name": "window_start", "type": "timestamp", "nullable": True, "metadata": {}},
+            {"name": "total_tip_amount", "type": "double", "nullable": True, "metadata": {}},
+        ],
+    }
+)
+
+
+def hourly_revenue_sink(path: str) -> KeyedLogSink:
+    return KeyedLogSink(path, ["window_start", "PULocationID"])
 
 
 def run_hourly_zone_revenue(
     spark: SparkSession,
     folder: str,
-    sink: KeyedTableSink,
+    sink: KeyedLogSink,
     checkpoint: str,
     file_glob: str = MESSAGE_FILES,
     available_now: bool = True,
@@ -193,9 +208,9 @@ def run_hourly_zone_revenue(
 def hourly_zone_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
     """Drain the rides topic through the hourly stream; returns the keyed sink."""
     base = work_dir(spark, "hourly_zone_revenue")
-    sink = hourly_revenue_sink(spark, f"{base}/sink")
+    sink = hourly_revenue_sink(f"{base}/sink")
     run_hourly_zone_revenue(spark, root, sink, f"{base}/checkpoint")
-    return sink.read(spark)
+    return sink.read(spark, HOURLY_REVENUE_SCHEMA)
 
 
 FIVE_MINUTE_SCHEMA = "window_start timestamp, PULocationID int, num_trips bigint"
@@ -253,11 +268,11 @@ def five_minute_zone_counts(spark: SparkSession, root: str) -> DataFrame:
 def hourly_tip_totals(spark: SparkSession, root: str) -> DataFrame:
     """Drain the green-trips topic through hourly tip totals keyed by window."""
     base = work_dir(spark, "hourly_tips")
-    sink = KeyedTableSink(f"hourly_tips_{uuid.uuid4().hex[:8]}", f"{base}/sink", ["window_start"], "window_start")
+    sink = KeyedLogSink(f"{base}/sink", ["window_start"])
     state = [_state_window_start(), F.col("value.sum").alias("total_tip_amount")]
     run_keyed_window_stream(windows.hourly_tips(green_stream(spark, root)), sink, f"{base}/checkpoint",
                             open_windows=state)
-    return sink.read(spark)
+    return sink.read(spark, HOURLY_TIPS_SCHEMA)
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
@@ -277,10 +292,10 @@ def global_session_zone_counts_stream(spark: SparkSession, root: str) -> DataFra
     rows, which stay few however many events arrive.
     """
     base = work_dir(spark, "global_sessions_stream")
-    sink = KeyedTableSink(f"session_buckets_{uuid.uuid4().hex[:8]}", f"{base}/sink", ["bucket", "zone"], "tmin")
+    sink = KeyedLogSink(f"{base}/sink", ["bucket", "zone"])
     buckets = sessions.bucket_summaries(green_stream(spark, root), "lpep_pickup_datetime", "PULocationID")
     run_keyed_window_stream(buckets, sink, f"{base}/checkpoint")
-    return sessions.global_sessions_from_buckets(sink.read(spark))
+    return sessions.global_sessions_from_buckets(sink.read(spark, buckets.schema))
 
 
 def stream_pass_through(spark: SparkSession, root: str, available_now: bool = True) -> DataFrame:

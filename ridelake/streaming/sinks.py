@@ -1,66 +1,21 @@
-"""Stream sinks: append-only tables and keyed tables updated in place by key.
-
-A keyed sink is a catalog table partitioned by day.  Each micro-batch
-upserts its rows: only the days it touches are rewritten (see
-:mod:`ridelake.sinks.partitioned`).  Replaying a micro-batch after a
-failure writes the same values for the same keys, so the table ends the
-same: the sink is idempotent and the stream exactly-once end to end.
+"""Stream sinks: append-only tables and keyed tables.
+
+:class:`KeyedLogSink` keeps a keyed table as a log of micro-batches:
+each batch writes its rows under its own batch id, and the table is read
+as the latest row per key.  A batch replayed after a failure overwrites
+its own folder, so the sink is idempotent and the stream exactly-once
+end to end; a restart, even in a new process, needs only the folder and
+the stream's checkpoint.  The latest-row read touches only the sink's own
+rows, which number one or two per window, not the input events.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from ridelake.sinks import incremental, partitioned
-
-
-class KeyedTableSink:
-    """Upsert micro-batches into the table ``name`` stored under ``path``."""
-
-    def __init__(self, name: str, path: str, keys: Sequence[str], day_of: str):
-        self.name = name
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.day_of = day_of
-
-    def _with_day(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_day", F.to_date(F.col(self.day_of)))
-
-    def ensure_table(self, spark, schema) -> None:
-        """Create the (empty) sink table for rows of ``schema`` if it does not exist."""
-        if not spark.catalog.tableExists(self.name):
-            empty = spark.createDataFrame([], schema)
-            partitioned.create_partitioned_table(
-                spark, self.name, self._with_day(empty), f"{self.path}/table-{uuid.uuid4().hex[:8]}", "_day"
-            )
-
-    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if not spark.catalog.tableExists(self.name):
-            partitioned.create_partitioned_table(
-                spark, self.name, self._with_day(batch), f"{self.path}/table-{uuid.uuid4().hex[:8]}", "_day"
-            )
-            return
-        batch = batch.persist()
-        try:
-            days = [r[0] for r in batch.select(F.to_date(F.col(self.day_of))).distinct().collect()]
-            if not days:
-                return
-            table = spark.table(self.name)
-            current = partitioned.rows_of_partitions(table, "_day", days).drop("_day")
-            content = incremental.upsert_by_key(current, batch.select(*current.columns), self.keys)
-            partitioned.replace_partitions(
-                spark, self.name, self._with_day(content), "_day", days, f"{self.path}/staging"
-            )
-        finally:
-            batch.unpersist()
-
-    def read(self, spark) -> DataFrame:
-        return spark.table(self.name).drop("_day")
+from pyspark.sql import types as T
 
 
 class EpochAppendSink:
@@ -84,3 +39,35 @@ class EpochAppendSink:
     def read(self, spark, schema) -> DataFrame:
         df = spark.read.schema(schema).parquet(self.path)
         return df.drop("epoch") if "epoch" in df.columns else df
+
+
+class KeyedLogSink:
+    """A keyed table kept as a log of micro-batches, read as the latest row per key."""
+
+    BATCH = "_batch"
+
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{self.BATCH}={batch_id:015d}-{kind}")
+
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Write one micro-batch's rows (replacing an earlier attempt of the same batch)."""
+        self._write(batch, epoch_id, 0)
+
+    def write_after(self, rows: DataFrame, epoch_id: int) -> None:
+        """Write rows that follow micro-batch ``epoch_id`` and precede the next one."""
+        self._write(rows, epoch_id, 1)
+
+    def read(self, spark, schema: T.StructType) -> DataFrame:
+        """The table: for every key, its row from the latest batch that wrote it."""
+        logged = T.StructType([*schema.fields, T.StructField(self.BATCH, T.StringType())])
+        df = spark.read.schema(logged).parquet(self.path)
+        latest = Window.partitionBy(*self.keys).orderBy(F.col(self.BATCH).desc())
+        return (
+            df.withColumn("_rank", F.row_number().over(latest))
+            .where(F.col("_rank") == 1)
+            .drop("_rank", self.BATCH)
+        )

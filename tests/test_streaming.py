@@ -135,13 +135,15 @@ def test_restart_counts_each_message_once(spark, sf001, scratch):
     cut = msgs.selectExpr("percentile_approx(msg_timestamp, 0.5)").first()[0]
     folder = f"{scratch}/topic"
     msgs.where(F.col("msg_timestamp") < F.lit(cut)).write.mode("append").parquet(folder)
-    sink = jobs.hourly_revenue_sink(spark, f"{scratch}/sink")
+    sink = jobs.hourly_revenue_sink(f"{scratch}/sink")
     jobs.run_hourly_zone_revenue(spark, folder, sink, f"{scratch}/cp", file_glob="*.parquet")
-    first = sink.read(spark).count()
+    first = sink.read(spark, jobs.HOURLY_REVENUE_SCHEMA).count()
     assert first > 0
     msgs.where(F.col("msg_timestamp") >= F.lit(cut)).write.mode("append").parquet(folder)
-    jobs.run_hourly_zone_revenue(spark, folder, sink, f"{scratch}/cp", file_glob="*.parquet")
-    final = sink.read(spark)
+    spark.catalog.clearCache()
+    resumed = jobs.hourly_revenue_sink(f"{scratch}/sink")
+    jobs.run_hourly_zone_revenue(spark, folder, resumed, f"{scratch}/cp", file_glob="*.parquet")
+    final = resumed.read(spark, jobs.HOURLY_REVENUE_SCHEMA)
     assert final.count() >= first
     assert final.groupBy("window_start", "PULocationID").count().where("count > 1").count() == 0
     full = {(r.window_start, r.PULocationID): r.num_trips for r in jobs.hourly_zone_revenue_backfill(spark, sf001).collect()}
