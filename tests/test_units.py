@@ -112,3 +112,10 @@ def test_load_seed_keeps_text(spark, scratch):
         fh.write("payment_type,description\n0,N/A\n5,Unknown\n")
     rows = load_seed(spark, f"{scratch}/payments.csv", PAYMENT_SEED).collect()
     assert [tuple(r) for r in rows] == [(0, "N/A"), (5, "Unknown")]
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from ridelake.__main__ import main
+
+    assert main(["run", "trips_on_day", "--raw", sf001, "--out", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == 1
