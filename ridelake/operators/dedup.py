@@ -42,11 +42,15 @@ def dedup_by_trip_id(trips: DataFrame, tie_breaks: Sequence[str] = ()) -> DataFr
     return keep_first(valid, ["trip_id"], [F.col(c).asc_nulls_last() for c in tie_breaks])
 
 
-def dedup_keep_last(batch: DataFrame, key: str, pickup: str, ordinal: str) -> DataFrame:
-    """Keep the last stored row per ``(key, pickup)``; rows with NULL pickup all stay.
+def dedup_keep_last(batch: DataFrame, keys: Sequence[str], pickup: str, ordinal: str) -> DataFrame:
+    """Keep the last stored row per ``(*keys, pickup)``; rows with NULL pickup all stay.
 
-    ``ordinal`` orders rows as stored (larger is later).
+    ``ordinal`` orders rows as stored (larger is later).  Only rows with a
+    pickup are ranked, with a plain ``row_number() = 1`` so Spark limits
+    each group inside every task before the shuffle: however many copies a
+    row has, at most one per task crosses the network.
     """
-    w = Window.partitionBy(key, pickup).orderBy(F.col(ordinal).desc())
-    ranked = batch.withColumn("_rank", F.when(F.col(pickup).isNotNull(), F.row_number().over(w)))
-    return ranked.where(F.col("_rank").isNull() | (F.col("_rank") == 1)).drop("_rank")
+    ranked = keep_first(
+        batch.where(F.col(pickup).isNotNull()), [*keys, pickup], [F.col(ordinal).desc()]
+    )
+    return ranked.unionByName(batch.where(F.col(pickup).isNull()))

@@ -2,10 +2,12 @@
 
 In arrival order, a message's watermark is the largest event time of all
 earlier messages minus the delay.  A running maximum over the whole
-arrival order would pass every message through one task; instead arrival
-time is cut into ranges (minutes by default): each message takes the
-running maximum inside its range and the maximum of all earlier ranges,
-which is a scan over one row per range.
+arrival order would pass every message through one task.  Instead the
+messages are range-partitioned on the arrival order itself (Spark samples
+the keys to cut chunks of similar size, so even a minute holding a third
+of all messages is spread over many chunks): each message takes the
+running maximum inside its chunk and the maximum of all earlier chunks,
+which is a scan over one row per chunk.
 """
 
 from __future__ import annotations
@@ -17,21 +19,22 @@ ARRIVAL_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 
 
 def with_watermark_before(
-    messages: DataFrame, event_ts: str, delay_seconds: int = 5, range_unit: str = "minute"
+    messages: DataFrame, event_ts: str, delay_seconds: int = 5, chunks: int | None = None
 ) -> DataFrame:
     """Add ``watermark``: max event time of earlier messages minus the delay (NULL at first)."""
-    ranged = messages.withColumn("_range", F.date_trunc(range_unit, F.col("msg_timestamp")))
     order = [F.col(c) for c in ARRIVAL_ORDER]
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranged.groupBy("_range").agg(F.max(event_ts).alias("_range_max"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("_before_range", F.max("_range_max").over(earlier))
-    seen = ranged.withColumn("_before_in_range", F.max(event_ts).over(within)).join(
-        ranges.select("_range", "_before_range"), "_range"
+    n = chunks or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunked = messages.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+    within = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    chunk_max = chunked.groupBy("_chunk").agg(F.max(event_ts).alias("_chunk_max"))
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_max = chunk_max.withColumn("_before_chunk", F.max("_chunk_max").over(earlier))
+    seen = chunked.withColumn("_before_in_chunk", F.max(event_ts).over(within)).join(
+        chunk_max.select("_chunk", "_before_chunk"), "_chunk"
     )
-    high = F.greatest(F.col("_before_range"), F.col("_before_in_range"))
+    high = F.greatest(F.col("_before_chunk"), F.col("_before_in_chunk"))
     return seen.withColumn("watermark", high - F.expr(f"INTERVAL {delay_seconds} SECONDS")).drop(
-        "_range", "_before_range", "_before_in_range"
+        "_chunk", "_before_chunk", "_before_in_chunk"
     )
 
 

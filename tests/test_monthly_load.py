@@ -47,3 +47,15 @@ def test_empty_file_fails_before_write(spark, odd, scratch):
         ml.load_month(spark, odd, "yellow", ["yellow_tripdata_1999-01.parquet"], target=f"{scratch}/t")
     import os
     assert not os.path.exists(f"{scratch}/t")
+
+
+def test_many_copies_of_one_row_keep_one(spark, odd, scratch):
+    from ridelake.sources.tables import read_table
+
+    # Made-up batch: one trip copied 5000 times within one file, spread over many input partitions.
+    yellow = read_table(spark, odd, "yellow_trips").where(F.col("tpep_pickup_datetime").isNotNull()).limit(1)
+    copies = yellow.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("_copy").repartition(16)
+    copies.write.parquet(f"{scratch}/raw")
+    raw = spark.read.parquet(f"{scratch}/raw")
+    stored = ml.load_files(spark, raw, f"{scratch}/t", "yellow")
+    assert stored.count() == 1

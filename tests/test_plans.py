@@ -25,10 +25,11 @@ def test_day_filter_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz>" in plan
 
 
-def test_monthly_load_windows_share_one_shuffle(spark, sf001):
+def test_monthly_load_limits_copies_before_shuffling(spark, sf001):
     raw = read_table(spark, sf001, "yellow_trips")
     plan = plan_of(monthly_load.new_rows(monthly_load.prepare_batch(raw, "yellow"), None, "yellow"))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "WindowGroupLimit" in plan
+    assert "partial_min" in plan
 
 
 def test_least_frequent_zones_count_before_joining(spark, sf001):

@@ -126,6 +126,7 @@ def test_lateness_marks(spark):
     df = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset bigint, msg_timestamp timestamp, "
                                      "PULocationID int, event_timestamp timestamp")
     late = lateness.late_messages(df).collect()
+    assert lateness.late_messages(df.repartition(3), delay_seconds=5).count() == 1
     assert len(late) == 1 and late[0].late_messages == 1 and late[0].PULocationID == 1
     assert late[0].max_delay_seconds == pytest.approx(65 * 60 - 5)
 
@@ -186,5 +187,28 @@ def test_keep_last_keeps_every_null_pickup(spark):
     t = dt.datetime(2019, 1, 1, 10)
     df = spark.createDataFrame([("k", None, 1), ("k", None, 2), ("k", t, 3), ("k", t, 4)],
                                "key string, pickup timestamp_ntz, ordinal int")
-    kept = sorted(r.ordinal for r in dedup_keep_last(df, "key", "pickup", "ordinal").collect())
+    kept = sorted(r.ordinal for r in dedup_keep_last(df, ["key"], "pickup", "ordinal").collect())
     assert kept == [1, 2, 4]
+
+
+def test_lateness_with_a_hot_arrival_minute_matches_brute_force(spark):
+    from pyspark.sql import Window
+
+    # Made-up arrivals: 3000 of 4000 messages arrive within one minute, out of event order.
+    base = dt.datetime(2025, 11, 1, 10)
+    rows = []
+    for i in range(4000):
+        arrival = base + dt.timedelta(seconds=30, microseconds=i) if i % 4 else base + dt.timedelta(minutes=i)
+        event = base + dt.timedelta(minutes=(i * 7919) % 240)
+        rows.append(("rides", i % 3, i, arrival, (i * 31) % 5, event))
+    df = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset bigint, msg_timestamp timestamp, "
+                                     "PULocationID int, event_timestamp timestamp").repartition(7)
+    got = {tuple(r) for r in lateness.late_messages(df).collect()}
+    order = Window.orderBy("msg_timestamp", "msg_partition", "msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    marked = df.withColumn("wm", F.max("event_timestamp").over(order) - F.expr("INTERVAL 5 SECONDS")) \
+        .withColumn("w", F.window("event_timestamp", "1 hour"))
+    want = {tuple(r) for r in marked.where(F.col("w.end") <= F.col("wm")).groupBy(
+        F.col("w.start").alias("window_start"), "PULocationID").agg(
+        F.count(F.lit(1)).alias("late_messages"),
+        F.max((F.unix_micros("wm") - F.unix_micros("event_timestamp")) / F.lit(1_000_000.0)).alias("d")).collect()}
+    assert got == want and len(got) > 0
