@@ -11,10 +11,11 @@ same bucket are less than ``gap`` apart, so a bucket never splits a
 session.  Only those bucket summaries, bounded by the covered time span
 rather than by the number of events, are ordered:
 
-* per zone, within the zone's own buckets;
-* for shared sessions, per day of buckets, with each day's first bucket
-  compared to the previous day's last event and session numbers offset
-  by the sessions started on earlier days (a scan over one row per day).
+per zone (or for all zones together) and per day of buckets, with each
+day's first bucket compared to the previous day's last event and session
+numbers offset by the sessions started on earlier days (a scan over one
+row per zone and day).  A zone holding a third of all trips still spreads
+over one partition per day.
 """
 
 from __future__ import annotations
@@ -53,12 +54,57 @@ def _end(tmax: Column, gap_seconds: int) -> Column:
     return tmax + F.expr(f"INTERVAL {gap_seconds} SECONDS")
 
 
-def zone_sessions_from_buckets(summaries: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def _number_sessions(
+    buckets: DataFrame, group: Column, gap_seconds: int, buckets_per_range: int
+) -> DataFrame:
+    """Number the sessions of each group over its bucket rows (``bucket, tmin, tmax``).
+
+    Buckets are ordered only within a group's day-long ranges (at most
+    ``buckets_per_range`` rows each).  Each range's first bucket compares
+    with the previous range's last event, and session numbers are offset by
+    the sessions started in the group's earlier ranges: a scan over one row
+    per (group, range).  Returns the bucket rows with ``_g`` and ``_sid``.
+    """
+    ranged = buckets.withColumn("_g", group).withColumn(
+        "_range", F.floor(F.col("bucket") / F.lit(buckets_per_range)).cast("bigint")
+    )
+    in_range = Window.partitionBy("_g", "_range").orderBy("bucket")
+    by_range = Window.partitionBy("_g").orderBy("_range")
+    ranges = (
+        ranged.groupBy("_g", "_range")
+        .agg(F.max("tmax").alias("_range_last"))
+        .withColumn("_prev_range_last", F.lag("_range_last").over(by_range))
+    )
+    flagged = (
+        ranged.withColumn("_prev_in", F.lag("tmax").over(in_range))
+        .join(ranges.select("_g", "_range", "_prev_range_last"), ["_g", "_range"])
+        .withColumn(
+            "_start", _starts(F.col("tmin"), F.coalesce(F.col("_prev_in"), F.col("_prev_range_last")), gap_seconds)
+        )
+    )
+    offsets = (
+        flagged.groupBy("_g", "_range")
+        .agg(F.sum("_start").alias("_range_starts"))
+        .withColumn(
+            "_offset",
+            F.coalesce(F.sum("_range_starts").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+    )
+    return flagged.join(offsets.select("_g", "_range", "_offset"), ["_g", "_range"]).withColumn(
+        "_sid", F.col("_offset") + F.sum("_start").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
+def zone_sessions_from_buckets(
+    summaries: DataFrame, gap_seconds: int = GAP_SECONDS, buckets_per_range: int = BUCKETS_PER_RANGE
+) -> DataFrame:
     """Per-zone sessions from bucket summaries (NULL zone is its own zone)."""
-    w = Window.partitionBy("zone").orderBy("bucket")
-    flagged = summaries.withColumn("_start", _starts(F.col("tmin"), F.lag("tmax").over(w), gap_seconds))
-    numbered = flagged.withColumn("_sid", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("zone", "_sid").agg(
+    # The group key is the zone as JSON text, so a NULL zone is a group of its own.
+    numbered = _number_sessions(
+        summaries, F.to_json(F.struct(F.col("zone"))), gap_seconds, buckets_per_range
+    )
+    return numbered.groupBy("_g", "_sid").agg(
+        F.first("zone").alias("zone"),
         F.min("tmin").alias("session_start"),
         _end(F.max("tmax"), gap_seconds).alias("session_end"),
         F.sum("n").cast("bigint").alias("num_trips"),
@@ -69,28 +115,8 @@ def global_sessions_from_buckets(
     summaries: DataFrame, gap_seconds: int = GAP_SECONDS, buckets_per_range: int = BUCKETS_PER_RANGE
 ) -> DataFrame:
     """Sessions shared by all zones, with trips per zone, from bucket summaries."""
-    buckets = summaries.groupBy("bucket").agg(F.min("tmin").alias("tmin"), F.max("tmax").alias("tmax")).withColumn(
-        "range", F.floor(F.col("bucket") / F.lit(buckets_per_range)).cast("bigint")
-    )
-    in_range = Window.partitionBy("range").orderBy("bucket")
-    ranges = buckets.groupBy("range").agg(F.max("tmax").alias("range_last"))
-    by_range = Window.orderBy("range")
-    ranges = ranges.withColumn("prev_range_last", F.lag("range_last").over(by_range))
-    flagged = (
-        buckets.withColumn("_prev_in", F.lag("tmax").over(in_range))
-        .join(ranges.select("range", "prev_range_last"), "range")
-        .withColumn(
-            "_start", _starts(F.col("tmin"), F.coalesce(F.col("_prev_in"), F.col("prev_range_last")), gap_seconds)
-        )
-    )
-    per_range = flagged.groupBy("range").agg(F.sum("_start").alias("_range_starts"))
-    per_range = per_range.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_range_starts").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    numbered = flagged.join(per_range.select("range", "_offset"), "range").withColumn(
-        "_sid", F.col("_offset") + F.sum("_start").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    buckets = summaries.groupBy("bucket").agg(F.min("tmin").alias("tmin"), F.max("tmax").alias("tmax"))
+    numbered = _number_sessions(buckets, F.lit(""), gap_seconds, buckets_per_range)
     sessions = numbered.groupBy("_sid").agg(
         F.min("tmin").alias("session_start"), _end(F.max("tmax"), gap_seconds).alias("session_end")
     )

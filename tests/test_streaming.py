@@ -212,3 +212,13 @@ def test_lateness_with_a_hot_arrival_minute_matches_brute_force(spark):
         F.count(F.lit(1)).alias("late_messages"),
         F.max((F.unix_micros("wm") - F.unix_micros("event_timestamp")) / F.lit(1_000_000.0)).alias("d")).collect()}
     assert got == want and len(got) > 0
+
+
+def test_zone_sessions_cross_midnight_and_keep_null_zone(spark):
+    # Made-up pickups: zone 1 every 4 minutes across midnight, NULL zone twice 20 minutes apart.
+    t = dt.datetime(2019, 10, 1, 23, 40)
+    rows = [(t + dt.timedelta(minutes=4 * i), 1) for i in range(15)]
+    rows += [(t, None), (t + dt.timedelta(minutes=20), None)]
+    events = spark.createDataFrame(rows, "ts timestamp, zone int")
+    got = sorted((r.PULocationID or 0, r.session_start, r.num_trips) for r in sessions.zone_sessions(events, "ts", "zone").collect())
+    assert got == [(0, t, 1), (0, t + dt.timedelta(minutes=20), 1), (1, t, 15)]
