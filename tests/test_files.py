@@ -76,3 +76,15 @@ def test_profile_csv_schema(spark, scratch):
     assert got == {"a": "int", "b": "bigint", "c": "double", "d": "timestamp", "e": "string", "f": "string"}
     ddl = src.profile_csv_schema(spark, f"{scratch}/p").first().ddl
     assert ddl == "`a` int, `b` bigint, `c` double, `d` timestamp, `e` string, `f` string"
+
+
+def test_read_parquet_by_name_reads_many_footers_in_tasks(spark, scratch, monkeypatch):
+    from ridelake.sources import files as files_module
+
+    monkeypatch.setattr(files_module, "PARALLEL_FOOTER_THRESHOLD", 2)
+    for i in range(6):
+        layout = "passenger_count bigint" if i % 2 else "passenger_count double, extra string"
+        spark.createDataFrame([(i,) if i % 2 else (i + 0.5, "x")], layout).write.parquet(f"{scratch}/m/f{i}")
+    df = src.read_parquet_by_name(spark, f"{scratch}/m")
+    assert dict(df.dtypes)["passenger_count"] == "double"
+    assert df.count() == 6 and df.where("extra IS NULL").count() == 3
