@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.codes import base_id
+from ridelake.functions.sql import register_sql_functions
 from ridelake.functions.time import trip_date
 from ridelake.operators import aggregates, filters, ranking, staging, unions
 from ridelake.session import configure
@@ -149,7 +150,12 @@ GROUP BY 1, 2, 3
 
 
 def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Run SQL over DataFrames registered as temporary views under the given names."""
+    """Run SQL over DataFrames registered as temporary views under the given names.
+
+    The package's functions (``vendor_name``, ``base_id``,
+    ``trip_duration_minutes``) are available in the query as SQL functions.
+    """
+    register_sql_functions(spark)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)

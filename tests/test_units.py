@@ -119,3 +119,21 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
 
     assert main(["run", "trips_on_day", "--raw", sf001, "--out", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() == 1
+
+
+def test_sql_functions_agree_with_column_functions(spark, odd):
+    from ridelake.plans.analytics import sql_over_views
+    from ridelake.sources.tables import read_table
+
+    fhv = read_table(spark, odd, "fhv_trips")
+    yellow = read_table(spark, odd, "yellow_trips")
+    by_sql = sql_over_views(spark, "SELECT dispatching_base_num, base_id(dispatching_base_num) AS c FROM fhv", fhv=fhv)
+    by_col = fhv.select("dispatching_base_num", base_id(F.col("dispatching_base_num")).alias("c"))
+    assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, by_col.collect()), key=repr)
+    q = ("SELECT vendor_name(VendorID) AS v, trip_duration_minutes(tpep_pickup_datetime, tpep_dropoff_datetime) AS m "
+         "FROM y")
+    by_sql = sql_over_views(spark, q, y=yellow)
+    by_col = yellow.select(vendor_name(F.col("VendorID")).alias("v"),
+                           trip_duration_minutes(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")).alias("m"))
+    assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, by_col.collect()), key=repr)
+    assert "PythonUDF" not in by_sql._jdf.queryExecution().executedPlan().toString()
