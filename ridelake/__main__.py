@@ -82,7 +82,9 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--taxi-types", default="yellow,green")
 
     hourly = sub.add_parser("stream-hourly", help="hourly zone revenue from ride message files")
-    hourly.add_argument("--messages", required=True, help="folder receiving message files")
+    source = hourly.add_mutually_exclusive_group(required=True)
+    source.add_argument("--messages", help="folder receiving captured message files")
+    source.add_argument("--kafka", help="broker bootstrap servers; reads the rides topic (needs the Kafka connector)")
     hourly.add_argument("--sink", required=True)
     hourly.add_argument("--checkpoint", required=True)
     hourly.add_argument("--once", action="store_true", help="drain the available input and stop")
@@ -105,9 +107,18 @@ def main(argv: list[str] | None = None) -> int:
         return 0 if outcome.passed else 1
     if args.command == "stream-hourly":
         sink = streams.hourly_revenue_sink(args.sink)
-        query = streams.run_hourly_zone_revenue(
-            spark, args.messages, sink, args.checkpoint, file_glob="*.parquet", available_now=args.once
-        )
+        if args.kafka:
+            from ridelake.session import configure
+            from ridelake.streaming.topics import RIDES, read_kafka_stream
+
+            configure(spark)
+            query = streams.hourly_zone_revenue_from(
+                read_kafka_stream(spark, args.kafka, RIDES), sink, args.checkpoint, available_now=args.once
+            )
+        else:
+            query = streams.run_hourly_zone_revenue(
+                spark, args.messages, sink, args.checkpoint, file_glob="*.parquet", available_now=args.once
+            )
         if not args.once:
             query.awaitTermination()
         return 0

@@ -191,6 +191,22 @@ def hourly_revenue_sink(path: str) -> KeyedLogSink:
     return KeyedLogSink(path, ["window_start", "PULocationID"])
 
 
+def hourly_zone_revenue_from(
+    messages: DataFrame,
+    sink: KeyedLogSink,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """The hourly zone revenue stream over a stream of rides messages.
+
+    ``messages`` has the normalised topic columns, from message files
+    (:func:`read_message_stream`) or a broker (:func:`read_kafka_stream`).
+    """
+    rides = decode.decode_rides(messages).withWatermark("event_timestamp", windows.WATERMARK_DELAY)
+    state = [_state_window_start(), _state_zone(), F.col("value.count").alias("num_trips"), F.col("value.sum").alias("total_revenue")]
+    return run_keyed_window_stream(windows.hourly_zone_revenue(rides), sink, checkpoint, available_now, open_windows=state)
+
+
 def run_hourly_zone_revenue(
     spark: SparkSession,
     folder: str,
@@ -200,9 +216,8 @@ def run_hourly_zone_revenue(
     available_now: bool = True,
 ) -> StreamingQuery:
     """The hourly zone revenue stream from message files in ``folder`` into ``sink``."""
-    agg = windows.hourly_zone_revenue(rides_stream(spark, folder, file_glob))
-    state = [_state_window_start(), _state_zone(), F.col("value.count").alias("num_trips"), F.col("value.sum").alias("total_revenue")]
-    return run_keyed_window_stream(agg, sink, checkpoint, available_now, open_windows=state)
+    configure(spark)
+    return hourly_zone_revenue_from(_stream(spark, folder, RIDES, file_glob), sink, checkpoint, available_now)
 
 
 def hourly_zone_revenue_stream(spark: SparkSession, root: str) -> DataFrame:

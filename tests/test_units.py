@@ -137,3 +137,14 @@ def test_sql_functions_agree_with_column_functions(spark, odd):
                            trip_duration_minutes(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")).alias("m"))
     assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, by_col.collect()), key=repr)
     assert "PythonUDF" not in by_sql._jdf.queryExecution().executedPlan().toString()
+
+
+def test_command_line_drains_the_hourly_stream(spark, sf001, scratch):
+    from ridelake.__main__ import main
+    from ridelake.streaming import jobs
+
+    topic = f"{scratch}/topic"
+    spark.read.parquet(f"{sf001}/ride_messages.parquet").write.mode("append").parquet(topic)
+    args = ["stream-hourly", "--messages", topic, "--sink", f"{scratch}/sink", "--checkpoint", f"{scratch}/cp", "--once"]
+    assert main(args) == 0
+    assert jobs.hourly_revenue_sink(f"{scratch}/sink").read(spark, jobs.HOURLY_REVENUE_SCHEMA).count() > 0
