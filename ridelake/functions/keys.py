@@ -17,21 +17,6 @@ from ridelake.functions.text import decimal_point_text, timestamp_text, value_te
 # Placeholder written for NULL parts of the warehouse surrogate key.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
-# Columns of the monthly-load fingerprint, in hashing order (yellow names;
-# green files use the lpep_ times in the same places).
-FINGERPRINT_COLUMNS = (
-    "VendorID",
-    "{pickup}",
-    "{dropoff}",
-    "PULocationID",
-    "DOLocationID",
-    "payment_type",
-    "total_amount",
-    "fare_amount",
-    "trip_distance",
-)
-
-
 def _typed(df: DataFrame, name: str) -> tuple[Column, object]:
     return F.col(name), df.schema[name].dataType
 

@@ -42,11 +42,6 @@ def source_month(source_file: Column) -> Column:
     return F.to_date(F.concat(F.nullif(ym, F.lit("")), F.lit("-01")))
 
 
-def source_year(source_file: Column) -> Column:
-    """Year named in a monthly file name."""
-    return F.year(source_month(source_file))
-
-
 _MONTH_IN_NAME = re.compile(r"(\d{4})-(\d{2})(?:\.[A-Za-z.]+)?$")
 
 

@@ -150,13 +150,6 @@ def _state_zone():
     return F.col("key.PULocationID").alias("PULocationID")
 
 
-def rides_stream(spark: SparkSession, folder: str, file_glob: str = MESSAGE_FILES) -> DataFrame:
-    """Decoded rides as a stream with the 5-second watermark on the event time."""
-    configure(spark)
-    rides = decode.decode_rides(_stream(spark, folder, RIDES, file_glob))
-    return rides.withWatermark("event_timestamp", windows.WATERMARK_DELAY)
-
-
 def green_stream(spark: SparkSession, folder: str, file_glob: str = MESSAGE_FILES) -> DataFrame:
     """Decoded green trips as a stream with the 5-second watermark on the pickup."""
     configure(spark)

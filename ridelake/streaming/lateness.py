@@ -18,12 +18,17 @@ from pyspark.sql import functions as F
 ARRIVAL_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 
 
+def _default_chunks(df: DataFrame) -> int:
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if str(setting).isdigit() else 200
+
+
 def with_watermark_before(
     messages: DataFrame, event_ts: str, delay_seconds: int = 5, chunks: int | None = None
 ) -> DataFrame:
     """Add ``watermark``: max event time of earlier messages minus the delay (NULL at first)."""
     order = [F.col(c) for c in ARRIVAL_ORDER]
-    n = chunks or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = chunks or _default_chunks(messages)
     chunked = messages.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
     within = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     chunk_max = chunked.groupBy("_chunk").agg(F.max(event_ts).alias("_chunk_max"))

@@ -148,3 +148,54 @@ def test_command_line_drains_the_hourly_stream(spark, sf001, scratch):
     args = ["stream-hourly", "--messages", topic, "--sink", f"{scratch}/sink", "--checkpoint", f"{scratch}/cp", "--once"]
     assert main(args) == 0
     assert jobs.hourly_revenue_sink(f"{scratch}/sink").read(spark, jobs.HOURLY_REVENUE_SCHEMA).count() > 0
+
+
+def test_inner_lookup_join_casts_the_key(spark):
+    # Made-up trips whose zone id arrives as text.
+    trips = spark.createDataFrame([("1",), ("2",), ("999",)], "zone_text string")
+    zones = spark.createDataFrame([(1, "A"), (2, "B")], "LocationID int, Zone string")
+    got = sorted(r.Zone for r in joins.join_lookup_inner(trips, zones, F.col("zone_text"), "LocationID").collect())
+    assert got == ["A", "B"]
+
+
+def test_materialize_as_view_and_table(spark, scratch):
+    from ridelake.sinks.tables import materialize
+
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    materialize(spark, df, "numbers_view", "view")
+    assert spark.table("numbers_view").count() == 2
+    stored = materialize(spark, df, "numbers_table", "table", f"{scratch}/numbers")
+    assert stored.count() == 2 and spark.table("numbers_table").count() == 2
+
+
+def test_month_parts(spark):
+    from ridelake.functions.time import month_start, next_month_start
+
+    df = spark.createDataFrame([(dt.datetime(2019, 12, 31, 23, 59, 59),)], "t timestamp_ntz")
+    row = df.select(month_start(F.col("t")), next_month_start(F.col("t"))).first()
+    assert tuple(row) == (dt.date(2019, 12, 1), dt.date(2020, 1, 1))
+
+
+def test_widen_and_append_keeps_stored_columns_first(spark):
+    from ridelake.sinks.incremental import widen_and_append
+
+    old = spark.createDataFrame([(1, "a")], "id int, s string")
+    new = spark.createDataFrame([("b", 2, 0.5)], "s string, id int, fee double")
+    out = widen_and_append(old, new)
+    assert out.columns == ["id", "s", "fee"]
+    assert sorted(map(tuple, out.collect()), key=repr) == [(1, "a", None), (2, "b", 0.5)]
+
+
+def test_layout_conformance(spark):
+    import pytest
+
+    from ridelake.sources.layouts import FHV_LAYOUT, LayoutMismatch, conform
+
+    raw = spark.createDataFrame([("B1", None, None, "3", 4, None, None, "x")],
+                                "dispatching_base_num string, pickup_datetime timestamp_ntz, "
+                                "dropoff_datetime timestamp_ntz, PUlocationID string, DOlocationID int, "
+                                "SR_Flag int, Affiliated_base_number string, extra string")
+    with pytest.raises(LayoutMismatch):
+        conform(raw.drop("SR_Flag"), FHV_LAYOUT)
+    out = conform(raw, FHV_LAYOUT)
+    assert out.columns == FHV_LAYOUT.fieldNames() and out.first().PUlocationID == 3
