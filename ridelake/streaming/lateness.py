@@ -3,11 +3,12 @@
 In arrival order, a message's watermark is the largest event time of all
 earlier messages minus the delay.  A running maximum over the whole
 arrival order would pass every message through one task.  Instead the
-messages are range-partitioned on the arrival order itself (Spark samples
-the keys to cut chunks of similar size, so even a minute holding a third
-of all messages is spread over many chunks): each message takes the
-running maximum inside its chunk and the maximum of all earlier chunks,
-which is a scan over one row per chunk.
+arrival times are cut into chunks of similar size at approximate
+quantiles (computed once, so even a minute holding a third of all
+messages is spread over many chunks): each message takes the running
+maximum inside its chunk and the maximum of all earlier chunks, which is
+a scan over one row per chunk.  A chunk is a fixed function of the
+arrival time, so every part of the plan assigns a message the same chunk.
 """
 
 from __future__ import annotations
@@ -23,13 +24,24 @@ def _default_chunks(df: DataFrame) -> int:
     return int(setting) if str(setting).isdigit() else 200
 
 
+def with_arrival_chunk(messages: DataFrame, chunks: int | None = None, name: str = "_chunk") -> DataFrame:
+    """Add a chunk number that grows with arrival time, chunks of similar size."""
+    from pyspark.ml.feature import Bucketizer
+
+    n = chunks or _default_chunks(messages)
+    micros = messages.withColumn("_arrival", F.unix_micros(F.col("msg_timestamp")).cast("double"))
+    cuts = micros.approxQuantile("_arrival", [i / n for i in range(1, n)], 0.001) if n > 1 else []
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    chunked = Bucketizer(splits=splits, inputCol="_arrival", outputCol=name, handleInvalid="keep").transform(micros)
+    return chunked.drop("_arrival")
+
+
 def with_watermark_before(
     messages: DataFrame, event_ts: str, delay_seconds: int = 5, chunks: int | None = None
 ) -> DataFrame:
     """Add ``watermark``: max event time of earlier messages minus the delay (NULL at first)."""
     order = [F.col(c) for c in ARRIVAL_ORDER]
-    n = chunks or _default_chunks(messages)
-    chunked = messages.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+    chunked = with_arrival_chunk(messages, chunks)
     within = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     chunk_max = chunked.groupBy("_chunk").agg(F.max(event_ts).alias("_chunk_max"))
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
