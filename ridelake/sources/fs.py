@@ -32,3 +32,11 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
         if not name.startswith(("_", ".")):
             out.append(status.getPath().toString())
     return sorted(out)
+
+
+def subfolder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())

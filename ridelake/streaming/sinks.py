@@ -6,7 +6,10 @@ as the latest row per key.  A batch replayed after a failure overwrites
 its own folder, so the sink is idempotent and the stream exactly-once
 end to end; a restart, even in a new process, needs only the folder and
 the stream's checkpoint.  The latest-row read touches only the sink's own
-rows, which number one or two per window, not the input events.
+rows, which number one or two per window, not the input events, and
+:meth:`KeyedLogSink.compact` bounds it further: it writes the table as a
+snapshot after the latest batch, and reads then skip every older folder
+(they can be expired by a retention policy).
 """
 
 from __future__ import annotations
@@ -45,6 +48,7 @@ class KeyedLogSink:
     """A keyed table kept as a log of micro-batches, read as the latest row per key."""
 
     BATCH = "_batch"
+    SNAPSHOT_KIND = 9
 
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
@@ -61,13 +65,38 @@ class KeyedLogSink:
         """Write rows that follow micro-batch ``epoch_id`` and precede the next one."""
         self._write(rows, epoch_id, 1)
 
+    def _folders(self, spark) -> list[str]:
+        from ridelake.sources.fs import subfolder_names
+
+        prefix = f"{self.BATCH}="
+        return [n[len(prefix):] for n in subfolder_names(spark, self.path) if n.startswith(prefix)]
+
     def read(self, spark, schema: T.StructType) -> DataFrame:
-        """The table: for every key, its row from the latest batch that wrote it."""
+        """The table: for every key, its row from the latest batch that wrote it.
+
+        Only the newest snapshot and the batches after it are read.
+        """
         logged = T.StructType([*schema.fields, T.StructField(self.BATCH, T.StringType())])
         df = spark.read.schema(logged).parquet(self.path)
+        snapshots = [b for b in self._folders(spark) if b.endswith(f"-{self.SNAPSHOT_KIND}")]
+        if snapshots:
+            df = df.where(F.col(self.BATCH) >= F.lit(max(snapshots)))
         latest = Window.partitionBy(*self.keys).orderBy(F.col(self.BATCH).desc())
         return (
             df.withColumn("_rank", F.row_number().over(latest))
             .where(F.col("_rank") == 1)
             .drop("_rank", self.BATCH)
         )
+
+    def compact(self, spark, schema: T.StructType) -> None:
+        """Write the current table as a snapshot after the latest batch written so far.
+
+        Run it between micro-batches (or with the stream stopped); later
+        batches keep overriding the snapshot's rows by key.
+        """
+        batches = self._folders(spark)
+        if not batches:
+            return
+        last = max(int(b.split("-")[0]) for b in batches)
+        current = self.read(spark, schema)
+        self._write(current, last, self.SNAPSHOT_KIND)

@@ -222,3 +222,20 @@ def test_zone_sessions_cross_midnight_and_keep_null_zone(spark):
     events = spark.createDataFrame(rows, "ts timestamp, zone int")
     got = sorted((r.PULocationID or 0, r.session_start, r.num_trips) for r in sessions.zone_sessions(events, "ts", "zone").collect())
     assert got == [(0, t, 1), (0, t + dt.timedelta(minutes=20), 1), (1, t, 15)]
+
+
+def test_keyed_log_sink_compaction(spark, scratch):
+    from ridelake.streaming.sinks import KeyedLogSink
+
+    # Made-up window counts written over three micro-batches, compacted after the second.
+    schema = "k int, v bigint"
+    sink = KeyedLogSink(f"{scratch}/sink", ["k"])
+    sink.write_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    sink.write_batch(spark.createDataFrame([(2, 21)], schema), 1)
+    sink.compact(spark, spark.createDataFrame([], schema).schema)
+    sink.write_batch(spark.createDataFrame([(1, 11), (3, 30)], schema), 2)
+    sink.write_batch(spark.createDataFrame([(3, 31)], schema), 3)
+    got = sorted(map(tuple, sink.read(spark, spark.createDataFrame([], schema).schema).collect()))
+    assert got == [(1, 11), (2, 21), (3, 31)]
+    plan = sink.read(spark, spark.createDataFrame([], schema).schema)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_batch" in plan
