@@ -23,6 +23,7 @@ from ridelake.functions.keys import row_fingerprint
 from ridelake.operators import dedup, quality
 from ridelake.session import configure, work_dir
 from ridelake.sinks import incremental
+from ridelake.sources.files import read_csv_typed
 from ridelake.sources.layouts import LAYOUTS, check_header
 from ridelake.sources.tables import GREEN, YELLOW, read_table, with_stored_order
 
@@ -125,6 +126,20 @@ def load_files(
     return spark.read.parquet(target).select(*columns)
 
 
+def load_csv_files(
+    spark: SparkSession, paths: str | Sequence[str], target: str, service: str
+) -> DataFrame:
+    """Load monthly CSV files (plain or gzipped) of ``service`` into the table at ``target``.
+
+    Files are read with the service's fixed typed layout (headers checked,
+    a bad value fails the load) and every row is tagged with its file's
+    name, which is its monthly file for deduplication and provenance.
+    """
+    configure(spark)
+    csv = read_csv_typed(spark, paths, LAYOUTS[service])
+    return load_files(spark, csv.withColumn("source_file", F.col("_metadata.file_name")), target, service)
+
+
 def load_month(
     spark: SparkSession,
     root: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +61,23 @@ def test_many_copies_of_one_row_keep_one(spark, odd, scratch):
     raw = spark.read.parquet(f"{scratch}/raw")
     stored = ml.load_files(spark, raw, f"{scratch}/t", "yellow")
     assert stored.count() == 1
+
+
+def test_loading_monthly_csv_files_equals_loading_the_table(spark, odd, scratch):
+    from ridelake.sinks.files import export_csv
+    from ridelake.sources.tables import read_table
+
+    yellow = read_table(spark, odd, "yellow_trips")
+    files = sorted(r[0] for r in yellow.select("source_file").distinct().collect())[:3]
+    for name in files:
+        rows = yellow.where(F.col("source_file") == name).drop("airport_fee", "source_file")
+        export_csv(rows, f"{scratch}/csv_parts/{name}")
+        part = [f for f in os.listdir(f"{scratch}/csv_parts/{name}") if f.endswith(".csv")][0]
+        os.makedirs(f"{scratch}/csv", exist_ok=True)
+        os.link(f"{scratch}/csv_parts/{name}/{part}", f"{scratch}/csv/{name.replace('.parquet', '.csv')}")
+    from_csv = ml.load_csv_files(spark, f"{scratch}/csv", f"{scratch}/t_csv", "yellow")
+    from_table = ml.load_month(spark, odd, "yellow", files, target=f"{scratch}/t_table")
+    strip = F.regexp_replace("filename", r"\.(csv|parquet)$", "")
+    a = sorted(map(tuple, from_csv.withColumn("filename", strip).collect()), key=repr)
+    b = sorted(map(tuple, from_table.withColumn("filename", strip).collect()), key=repr)
+    assert a == b and len(a) > 0
