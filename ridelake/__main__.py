@@ -1,7 +1,7 @@
 """Command line: run a job over a folder of raw tables and store its result.
 
-    spark-submit -m ridelake run monthly_zone_revenue --raw /data/raw --out /data/out/revenue
-    python -m ridelake run build_warehouse --raw /data/raw
+    python -m ridelake run monthly_zone_revenue --raw /data/raw --out /data/out/revenue
+    spark-submit --py-files ridelake.zip ridelake/__main__.py run build_warehouse --raw /data/raw
     python -m ridelake refresh --raw /data/raw --start 2019-01-01 --end 2019-02-01 --target /data/refresh
     python -m ridelake stream-hourly --messages /data/topics --sink /data/hourly --checkpoint /data/cp
 """
