@@ -52,3 +52,22 @@ def test_month_file_selection_is_pushed_to_the_scan(spark, sf001):
 
     plan = plan_of(date_range.clean_window(spark, sf001, dt.date(2019, 3, 1), dt.date(2019, 5, 1)))
     assert "In(source_file, [yellow_tripdata_2019-03.parquet," in plan
+
+
+def test_stored_months_are_pruned_by_partition(spark, odd, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from ridelake.plans import monthly_load as ml
+    from ridelake.sinks import partitioned
+
+    ml.load_month(spark, odd, "yellow", target=f"{scratch}/t")
+    stored = ml._stored(spark, f"{scratch}/t", [dt.date(2019, 3, 1), None])
+    plan = plan_of(stored.select("unique_row_id"))
+    assert "PartitionFilters: [" in plan and "pickup_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    table = partitioned.create_partitioned_table(
+        spark, "pruning_check", spark.createDataFrame([(1, dt.date(2019, 1, 1)), (2, dt.date(2019, 2, 1))],
+                                                      "x int, m date"), f"{scratch}/p", "m")
+    plan = plan_of(partitioned.rows_of_partitions(table, "m", [dt.date(2019, 2, 1)]).select(F.col("x")))
+    assert "PartitionFilters: [" in plan and "m#" in plan.split("PartitionFilters: [")[1].split("]")[0]
