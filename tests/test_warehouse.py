@@ -55,3 +55,19 @@ def test_schemas(spark, sf001):
     assert monthly["revenue_month"] == "date"
     top = dict(wh.top_green_revenue_zone_2020(spark, sf001).dtypes)
     assert top["revenue"] == "decimal(38,3)"
+
+
+def test_failed_build_keeps_previous_publication(spark, odd, scratch):
+    import os
+
+    import pytest
+
+    first = wh.build_warehouse(spark, odd, target=f"{scratch}/wh")
+    before = Counter(first.collect())
+    broken = f"{scratch}/raw_without_payments"
+    os.makedirs(broken)
+    for name in ("yellow_trips", "green_trips", "zone_lookup"):
+        os.symlink(f"{odd}/{name}.parquet", f"{broken}/{name}.parquet")
+    with pytest.raises(Exception):
+        wh.build_warehouse(spark, broken, target=f"{scratch}/wh")
+    assert Counter(spark.table("monthly_zone_revenue").collect()) == before
