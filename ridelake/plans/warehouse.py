@@ -203,7 +203,9 @@ def build_warehouse(spark: SparkSession, root: str, target: str | None = None) -
 
     write_table(conform_trips(unioned, read_table(spark, root, PAYMENTS)), path("conformed_trips"))
     conformed = spark.read.parquet(path("conformed_trips"))
-    write_table(aggregates.dim_vendors(unioned), path("dim_vendors"))
+    # Deduplication keeps a row for every key, and the vendor is part of the key, so the
+    # stored conformed trips hold exactly the unioned trips' vendors: no second raw scan.
+    write_table(aggregates.dim_vendors(conformed), path("dim_vendors"))
     write_table(build_trip_facts(conformed, zones_dim), path("trip_facts"))
     facts = spark.read.parquet(path("trip_facts"))
     write_table(aggregates.monthly_zone_revenue(facts), path("monthly_zone_revenue"))

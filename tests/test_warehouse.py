@@ -71,3 +71,8 @@ def test_failed_build_keeps_previous_publication(spark, odd, scratch):
     with pytest.raises(Exception):
         wh.build_warehouse(spark, broken, target=f"{scratch}/wh")
     assert Counter(spark.table("monthly_zone_revenue").collect()) == before
+
+
+def test_published_vendors_match_the_vendor_query(spark, odd, scratch):
+    wh.build_warehouse(spark, odd, target=f"{scratch}/wh")
+    assert Counter(spark.table("dim_vendors").collect()) == Counter(wh.dim_vendors(spark, odd).collect())
