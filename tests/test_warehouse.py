@@ -76,3 +76,25 @@ def test_failed_build_keeps_previous_publication(spark, odd, scratch):
 def test_published_vendors_match_the_vendor_query(spark, odd, scratch):
     wh.build_warehouse(spark, odd, target=f"{scratch}/wh")
     assert Counter(spark.table("dim_vendors").collect()) == Counter(wh.dim_vendors(spark, odd).collect())
+
+
+def test_deduplication_ignores_partitioning(spark, odd):
+    from ridelake.operators import staging, unions
+    from ridelake.sources.tables import read_table
+
+    unioned = unions.union_services(staging.stage_green(read_table(spark, odd, "green_trips")),
+                                    staging.stage_yellow(read_table(spark, odd, "yellow_trips")))
+    payments = read_table(spark, odd, "payment_lookup")
+    a = wh.conform_trips(unioned, payments)
+    b = wh.conform_trips(unioned.repartition(13, "passenger_count").sortWithinPartitions("fare_amount"), payments)
+    assert Counter(a.collect()) == Counter(b.collect())
+
+
+def test_fact_joins_keep_rows_and_mart_counts_add_up(spark, odd):
+    from pyspark.sql import functions as F
+
+    conformed = wh.conformed_trips(spark, odd).count()
+    facts = wh.trip_facts(spark, odd)
+    assert facts.count() == conformed
+    total = wh.monthly_zone_revenue(spark, odd).agg(F.sum("total_monthly_trips")).first()[0]
+    assert total == facts.where(F.col("trip_id").isNotNull()).count()
