@@ -306,18 +306,30 @@ def global_session_zone_counts_stream(spark: SparkSession, root: str) -> DataFra
     return sessions.global_sessions_from_buckets(sink.read(spark, buckets.schema))
 
 
-def stream_pass_through(spark: SparkSession, root: str, available_now: bool = True) -> DataFrame:
-    """Append every decoded ride, pickup as a timestamp, to a processed table."""
-    base = work_dir(spark, "pass_through")
-    rides = decode.decode_rides(_stream(spark, root, RIDES))
+def pass_through_from(
+    messages: DataFrame, target: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append every decoded ride of a rides message stream, pickup as a timestamp, to ``target``.
+
+    The Parquet file sink records committed files in its own log, so a
+    micro-batch replayed after a failure is not appended twice.
+    """
+    rides = decode.decode_rides(messages)
     processed = rides.select(
         "PULocationID", "DOLocationID", "trip_distance", "total_amount", F.col("event_timestamp").alias("pickup_datetime")
     )
     writer = (
         processed.writeStream.outputMode("append")
         .format("parquet")
-        .option("path", f"{base}/processed")
-        .option("checkpointLocation", f"{base}/checkpoint")
+        .option("path", target)
+        .option("checkpointLocation", checkpoint)
     )
-    _start(writer, available_now, CHECKPOINT_INTERVAL)
+    return _start(writer, available_now, CHECKPOINT_INTERVAL)
+
+
+def stream_pass_through(spark: SparkSession, root: str, available_now: bool = True) -> DataFrame:
+    """Copy every decoded ride of the rides topic into a processed table."""
+    configure(spark)
+    base = work_dir(spark, "pass_through")
+    pass_through_from(_stream(spark, root, RIDES), f"{base}/processed", f"{base}/checkpoint", available_now)
     return spark.read.parquet(f"{base}/processed")
