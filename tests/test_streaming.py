@@ -239,3 +239,17 @@ def test_keyed_log_sink_compaction(spark, scratch):
     assert got == [(1, 11), (2, 21), (3, 31)]
     plan = sink.read(spark, spark.createDataFrame([], schema).schema)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_batch" in plan
+
+
+def test_pass_through_restart_appends_each_message_once(spark, sf001, scratch):
+    from ridelake.streaming.topics import RIDES, read_message_stream
+
+    msgs = spark.read.parquet(f"{sf001}/ride_messages.parquet")
+    cut = msgs.selectExpr("percentile_approx(msg_timestamp, 0.5)").first()[0]
+    folder = f"{scratch}/topic"
+    msgs.where(F.col("msg_timestamp") < F.lit(cut)).write.mode("append").parquet(folder)
+    jobs.pass_through_from(read_message_stream(spark, folder, RIDES, "*.parquet"), f"{scratch}/out", f"{scratch}/cp")
+    msgs.where(F.col("msg_timestamp") >= F.lit(cut)).write.mode("append").parquet(folder)
+    jobs.pass_through_from(read_message_stream(spark, folder, RIDES, "*.parquet"), f"{scratch}/out", f"{scratch}/cp")
+    got = spark.read.parquet(f"{scratch}/out").count()
+    assert got == msgs.where("topic = 'rides' AND msg_value IS NOT NULL").count()
