@@ -52,6 +52,7 @@ JOBS = {
     "global_session_zone_counts": streams.global_session_zone_counts,
     "zone_session_counts": streams.zone_session_counts,
     "ride_message_volume": streams.ride_message_volume,
+    "topic_quiet_spells": streams.topic_quiet_spells,
 }
 
 

@@ -62,6 +62,15 @@ def ride_message_volume(spark: SparkSession, root: str) -> DataFrame:
         read_messages(spark, root, GREEN_TRIPS, MESSAGE_FILES)))
 
 
+def topic_quiet_spells(spark: SparkSession, root: str, min_gap_seconds: int = 300) -> DataFrame:
+    """Spells of more than five minutes without messages, per topic."""
+    configure(spark)
+    messages = read_messages(spark, root, RIDES, MESSAGE_FILES).unionByName(
+        read_messages(spark, root, GREEN_TRIPS, MESSAGE_FILES)
+    )
+    return sessions.quiet_spells(messages, min_gap_seconds)
+
+
 def hourly_zone_revenue_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Hourly trips and revenue per pickup zone over all ride messages, late ones included."""
     return windows.hourly_zone_revenue(decode_ride_messages(spark, root))

@@ -113,3 +113,13 @@ SELECT topic, date_trunc('hour', msg_timestamp) AS arrival_hour,
        count(*) FILTER (WHERE jv IS NULL OR json_type(jv) <> 'OBJECT') AS unreadable_messages,
        count(DISTINCT msg_partition) AS partitions
 FROM m GROUP BY 1, 2"""
+
+TOPIC_QUIET_SPELLS_SQL = """
+WITH o AS (
+  SELECT topic, msg_timestamp,
+         lag(msg_timestamp) OVER (PARTITION BY topic ORDER BY msg_timestamp) AS prev
+  FROM ride_messages WHERE topic IN ('rides', 'green-trips'))
+SELECT topic, prev AS quiet_from, msg_timestamp AS quiet_until,
+       (epoch_us(msg_timestamp) - epoch_us(prev)) / 1000000.0 AS quiet_seconds
+FROM o
+WHERE prev IS NOT NULL AND epoch_us(msg_timestamp) - epoch_us(prev) > 300000000"""

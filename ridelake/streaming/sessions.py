@@ -138,3 +138,28 @@ def zone_sessions(events: DataFrame, ts: str, zone: str, gap_seconds: int = GAP_
 def global_sessions(events: DataFrame, ts: str, zone: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Sessions whose boundaries come from all zones' events together, counted per zone."""
     return global_sessions_from_buckets(bucket_summaries(events, ts, zone, gap_seconds), gap_seconds)
+
+
+def quiet_spells(messages: DataFrame, min_gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Spells longer than ``min_gap_seconds`` without any message, per topic.
+
+    A spell runs from a message to the next message of the same topic when
+    they are more than ``min_gap_seconds`` apart.  These are exactly the
+    gaps between consecutive arrival sessions with that gap, so the
+    sessions are found on bounded bucket summaries and only the sessions,
+    few per topic, are ordered.
+    """
+    summaries = bucket_summaries(messages, "msg_timestamp", "topic", min_gap_seconds)
+    topic_sessions = zone_sessions_from_buckets(summaries, min_gap_seconds).select(
+        F.col("PULocationID").alias("topic"),
+        "session_start",
+        (F.col("session_end") - F.expr(f"INTERVAL {min_gap_seconds} SECONDS")).alias("_last"),
+    )
+    w = Window.partitionBy("topic").orderBy("session_start")
+    spells = topic_sessions.withColumn("quiet_from", F.lag("_last").over(w)).where(F.col("quiet_from").isNotNull())
+    return spells.select(
+        "topic",
+        "quiet_from",
+        F.col("session_start").alias("quiet_until"),
+        ((_micros(F.col("session_start")) - _micros(F.col("quiet_from"))) / F.lit(1_000_000.0)).alias("quiet_seconds"),
+    )

@@ -27,6 +27,7 @@ CASES = [
     ("hourly_tip_totals", jobs.hourly_tip_totals, jsql.HOURLY_TIP_TOTALS_SQL),
     ("stream_pass_through", jobs.stream_pass_through, jsql.STREAM_PASS_THROUGH_SQL),
     ("ride_message_volume", jobs.ride_message_volume, jsql.RIDE_MESSAGE_VOLUME_SQL),
+    ("topic_quiet_spells", jobs.topic_quiet_spells, jsql.TOPIC_QUIET_SPELLS_SQL),
 ]
 
 
