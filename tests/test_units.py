@@ -199,3 +199,23 @@ def test_layout_conformance(spark):
         conform(raw.drop("SR_Flag"), FHV_LAYOUT)
     out = conform(raw, FHV_LAYOUT)
     assert out.columns == FHV_LAYOUT.fieldNames() and out.first().PUlocationID == 3
+
+
+def test_number_text_matches_plain_shortest_decimal(spark):
+    import random
+    from decimal import Decimal
+
+    rng = random.Random(7)
+    values = [rng.randint(-10**9, 10**9) / 100 for _ in range(400)]
+    values += [rng.randint(1, 10**6) * 10.0 ** rng.randint(7, 12) for _ in range(100)]
+    values += [rng.randint(1, 999) / 10**rng.randint(4, 8) for _ in range(100)]
+
+    def expected(x: float) -> str:
+        text = format(Decimal(repr(x)), "f")
+        if "." in text:
+            text = text.rstrip("0").rstrip(".")
+        return text
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(plain_number_text(F.col("x"))).collect()]
+    assert got == [expected(v) for v in values]
