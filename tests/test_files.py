@@ -1,4 +1,7 @@
-"""File readers and writers: round trips, balance, drift and profiling."""
+"""File readers and writers: round trips, balance, drift and profiling.
+
+Rows built inline in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

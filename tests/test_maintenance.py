@@ -1,4 +1,7 @@
-"""Table maintenance jobs match their reference SQL; history and edge cases."""
+"""Table maintenance jobs match their reference SQL; history and edge cases.
+
+Rows built inline in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

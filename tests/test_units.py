@@ -1,4 +1,7 @@
-"""Column functions and operators on small made-up rows, including odd values."""
+"""Column functions and operators on small rows, including odd values.
+
+Every row built in this module (trips, bases, payments, checks) is made up for the tests.
+"""
 
 from __future__ import annotations
 
