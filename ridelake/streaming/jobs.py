@@ -10,7 +10,6 @@ and stop, otherwise they trigger every 10 seconds.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
