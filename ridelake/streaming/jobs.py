@@ -246,25 +246,22 @@ def open_window_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
-def run_five_minute_zone_counts(
-    spark: SparkSession,
-    folder: str,
+def five_minute_counts_from(
+    messages: DataFrame,
     sink: EpochAppendSink,
     checkpoint: str,
-    file_glob: str = MESSAGE_FILES,
-    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     close_at_end: bool = True,
 ) -> StreamingQuery:
-    """Five-minute trip counts per pickup zone from green-trips message files.
+    """Five-minute trip counts per pickup zone over a green-trips message stream.
 
     Append mode: each window is written once, when the watermark passes its
     end.  With ``close_at_end`` a drained run also writes the windows still
     open when the input ended; use it only when the topic is finished, as a
     later resume would write those windows again when they close.
     """
-    configure(spark)
-    trips = decode.decode_green_trips(read_message_stream(spark, folder, GREEN_TRIPS, file_glob, max_files_per_trigger))
+    spark = messages.sparkSession
+    trips = decode.decode_green_trips(messages)
     agg = windows.five_minute_zone_counts(trips.withWatermark("lpep_pickup_datetime", windows.WATERMARK_DELAY))
     writer = agg.writeStream.outputMode("append").foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint)
     query = _start(writer, available_now, CHECKPOINT_INTERVAL)
@@ -273,6 +270,22 @@ def run_five_minute_zone_counts(
     return query
 
 
+def run_five_minute_zone_counts(
+    spark: SparkSession,
+    folder: str,
+    sink: EpochAppendSink,
+    checkpoint: str,
+    file_glob: str = MESSAGE_FILES,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    close_at_end: bool = True,
+) -> StreamingQuery:
+    """Five-minute trip counts per pickup zone from green-trips message files in ``folder``."""
+    configure(spark)
+    messages = read_message_stream(spark, folder, GREEN_TRIPS, file_glob, max_files_per_trigger)
+    return five_minute_counts_from(messages, sink, checkpoint, available_now, close_at_end)
+
+
 def five_minute_zone_counts(spark: SparkSession, root: str) -> DataFrame:
     """Drain the green-trips topic through five-minute windows per pickup zone."""
     base = work_dir(spark, "five_minute_counts")
@@ -281,13 +294,21 @@ def five_minute_zone_counts(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark, FIVE_MINUTE_SCHEMA)
 
 
+def hourly_tips_from(
+    messages: DataFrame, sink: KeyedLogSink, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Hourly tip totals over a green-trips message stream, upserted by window."""
+    trips = decode.decode_green_trips(messages).withWatermark("lpep_pickup_datetime", windows.WATERMARK_DELAY)
+    state = [_state_window_start(), F.col("value.sum").alias("total_tip_amount")]
+    return run_keyed_window_stream(windows.hourly_tips(trips), sink, checkpoint, available_now, open_windows=state)
+
+
 def hourly_tip_totals(spark: SparkSession, root: str) -> DataFrame:
     """Drain the green-trips topic through hourly tip totals keyed by window."""
+    configure(spark)
     base = work_dir(spark, "hourly_tips")
     sink = KeyedLogSink(f"{base}/sink", ["window_start"])
-    state = [_state_window_start(), F.col("value.sum").alias("total_tip_amount")]
-    run_keyed_window_stream(windows.hourly_tips(green_stream(spark, root)), sink, f"{base}/checkpoint",
-                            open_windows=state)
+    hourly_tips_from(_stream(spark, root, GREEN_TRIPS), sink, f"{base}/checkpoint")
     return sink.read(spark, HOURLY_TIPS_SCHEMA)
 
 
