@@ -21,9 +21,18 @@ def filter_non_negative(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def filter_time_window(df: DataFrame, ts_col: str, start, end) -> DataFrame:
-    """Keep ``start <= ts < end`` (half-open); NULL times go."""
-    return df.where((F.col(ts_col) >= ntz_literal(start)) & (F.col(ts_col) < ntz_literal(end)))
+def filter_time_window(df: DataFrame, ts_col: str, start, end, month_partition: str | None = None) -> DataFrame:
+    """Keep ``start <= ts < end`` (half-open); NULL times go.
+
+    On a table stored by month, name its month partition column: the same
+    window is then also stated on it, so whole months outside the window
+    are pruned before any file is opened.
+    """
+    kept = df.where((F.col(ts_col) >= ntz_literal(start)) & (F.col(ts_col) < ntz_literal(end)))
+    if month_partition:
+        first = F.trunc(F.to_date(ntz_literal(start)), "month")
+        kept = kept.where((F.col(month_partition) >= first) & (F.col(month_partition) < F.to_date(ntz_literal(end))))
+    return kept
 
 
 def select_where(df: DataFrame, columns: Sequence[str | Column], column: str, value) -> DataFrame:

@@ -71,3 +71,19 @@ def test_stored_months_are_pruned_by_partition(spark, odd, scratch):
                                                       "x int, m date"), f"{scratch}/p", "m")
     plan = plan_of(partitioned.rows_of_partitions(table, "m", [dt.date(2019, 2, 1)]).select(F.col("x")))
     assert "PartitionFilters: [" in plan and "m#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_time_window_prunes_month_partitions(spark, odd, scratch):
+    import datetime as dt
+
+    from ridelake.operators import filters
+    from ridelake.plans import monthly_load as ml
+
+    stored = ml.load_month(spark, odd, "yellow", target=f"{scratch}/t")
+    table = spark.read.parquet(f"{scratch}/t")
+    window = filters.filter_time_window(table, "tpep_pickup_datetime", dt.date(2019, 3, 10), dt.date(2019, 4, 5),
+                                        month_partition="pickup_month")
+    plan = plan_of(window.select("unique_row_id"))
+    assert "pickup_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    plain = filters.filter_time_window(stored, "tpep_pickup_datetime", dt.date(2019, 3, 10), dt.date(2019, 4, 5))
+    assert window.count() == plain.count() > 0
