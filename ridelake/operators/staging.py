@@ -120,3 +120,39 @@ def dim_zones(zones: DataFrame) -> DataFrame:
         F.col("Zone").alias("zone"),
         F.col("service_zone"),
     )
+
+
+# Amounts of a clean trip, after distance, in clean-table order.
+CLEAN_AMOUNTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "total_amount",
+    "congestion_surcharge",
+    "airport_fee",
+)
+
+
+def cast_with_defaults(ingested: DataFrame, pickup: str, dropoff: str) -> DataFrame:
+    """Typed clean-trip columns from the snake-case ingestion layout.
+
+    A missing passenger count becomes 0 and a missing rate code 1; money
+    stays DOUBLE.  ``pickup`` and ``dropoff`` name the service's time columns.
+    """
+    return ingested.select(
+        F.col("vendor_id").cast("int").alias("vendor_id"),
+        F.col(pickup).alias("pickup_datetime"),
+        F.col(dropoff).alias("dropoff_datetime"),
+        F.coalesce(F.col("passenger_count"), F.lit(0)).cast("int").alias("passenger_count"),
+        F.col("trip_distance").cast("double").alias("trip_distance"),
+        F.coalesce(F.col("ratecode_id"), F.lit(1)).cast("int").alias("ratecode_id"),
+        F.col("store_and_fwd_flag"),
+        F.col("pu_location_id").cast("int").alias("pu_location_id"),
+        F.col("do_location_id").cast("int").alias("do_location_id"),
+        F.col("payment_type"),
+        *[F.col(c).cast("double").alias(c) for c in CLEAN_AMOUNTS],
+        F.col("taxi_type"),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import trip_hash
-from ridelake.operators import aggregates, dedup, filters, joins, quality, unions
+from ridelake.operators import aggregates, dedup, filters, joins, quality, staging, unions
 from ridelake.session import configure, work_dir
 from ridelake.sinks.tables import append_raw, write_table
 from ridelake.sources.tables import GREEN, PAYMENTS, YELLOW, read_table
@@ -192,20 +192,7 @@ def clean(raw: DataFrame, payments: DataFrame, start, end, taxi_type: str = "yel
     pickup, dropoff = _PICKUP[taxi_type], _DROPOFF[taxi_type]
     window = filters.filter_time_window(raw.where(F.col("taxi_type") == taxi_type), pickup, start, end)
     valid = filters.filter_non_negative(window, NON_NEGATIVE_MEASURES)
-    typed = valid.select(
-        F.col("vendor_id").cast("int").alias("vendor_id"),
-        F.col(pickup).alias("pickup_datetime"),
-        F.col(dropoff).alias("dropoff_datetime"),
-        F.coalesce(F.col("passenger_count"), F.lit(0)).cast("int").alias("passenger_count"),
-        F.col("trip_distance").cast("double"),
-        F.coalesce(F.col("ratecode_id"), F.lit(1)).cast("int").alias("ratecode_id"),
-        F.col("store_and_fwd_flag"),
-        F.col("pu_location_id").cast("int"),
-        F.col("do_location_id").cast("int"),
-        F.col("payment_type"),
-        *[F.col(c).cast("double") for c in NON_NEGATIVE_MEASURES[1:]],
-        F.col("taxi_type"),
-    )
+    typed = staging.cast_with_defaults(valid, pickup, dropoff)
     keyed = typed.withColumn(
         "trip_id",
         trip_hash(
