@@ -222,3 +222,17 @@ def test_number_text_matches_plain_shortest_decimal(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(plain_number_text(F.col("x"))).collect()]
     assert got == [expected(v) for v in values]
+
+
+def test_edge_results_for_empty_inputs(spark, odd):
+    from ridelake.plans import analytics
+
+    empty = spark.createDataFrame([], "t timestamp_ntz")
+    fresh = quality.check_freshness(empty, "t", dt.datetime(2021, 1, 1), 24).first()
+    assert fresh.newest_pickup is None and fresh.age_hours is None and fresh.passed is False
+    none_that_day = analytics.trips_on_day(spark, odd, dt.date(1999, 1, 1)).first()
+    assert tuple(none_that_day) == (dt.date(1999, 1, 1), 0)
+    monthly = spark.createDataFrame([("Z", dt.date(2019, 5, 1), "green", 1)],
+                                    "pickup_zone string, revenue_month date, service_type string, "
+                                    "revenue_monthly_total_amount int")
+    assert aggregates.top_revenue_zones(monthly, "green", 2020).count() == 0
