@@ -21,6 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _write_unless_empty(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to ``path`` (replacing it), skipping a micro-batch with no rows.
+
+    In append mode most micro-batches close no window; skipping them keeps
+    the sink from filling with empty folders.  The rows are cached so the
+    emptiness check does not compute them twice.
+    """
+    rows = rows.persist()
+    try:
+        if not rows.isEmpty():
+            rows.write.mode("overwrite").parquet(path)
+    finally:
+        rows.unpersist()
+
+
 class EpochAppendSink:
     """Append-only stream sink without keys, exactly once per micro-batch.
 
@@ -33,13 +48,17 @@ class EpochAppendSink:
         self.path = path.rstrip("/")
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+        _write_unless_empty(batch, f"{self.path}/epoch={epoch_id}")
 
     def write_final(self, rows: DataFrame) -> None:
         """Append the rows emitted when the input has ended (written once)."""
         rows.write.mode("overwrite").parquet(f"{self.path}/epoch=final")
 
     def read(self, spark, schema) -> DataFrame:
+        from ridelake.sources.fs import subfolder_names
+
+        if not subfolder_names(spark, self.path):
+            return spark.createDataFrame([], schema)
         df = spark.read.schema(schema).parquet(self.path)
         return df.drop("epoch") if "epoch" in df.columns else df
 
@@ -55,7 +74,7 @@ class KeyedLogSink:
         self.keys = list(keys)
 
     def _write(self, rows: DataFrame, batch_id: int, kind: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{self.BATCH}={batch_id:015d}-{kind}")
+        _write_unless_empty(rows, f"{self.path}/{self.BATCH}={batch_id:015d}-{kind}")
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Write one micro-batch's rows (replacing an earlier attempt of the same batch)."""
@@ -76,9 +95,12 @@ class KeyedLogSink:
 
         Only the newest snapshot and the batches after it are read.
         """
+        folders = self._folders(spark)
+        if not folders:
+            return spark.createDataFrame([], schema)
         logged = T.StructType([*schema.fields, T.StructField(self.BATCH, T.StringType())])
         df = spark.read.schema(logged).parquet(self.path)
-        snapshots = [b for b in self._folders(spark) if b.endswith(f"-{self.SNAPSHOT_KIND}")]
+        snapshots = [b for b in folders if b.endswith(f"-{self.SNAPSHOT_KIND}")]
         if snapshots:
             df = df.where(F.col(self.BATCH) >= F.lit(max(snapshots)))
         latest = Window.partitionBy(*self.keys).orderBy(F.col(self.BATCH).desc())

@@ -254,3 +254,15 @@ def test_pass_through_restart_appends_each_message_once(spark, sf001, scratch):
     jobs.pass_through_from(read_message_stream(spark, folder, RIDES, "*.parquet"), f"{scratch}/out", f"{scratch}/cp")
     got = spark.read.parquet(f"{scratch}/out").count()
     assert got == msgs.where("topic = 'rides' AND msg_value IS NOT NULL").count()
+
+
+def test_sinks_read_empty_when_nothing_was_written(spark, scratch):
+    from ridelake.streaming.sinks import EpochAppendSink, KeyedLogSink
+
+    schema = spark.createDataFrame([], "k int, v bigint").schema
+    keyed = KeyedLogSink(f"{scratch}/keyed", ["k"])
+    keyed.write_batch(spark.createDataFrame([], schema), 0)
+    assert keyed.read(spark, schema).count() == 0
+    appended = EpochAppendSink(f"{scratch}/appended")
+    appended.write_batch(spark.createDataFrame([], schema), 0)
+    assert appended.read(spark, schema).count() == 0
