@@ -118,7 +118,7 @@ def _spot_sender(buckets: int):
 def _by_document(records: np.ndarray, fields: list[str]) -> pa.Table:
     records = records[np.argsort(records["doc"], kind="stable")]
     rows = [(doc, np.stack([records[f][s] for f in fields], 1).astype("<u4").tobytes()) for doc, s in _parts(records["doc"])]
-    return pa.Table.from_batches([_batch(rows, ("doc", "data"), pa.int64())])
+    return pa.Table.from_batches([_batch(rows, ("_of", "data"), pa.int64())])
 
 
 def _repeated_spots(buckets: int):
@@ -267,7 +267,8 @@ def _run_sender(buckets: int):
         for batch in batches:
             runs, settled = defaultdict(list), []
             suffixes = []
-            for doc, text, spots in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            columns = [batch.column(c).to_pylist() for c in ("_doc", "_text", "_spots")]
+            for doc, text, spots in zip(*columns, strict=True):
                 raw = text.encode()
                 for at in np.unique(np.frombuffer(b"".join(spots), "<u4")).tolist():
                     if at + GRAM <= len(raw):
@@ -350,22 +351,23 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     ``kept_text`` leaves out characters of which only some bytes are left.
     """
     buckets = 4 * shuffle_partitions(documents)
+    others = [c for c in documents.columns if c != "text"]
     key = F.coalesce("doc_id", F.lit(NULL_KEY)).alias("_doc")
     whole = F.coalesce("text", F.lit("")).alias("_text")
-    # Both joins below read the texts from this one shuffle.
-    placed = documents.select(*documents.columns, key, whole).repartition(shuffle_partitions(documents), "_doc")
-    texts = documents.select(key, whole)
+    texts = documents.select(*others, key, whole)
+    # Both joins below read this one shuffle; for that, both take all its columns.
+    placed = texts.repartition(shuffle_partitions(documents), "_doc")
     data = "bucket int, data binary"
-    spots = texts.mapInArrow(_spot_sender(buckets), data).groupBy("bucket")
-    spots = spots.applyInArrow(_repeated_spots(buckets), "doc long, data binary").groupBy("doc").agg(F.collect_list("data").alias("spots"))
-    anchored = placed.join(spots, F.col("_doc") == F.col("doc")).select("_doc", "_text", "spots")
+    spots = texts.select("_doc", "_text").mapInArrow(_spot_sender(buckets), data).groupBy("bucket")
+    spots = spots.applyInArrow(_repeated_spots(buckets), "_of long, data binary").groupBy("_of").agg(F.collect_list("data").alias("_spots"))
+    anchored = placed.join(spots, F.col("_doc") == F.col("_of"))
     spans = anchored.mapInArrow(_run_sender(buckets), data).groupBy("bucket")
-    spans = spans.applyInArrow(_run_merger(buckets), "doc long, data binary").groupBy("doc").agg(F.collect_list("data").alias("_spans"))
-    found = placed.join(spans, F.col("_doc") == F.col("doc"), "left").drop("_doc", "doc")
-    kept = found.drop("text", "_text", "_spans").schema
+    spans = spans.applyInArrow(_run_merger(buckets), "_of long, data binary").groupBy("_of").agg(F.collect_list("data").alias("_spans"))
+    found = placed.join(spans, F.col("_doc") == F.col("_of"), "left").drop("_doc", "_of")
+    kept = found.select(*others).schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         kept = kept.add(name, "long")
-    return found.drop("text").mapInArrow(_cut, kept.add("kept_sha256", "string").add("kept_text", "string"))
+    return found.mapInArrow(_cut, kept.add("kept_sha256", "string").add("kept_text", "string"))
 
 
 def find_repeats(spark: SparkSession, raw: str) -> DataFrame:
