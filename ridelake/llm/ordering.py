@@ -22,7 +22,7 @@ NULL_KEY = -(2**63)
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared working folder and read it back, so later steps don't recompute it."""
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -44,7 +44,7 @@ def with_blocks(df: DataFrame, key: str, blocks: int | None = None, name: str =
     found = df.select(
         F.percentile_approx(position, [i / n for i in range(1, n)] or [0.5], 10 * n).alias("cuts")
     ).first()
-    splits = [float("-inf"), *sorted(set(found["cuts"] or [])), float("inf")]
+    splits = [float("-inf"), *sorted(set(found["cuts"] or [0.0])), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="_position", outputCol=name, handleInvalid="keep")
     return cut.transform(df.withColumn("_position", position)).drop("_position").withColumn(name, F.col(name).cast("int"))
 

@@ -44,6 +44,8 @@ _SPOT = [("hash", "<u4"), ("doc", "<i8"), ("at", "<u4")]
 _SPAN = [("doc", "<i8"), ("start", "<u4"), ("end", "<u4")]
 _ENTRY = [("shared", "u1"), ("rest", "u1"), ("back", "u1"), ("doc", "<i8"), ("at", "<u4")]
 
+_RESULTS = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
+
 #: A suffix: up to LENGTH bytes from its anchor, up to REACH bytes before it, document and place.
 Suffix = tuple[bytes, bytes, int, int]
 
@@ -326,7 +328,6 @@ def joined_spans(spans: np.ndarray) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
     for batch in batches:
         rows = []
         for text, data in zip(batch.column("_text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
@@ -342,16 +343,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((len(raw), len(raw) - len(left), len(spans), hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
         columns = [pa.array(c) for c in zip(*rows, strict=True)] if rows else [pa.array([], t) for t in (pa.int64(),) * 3 + (pa.string(),) * 2]
         others = [n for n in batch.schema.names if n not in ("_text", "_spans")]
-        yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in others], *columns], [*others, *names])
+        yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in others], *columns], [*others, *_RESULTS])
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
-    """Add ``n_bytes, n_removed, n_spans, kept_sha256, kept_text`` to every document.
+    """Add ``n_bytes, n_removed, n_spans, kept_sha256, kept_text`` to every document, in place of such columns.
 
     ``kept_text`` leaves out characters of which only some bytes are left.
     """
     buckets = 4 * shuffle_partitions(documents)
-    others = [c for c in documents.columns if c != "text"]
+    others = [c for c in documents.columns if c not in ("text", *_RESULTS)]
     key = F.coalesce("doc_id", F.lit(NULL_KEY)).alias("_doc")
     whole = F.coalesce("text", F.lit("")).alias("_text")
     texts = documents.select(*others, key, whole)

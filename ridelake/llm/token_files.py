@@ -126,6 +126,8 @@ class Frequencies:
 
     @classmethod
     def of_counts(cls, ids: np.ndarray, counts: np.ndarray) -> Frequencies:
+        if not len(ids):
+            return cls(ids, counts)
         room = (1 << SCALE_BITS) - len(ids)
         if room < 0:
             raise ValueError(f"more than 2**{SCALE_BITS} different ids")
