@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.ordering import NULL_KEY, shuffle_partitions
+from ridelake.llm.words import forget_words
 from ridelake.sources.tables import read_table
 
 LENGTH, GRAM = 100, 32
@@ -90,6 +91,7 @@ def _spot_sender(buckets: int):
     """Sends anchors by hash; those found twice in a batch are settled and go by document instead."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             found = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -266,6 +268,7 @@ def _run_sender(buckets: int):
     """Sends each bucket a sorted run of distinct suffixes; later copies in a batch are settled here."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             runs, settled = defaultdict(list), []
             suffixes = []

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from typing import Any
 
 #: Words that a worker keeps before it starts afresh.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 600_000
 
 
 class _Worker:
@@ -44,3 +44,8 @@ def known_words(key: str, empty: Callable[[], Any]) -> KnownWords:
     if held is None or held[0] != key or len(held[1]) > MOST_WORDS or held[1].fresh:
         held = _Worker.held = (key, KnownWords(empty()))
     return held[1]
+
+
+def forget_words() -> None:
+    """Free this worker's words for work that needs the memory."""
+    _Worker.held = None
