@@ -30,7 +30,7 @@ def base_id(base_num: Column) -> Column:
     three digits: ``B02884`` gives ``s/b44``.  A NULL or non-numeric base
     gives NULL.
     """
-    digits = F.trim(F.substring(base_num, 2, 1 << 20))
+    digits = F.trim(base_num.substr(F.lit(2), F.length(base_num)))
     n = F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
     prefix = (
         F.when(n % 7 == 0, F.lit("s/"))

@@ -1,7 +1,8 @@
 """Maintaining stored trip tables: appends, interval replacement, upserts, reloads.
 
-Each job builds its stored table from the raw tables, applies one change
-and returns the table after the change.  Changes touch only what they
+``replace_interval_in``, ``upsert_into`` and ``reload_files_in`` change a
+table that exists.  The jobs build such a table from the raw tables, apply
+one change and return the table after it.  Changes touch only what they
 must: appends add files, and keyed or interval changes rewrite just the
 partitions (months or monthly files) that hold affected rows, through
 :mod:`ridelake.sinks.partitioned`.
@@ -63,6 +64,50 @@ def append_with_new_columns(spark: SparkSession, root: str, target: str | None =
     return incremental.append_new_columns(spark, of_year(2020), target)
 
 
+def replace_interval_in(
+    spark: SparkSession, name: str, batch: DataFrame, start: dt.date, end: dt.date, staging_root: str
+) -> DataFrame:
+    """Make ``batch`` the whole content of ``[start, end)`` in a table stored by ``pickup_month``.
+
+    Only the months the interval covers are rewritten.  An empty batch leaves it empty.
+    """
+    months = date_range.months_in_range(start, end)
+    current = partitioned.rows_of_partitions(spark.table(name), "pickup_month", months).drop("pickup_month")
+    content = incremental.replace_time_interval(current, batch, "pickup_datetime", start, end)
+    monthly = incremental.with_pickup_month(content, "pickup_datetime")
+    return partitioned.replace_partitions(spark, name, monthly, "pickup_month", months, staging_root)
+
+
+def upsert_into(spark: SparkSession, name: str, batch: DataFrame, staging_root: str) -> DataFrame:
+    """Update the rows of a clean-trips table whose ``trip_id`` is in ``batch`` and insert the rest.
+
+    A trip id hashes the pickup time, so a batch row can only match stored
+    rows of its own pickup month: only the batch's months are rewritten.
+    Fails, leaving the table unchanged, when the batch repeats a key.
+    """
+    incremental.require_unique_keys(batch, ["trip_id"])
+    months = [r[0] for r in batch.select(F.trunc(F.to_date("pickup_datetime"), "month")).distinct().collect()]
+    current = partitioned.rows_of_partitions(spark.table(name), "pickup_month", months).drop("pickup_month")
+    content = incremental.with_pickup_month(incremental.upsert_by_key(current, batch, ["trip_id"]), "pickup_datetime")
+    return partitioned.replace_partitions(spark, name, content, "pickup_month", months, staging_root)
+
+
+def reload_files_in(spark: SparkSession, name: str, batch: DataFrame, staging_root: str) -> DataFrame:
+    """Replace every row of each file in ``batch`` in a table stored by ``source_file``.
+
+    Each reloaded file is one partition swap.  Batch rows without a file
+    name delete nothing and are appended.
+    """
+    keys = [r[0] for r in batch.select("source_file").distinct().collect()]
+    named = batch.where(F.col("source_file").isNotNull())
+    result = partitioned.replace_partitions(spark, name, named, "source_file", [k for k in keys if k is not None], staging_root)
+    if None in keys:
+        batch.where(F.col("source_file").isNull()).select(*result.columns).write.insertInto(name)
+        spark.catalog.refreshTable(name)
+        result = spark.table(name)
+    return result
+
+
 def replace_time_interval(
     spark: SparkSession,
     root: str,
@@ -71,32 +116,15 @@ def replace_time_interval(
     source_file: str = "yellow_tripdata_2020-03.parquet",
     target: str | None = None,
 ) -> DataFrame:
-    """Replace every staged yellow trip of ``[start, end)`` by a recomputed batch.
-
-    The staged table is stored by pickup month; only the months the
-    interval covers are rewritten.  An empty batch leaves them empty.
-    """
+    """Replace every staged yellow trip of ``[start, end)`` by a recomputed batch."""
     configure(spark)
     target = (target or work_dir(spark, "interval")).rstrip("/")
     name = _unique_name("staged_yellow")
-    staged = staging.stage_yellow(read_table(spark, root, YELLOW))
-    table = partitioned.create_partitioned_table(
-        spark, name, incremental.with_pickup_month(staged, "pickup_datetime"), f"{target}/table", "pickup_month"
-    )
+    staged = incremental.with_pickup_month(staging.stage_yellow(read_table(spark, root, YELLOW)), "pickup_datetime")
+    partitioned.create_partitioned_table(spark, name, staged, f"{target}/{name}", "pickup_month")
     raw_file = read_table(spark, root, YELLOW).where(F.col("source_file") == source_file)
     batch = filters.filter_time_window(staging.stage_yellow(raw_file), "pickup_datetime", start, end)
-    months = date_range.months_in_range(start, end)
-    current = partitioned.rows_of_partitions(table, "pickup_month", months).drop("pickup_month")
-    content = incremental.replace_time_interval(current, batch, "pickup_datetime", start, end)
-    result = partitioned.replace_partitions(
-        spark,
-        name,
-        incremental.with_pickup_month(content, "pickup_datetime"),
-        "pickup_month",
-        months,
-        f"{target}/staging",
-    )
-    return result.select(*staging.STAGED_COLUMNS)
+    return replace_interval_in(spark, name, batch, start, end, f"{target}/staging").select(*staging.STAGED_COLUMNS)
 
 
 def upsert_trips_by_key(
@@ -106,35 +134,15 @@ def upsert_trips_by_key(
     batch_window: tuple[dt.date, dt.date] = (dt.date(2019, 4, 1), dt.date(2019, 10, 1)),
     target: str | None = None,
 ) -> DataFrame:
-    """Update stored clean trips whose ``trip_id`` is in the batch and insert the rest.
-
-    A trip id hashes the pickup time, so a batch row can only match stored
-    rows of its own pickup month: only the batch's months are rewritten.
-    Fails, leaving the table unchanged, when the batch repeats a key.
-    """
+    """Update stored clean trips whose ``trip_id`` is in the batch and insert the rest."""
     configure(spark)
     target = (target or work_dir(spark, "upsert")).rstrip("/")
     name = _unique_name("clean_trips")
-    stored = date_range.clean_window(spark, root, *target_window)
-    table = partitioned.create_partitioned_table(
-        spark, name, incremental.with_pickup_month(stored, "pickup_datetime"), f"{target}/table", "pickup_month"
-    )
-    batch_path = f"{target}/batch"
+    stored = incremental.with_pickup_month(date_range.clean_window(spark, root, *target_window), "pickup_datetime")
+    partitioned.create_partitioned_table(spark, name, stored, f"{target}/{name}", "pickup_month")
+    batch_path = f"{target}/{name}_batch"
     write_table(date_range.clean_window(spark, root, *batch_window), batch_path)
-    batch = spark.read.parquet(batch_path)
-    incremental.require_unique_keys(batch, ["trip_id"])
-    months = [r[0] for r in batch.select(F.trunc(F.to_date("pickup_datetime"), "month")).distinct().collect()]
-    current = partitioned.rows_of_partitions(table, "pickup_month", months).drop("pickup_month")
-    content = incremental.upsert_by_key(current, batch, ["trip_id"])
-    result = partitioned.replace_partitions(
-        spark,
-        name,
-        incremental.with_pickup_month(content, "pickup_datetime"),
-        "pickup_month",
-        months,
-        f"{target}/staging",
-    )
-    return result.select(*date_range.CLEAN_COLUMNS)
+    return upsert_into(spark, name, spark.read.parquet(batch_path), f"{target}/staging").select(*date_range.CLEAN_COLUMNS)
 
 
 def delete_insert_by_key(
@@ -143,26 +151,12 @@ def delete_insert_by_key(
     batch_files: tuple[str, ...] = ("yellow_tripdata_2019-12.parquet", "yellow_tripdata_2020-01.parquet"),
     target: str | None = None,
 ) -> DataFrame:
-    """Reload whole monthly files: replace every stored row of each batch file.
-
-    The table is stored by ``source_file``, so each reloaded file is one
-    partition swap.  Batch rows without a file name delete nothing and are
-    appended.
-    """
+    """Reload whole monthly files: replace every stored row of each batch file."""
     configure(spark)
     target = (target or work_dir(spark, "reload")).rstrip("/")
     name = _unique_name("yellow_trips")
     yellow = read_table(spark, root, YELLOW)
     stored = filters.where_files(yellow, lambda m: m is not None and m.year == 2019)
-    partitioned.create_partitioned_table(spark, name, stored, f"{target}/table", "source_file")
+    partitioned.create_partitioned_table(spark, name, stored, f"{target}/{name}", "source_file")
     batch = yellow.where(F.col("source_file").isin(list(batch_files)))
-    keys = [r[0] for r in batch.select("source_file").distinct().collect()]
-    result = partitioned.replace_partitions(
-        spark, name, batch.where(F.col("source_file").isNotNull()), "source_file",
-        [k for k in keys if k is not None], f"{target}/staging",
-    )
-    if None in keys:
-        batch.where(F.col("source_file").isNull()).select(*result.columns).write.insertInto(name)
-        spark.catalog.refreshTable(name)
-        result = spark.table(name)
-    return result.select(*yellow.columns)
+    return reload_files_in(spark, name, batch, f"{target}/staging").select(*yellow.columns)

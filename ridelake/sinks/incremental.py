@@ -52,7 +52,8 @@ def append_after_high_water(target: DataFrame | None, batch: DataFrame, ts_col:
     footers where possible) and becomes a literal filter that is pushed
     into the batch scan.  An empty target takes every batch row with a time.
     """
-    mark = None if target is None else target.agg(F.max(ts_col)).first()[0]
+    # As text, the mark keeps its microseconds and is no time of the driver's own zone.
+    mark = None if target is None else target.agg(F.max(ts_col).cast("string")).first()[0]
     kept = batch.where(F.col(ts_col).isNotNull())
     if mark is None:
         return kept
@@ -109,7 +110,7 @@ def append_new_columns(spark, batch: DataFrame, path: str) -> DataFrame:
     existed read them as NULL (readers use ``mergeSchema``).  Returns the
     table with the stored columns first, then the new ones.
     """
-    stored = spark.read.parquet(path).columns
+    stored = spark.read.option("mergeSchema", "true").parquet(path).columns
     batch.write.mode("append").parquet(path)
     merged = spark.read.option("mergeSchema", "true").parquet(path)
     return merged.select(*stored, *[c for c in batch.columns if c not in stored])

@@ -26,7 +26,7 @@ def _literal(value) -> str:
 
 def create_partitioned_table(spark: SparkSession, name: str, df: DataFrame, path: str, partition_col: str) -> DataFrame:
     """Write ``df`` partitioned by ``partition_col`` at ``path`` and register it as ``name``."""
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
     data_cols = [f for f in df.schema.fields if f.name != partition_col]
     part = df.schema[partition_col]
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*data_cols, part])

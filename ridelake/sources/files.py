@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from ridelake.sources.fs import data_files
 
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
+FOOTERS_AT_ONCE = 16
 
 # CSV options that keep field text exactly as written.
 _EXACT_TEXT = {
@@ -133,40 +135,10 @@ def _widen(a: T.DataType, b: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-# Above this many files, footers are read by Spark tasks rather than on the driver.
-PARALLEL_FOOTER_THRESHOLD = 32
-
-
 def _footer_schemas(spark: SparkSession, files: list[str]) -> dict[str, T.StructType]:
-    """Spark schema of every file, read from its Parquet footer only."""
-    if len(files) <= PARALLEL_FOOTER_THRESHOLD:
-        return {f: spark.read.parquet(f).schema for f in files}
-
-    def read_footers(batches):
-        import pandas as pd
-        import pyarrow.parquet as pq
-
-        for batch in batches:
-            yield pd.DataFrame(
-                {"path": batch["path"], "arrow_schema": [pq.read_schema(_local(p)).to_string() for p in batch["path"]]}
-            )
-
-    listing = spark.createDataFrame([(f,) for f in files], "path string")
-    listing = listing.repartition(min(len(files) // 8 + 1, 1000))
-    footers = listing.mapInPandas(read_footers, "path string, arrow_schema string").collect()
-    by_layout: dict[str, list[str]] = {}
-    for row in footers:
-        by_layout.setdefault(row["arrow_schema"], []).append(row["path"])
-    # One Spark schema read per distinct layout, not per file.
-    schemas = {}
-    for group in by_layout.values():
-        schema = spark.read.parquet(group[0]).schema
-        schemas.update({f: schema for f in group})
-    return schemas
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    """Spark schema of every file, read by Spark from its Parquet footer only, several at a time."""
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return dict(zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True))
 
 
 def read_parquet_by_name(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -176,8 +148,7 @@ def read_parquet_by_name(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     column missing from a file reads NULL, and a column that is integer in
     some files and floating in others becomes DOUBLE.  Files are grouped by
     schema and each group is read in one scan, so the cost is one scan per
-    distinct layout, not per file.  Footers of many files are read by Spark
-    tasks in parallel.
+    distinct layout, not per file.
     """
     roots = [paths] if isinstance(paths, str) else list(paths)
     files = [f for r in roots for f in (data_files(spark, r) or [r])]

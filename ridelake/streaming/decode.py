@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 
 from ridelake.functions.time import from_epoch_millis, parse_event_time, to_epoch_millis
 
-CORRUPT = "_corrupt_record"
-
 RIDE_FIELDS = ("PULocationID", "DOLocationID", "trip_distance", "total_amount", "tpep_pickup_datetime")
 GREEN_FIELDS = (
     "lpep_pickup_datetime",
@@ -29,29 +27,25 @@ GREEN_FIELDS = (
 )
 
 
-def _text_schema(fields) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())])
-
-
-def parse_object(value: Column, fields, mode: str = "PERMISSIVE") -> Column:
-    """Struct of the fields' text; ``_corrupt_record`` is set for unparseable input."""
-    return F.from_json(
-        value, _text_schema(fields), {"mode": mode, "columnNameOfCorruptRecord": CORRUPT}
-    )
+def with_object(messages: DataFrame, fields, name: str = "_p") -> DataFrame:
+    """Add the fields' text of ``msg_value`` as a struct; NULL unless it is exactly one JSON object.
 
-
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True for text that is one well-formed JSON object."""
-    return (
-        value.isNotNull()
-        & F.ltrim(value).startswith("{")
-        & parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-    )
+    The value is parsed as the first of two elements of an array, so text
+    after the object, a second object or a missing bracket shows.  The
+    one-element generator keeps Spark from repeating the parse in every
+    expression that uses the struct.
+    """
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    pair = F.from_json(F.concat(F.lit("["), F.col("msg_value"), F.lit(",{}]")), schema, {"allowSingleQuotes": "false"})
+    parsed = messages.select("*", F.explode_outer(F.array(pair)).alias("_pair"))
+    is_object = F.ltrim("msg_value").startswith("{") & (F.size("_pair") == 2)
+    return parsed.withColumn(name, F.when(is_object, F.get("_pair", F.lit(0)))).drop("_pair")
 
 
 def as_double(text: Column) -> Column:
-    return text.try_cast("double")
+    """A finite number from its text."""
+    number = text.try_cast("double")
+    return F.when(~F.isnan(number) & (F.abs(number) != float("inf")), number)
 
 
 def as_int(text: Column) -> Column:
@@ -76,8 +70,8 @@ def decode_rides(messages: DataFrame, keep_message_columns: bool = False, topic:
     and messages of other topics must never trigger it.
     """
     present = messages.where(F.col("msg_value").isNotNull())
-    parsed = present.withColumn("_p", parse_object(F.col("msg_value"), RIDE_FIELDS))
-    bad = F.col("msg_value").isNotNull() & ~is_json_object(F.col("msg_value"), F.col("_p"))
+    parsed = with_object(present, RIDE_FIELDS)
+    bad = F.col("msg_value").isNotNull() & F.col("_p").isNull()
     if "topic" in messages.columns:
         bad = bad & (F.col("topic") == topic)
     checked = parsed.withColumn(
@@ -104,8 +98,7 @@ def decode_green_trips(messages: DataFrame, keep_message_columns: bool = False)
     Times are ``yyyy-MM-dd HH:mm:ss`` text read as UTC instants; rows without
     a readable pickup (the event time) are dropped.
     """
-    parsed = messages.withColumn("_p", parse_object(F.col("msg_value"), GREEN_FIELDS))
-    objects = parsed.where(is_json_object(F.col("msg_value"), F.col("_p")))
+    objects = with_object(messages, GREEN_FIELDS).where(F.col("_p").isNotNull())
     p = F.col("_p")
     extra = list(messages.columns) if keep_message_columns else []
     typed = objects.select(
@@ -127,10 +120,9 @@ def count_long_trips(messages: DataFrame, miles: float = 5.0) -> DataFrame:
 
     NULL, empty and unparseable values count only in the total.
     """
-    parsed = parse_object(F.col("msg_value"), ["trip_distance"])
-    distance = as_double(parsed["trip_distance"])
-    is_long = is_json_object(F.col("msg_value"), parsed) & (distance > F.lit(float(miles)))
-    return messages.agg(
+    parsed = with_object(messages, ["trip_distance"])
+    is_long = as_double(F.col("_p")["trip_distance"]) > F.lit(float(miles))
+    return parsed.agg(
         F.count(F.lit(1)).alias("total_messages"),
         F.count_if(F.coalesce(is_long, F.lit(False))).alias("long_trips"),
     )
@@ -157,11 +149,9 @@ def message_volume(messages: DataFrame, fields=GREEN_FIELDS) -> DataFrame:
 
     A message is unreadable when its value is not one JSON object.
     """
-    parsed = parse_object(F.col("msg_value"), fields)
-    readable = is_json_object(F.col("msg_value"), parsed)
-    return messages.groupBy("topic", F.date_trunc("hour", F.col("msg_timestamp")).alias("arrival_hour")).agg(
+    return with_object(messages, fields).groupBy("topic", F.date_trunc("hour", F.col("msg_timestamp")).alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("msg_value").isNull() | (F.trim(F.col("msg_value")) == "")).alias("empty_messages"),
-        F.count_if(~F.coalesce(readable, F.lit(False))).alias("unreadable_messages"),
+        F.count_if(F.col("_p").isNull()).alias("unreadable_messages"),
         F.count_distinct("msg_partition").alias("partitions"),
     )

@@ -93,7 +93,7 @@ def global_session_zone_counts(spark: SparkSession, root: str, target: str | Non
     trips = decode_green_trip_messages(spark, root)
     result = sessions.global_sessions(trips, "lpep_pickup_datetime", "PULocationID")
     sink = KeyedLogSink(target or work_dir(spark, "global_sessions"), ["session_start", "session_end", "PULocationID"])
-    sink.write_batch(result, 0)
+    sink.write_load(result)
     return sink.read(spark, result.schema)
 
 
@@ -257,8 +257,7 @@ def five_minute_counts_from(
 
     Append mode: each window is written once, when the watermark passes its
     end.  With ``close_at_end`` a drained run also writes the windows still
-    open when the input ended; use it only when the topic is finished, as a
-    later resume would write those windows again when they close.
+    open when the input ended; a later resume replaces them.
     """
     spark = messages.sparkSession
     trips = decode.decode_green_trips(messages)
@@ -266,7 +265,7 @@ def five_minute_counts_from(
     writer = agg.writeStream.outputMode("append").foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint)
     query = _start(writer, available_now, CHECKPOINT_INTERVAL)
     if available_now and close_at_end and query.lastProgress is not None:
-        sink.write_final(open_window_counts(spark, checkpoint))
+        sink.write_final(open_window_counts(spark, checkpoint), query.lastProgress["batchId"])
     return query
 
 

@@ -50,17 +50,26 @@ class EpochAppendSink:
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         _write_unless_empty(batch, f"{self.path}/epoch={epoch_id}")
 
-    def write_final(self, rows: DataFrame) -> None:
-        """Append the rows emitted when the input has ended (written once)."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/epoch=final")
+    def write_final(self, rows: DataFrame, last_epoch: int) -> None:
+        """Add the windows still open when the input ended after micro-batch ``last_epoch``.
+
+        They count until a resumed stream writes a later micro-batch, which
+        has the complete windows.
+        """
+        _write_unless_empty(rows, f"{self.path}/epoch=after-{last_epoch}")
 
     def read(self, spark, schema) -> DataFrame:
         from ridelake.sources.fs import subfolder_names
 
-        if not subfolder_names(spark, self.path):
+        names = [n.removeprefix("epoch=") for n in subfolder_names(spark, self.path) if n.startswith("epoch=")]
+        epochs = [int(n) for n in names if n.isdigit()]
+        ends = [int(n.removeprefix("after-")) for n in names if not n.isdigit()]
+        read = [str(n) for n in epochs]
+        if ends and max(ends) >= max(epochs, default=-1):
+            read.append(f"after-{max(ends)}")
+        if not read:
             return spark.createDataFrame([], schema)
-        df = spark.read.schema(schema).parquet(self.path)
-        return df.drop("epoch") if "epoch" in df.columns else df
+        return spark.read.schema(schema).parquet(*[f"{self.path}/epoch={n}" for n in read])
 
 
 class KeyedLogSink:
@@ -90,6 +99,11 @@ class KeyedLogSink:
         prefix = f"{self.BATCH}="
         return [n[len(prefix):] for n in subfolder_names(spark, self.path) if n.startswith(prefix)]
 
+    def write_load(self, rows: DataFrame) -> None:
+        """Write the rows of a batch load after all that the sink holds."""
+        ids = [int(name.split("-")[0]) for name in self._folders(rows.sparkSession)]
+        self._write(rows, max(ids, default=-1) + 1, 0)
+
     def read(self, spark, schema: T.StructType) -> DataFrame:
         """The table: for every key, its row from the latest batch that wrote it.
 

@@ -81,10 +81,7 @@ def test_profile_csv_schema(spark, scratch):
     assert ddl == "`a` int, `b` bigint, `c` double, `d` timestamp, `e` string, `f` string"
 
 
-def test_read_parquet_by_name_reads_many_footers_in_tasks(spark, scratch, monkeypatch):
-    from ridelake.sources import files as files_module
-
-    monkeypatch.setattr(files_module, "PARALLEL_FOOTER_THRESHOLD", 2)
+def test_read_parquet_by_name_reads_many_files(spark, scratch):
     for i in range(6):
         layout = "passenger_count bigint" if i % 2 else "passenger_count double, extra string"
         spark.createDataFrame([(i,) if i % 2 else (i + 0.5, "x")], layout).write.parquet(f"{scratch}/m/f{i}")
