@@ -35,8 +35,10 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 #: Fingerprints in a group of the index, and nodes below an upper node.
-GROUP = 32_768
+GROUP = 131_072
 FAN = 8
+#: Searches made together; among thousands of near copies each meets a thousand entries.
+ASKED_AT_ONCE = 128
 _CHUNK = 1 << 18
 
 
@@ -159,8 +161,8 @@ def _linker(most: int):
                     continue
                 if index is None:
                     index = GrayIndex(_ordered(np.concatenate(members)))
-                for i in range(0, len(values), 1024):
-                    asked = values[i : i + 1024]
+                for i in range(0, len(values), ASKED_AT_ONCE):
+                    asked = values[i : i + ASKED_AT_ONCE]
                     who, node = index.search(asked, most)
                     a, b = asked[who].view(np.int64), index.levels[0][0][node].view(np.int64)
                     other = a != b
@@ -193,7 +195,9 @@ def near_links(fingerprints: DataFrame, most: int = MAX_BITS, group: int = GROUP
             out += np.split(numbers[node[order]], np.cumsum(np.bincount(who, minlength=len(part)))[:-1])
         return pd.Series(out)
 
-    searches = parts.withColumn("to", F.explode(reachable("fp"))).where("to >= part").select("fp", F.col("to").alias("part"), F.lit(True).alias("asks"))
+    # Each pair is found once, in the later one's group.
+    later = F.filter(reachable("fp"), lambda to: to >= F.col("part"))
+    searches = parts.select("fp", F.explode(later).alias("part"), F.lit(True).alias("asks"))
     rows = parts.withColumn("asks", F.lit(False)).unionByName(searches)
     return rows.repartition(groups, "part").sortWithinPartitions("part", "asks").mapInPandas(_linker(most), "a long, b long")
 

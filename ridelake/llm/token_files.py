@@ -34,6 +34,8 @@ from ridelake.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+#: The tokenizer is slow, so a worker keeps more words than usual.
+KEPT_WORDS = 800_000
 
 SCALE_BITS = 20
 LOW = np.uint64(1 << 31)
@@ -105,7 +107,7 @@ def token_ids(text: Column, definition: str, end: int = END_ID) -> Column:
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            known = known_words(key, lambda: (WordTokenizer(definition), []))
+            known = known_words(key, lambda: (WordTokenizer(definition), []), KEPT_WORDS)
             tokenizer, values = known.values
             rows = [list(map(known.__getitem__, t.encode().split())) for t in texts.to_pylist()]
             if known.fresh:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-#: Words that a worker keeps before it starts afresh.
-MOST_WORDS = 600_000
+#: Words that a worker keeps before it starts afresh, unless told otherwise.
+MOST_WORDS = 250_000
 
 
 class _Worker:
@@ -38,10 +38,10 @@ class KnownWords(dict):
         return fresh
 
 
-def known_words(key: str, empty: Callable[[], Any]) -> KnownWords:
+def known_words(key: str, empty: Callable[[], Any], most: int = MOST_WORDS) -> KnownWords:
     """This worker's words for ``key``, which names what the values are computed with."""
     held = getattr(_Worker, "held", None)
-    if held is None or held[0] != key or len(held[1]) > MOST_WORDS or held[1].fresh:
+    if held is None or held[0] != key or len(held[1]) > most or held[1].fresh:
         held = _Worker.held = (key, KnownWords(empty()))
     return held[1]
 
