@@ -35,7 +35,7 @@ from ridelake.sources.tables import read_table
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 #: The tokenizer is slow, so a worker keeps more words than usual.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 
 SCALE_BITS = 20
 LOW = np.uint64(1 << 31)
