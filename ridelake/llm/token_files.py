@@ -16,6 +16,7 @@ an end id, so NULL and empty texts have one token.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -23,7 +24,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +36,9 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 #: The tokenizer is slow, so a worker keeps more words than usual.
 KEPT_WORDS = 400_000
+_COMMA, _STOP = re.compile(rb",(?<=[a-z],)(?=\s)"), re.compile(rb"\.(?<=[a-z]\.)(?=\s)")
+#: How the tokenizer cuts a word of ASCII characters.
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 SCALE_BITS = 20
 LOW = np.uint64(1 << 31)
@@ -66,37 +69,40 @@ class WordTokenizer:
         vocabulary = self.whole.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.parts = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+    @staticmethod
+    def words(text: str) -> list[bytes]:
+        """A text's words, in lower case and with a comma or full stop apart from the letters before it.
+
+        The tokenizer does both itself, so the ids stay the same and fewer
+        words differ.  Texts with control strings or combining marks keep their case.
+        """
+        raw = text.encode()
+        if b"<|" not in raw and b"\xcc" not in raw:
+            raw = _STOP.sub(b" .", _COMMA.sub(b" ,", raw.lower()))
+        return raw.split()
+
+    def _parts(self, word: str) -> list[str] | None:
+        """What the tokenizer encodes by itself within a word; None if only it can tell."""
+        if word.isalpha() and max(word) <= "\xff":
+            return [word.lower()]
+        return _PARTS.findall(word.lower()) if word.isascii() and word.isprintable() and "<|" not in word else None
 
     def ids(self, words: list[bytes]) -> list[bytes]:
         """The ids of every word as bytes of 32-bit numbers."""
         texts = [w.decode() for w in words]
-        plain = [t.isascii() and "<|" not in t or t.isalpha() and max(t) <= "\xff" for t in texts]
-        parts = self.parts.findall("\n".join(t.lower() for t, p in zip(texts, plain, strict=True) if p))
-        distinct = list(dict.fromkeys(parts))
-        if distinct and "\n" in distinct:
-            distinct.remove("\n")
-        known = {"\n": b""}
+        cut = [self._parts(t) for t in texts]
+        distinct = list(dict.fromkeys(part for parts in cut if parts for part in parts))
+        known: dict[str, bytes] = {}
         for i in range(0, len(distinct), 10_000):
             some = distinct[i : i + 10_000]
             found = np.array(self.bare.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
-            stops = (np.nonzero(self.ends[found])[0] + 1) * 4
+            stops = ((np.nonzero(self.ends[found])[0] + 1) * 4).tolist()
             raw = found.tobytes()
-            known.update(zip(some, (raw[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)), strict=True))
-        rest = [t for t, p in zip(texts, plain, strict=True) if not p]
-        others = iter(self.whole.encode_batch(rest, add_special_tokens=False))
-        out, pieces = [], iter(parts)
-        for p in plain:
-            if not p:
-                out.append(np.array(next(others).ids, np.uint32).tobytes())
-                continue
-            row = b""
-            for part in pieces:
-                if part == "\n":
-                    break
-                row += known[part]
-            out.append(row)
-        return out
+            known.update(zip(some, (raw[a:b] for a, b in zip([0, *stops[:-1]], stops, strict=True)), strict=True))
+        rest = self.whole.encode_batch([t for t, parts in zip(texts, cut, strict=True) if parts is None], add_special_tokens=False)
+        others = (np.array(e.ids, np.uint32).tobytes() for e in rest)
+        return [next(others) if parts is None else b"".join([known[part] for part in parts]) for parts in cut]
 
 
 def token_ids(text: Column, definition: str, end: int = END_ID) -> Column:
@@ -109,7 +115,7 @@ def token_ids(text: Column, definition: str, end: int = END_ID) -> Column:
         for texts in batches:
             known = known_words(key, lambda: (WordTokenizer(definition), []), KEPT_WORDS)
             tokenizer, values = known.values
-            rows = [list(map(known.__getitem__, t.encode().split())) for t in texts.to_pylist()]
+            rows = [list(map(known.__getitem__, tokenizer.words(t))) for t in texts.to_pylist()]
             if known.fresh:
                 values += tokenizer.ids(known.take_fresh())
             yield pa.array([b"".join(map(values.__getitem__, r)) + last for r in rows], pa.binary())
