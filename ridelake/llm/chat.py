@@ -14,11 +14,9 @@ their own, and rows without a conversation id as one conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.ordering import with_running_total
-
 BUDGET_TOKENS = 2048
 HISTORY_TOKENS = 512
 SYSTEM_TOKENS = 256
@@ -45,27 +43,51 @@ def estimated_tokens(text: Column) -> Column:
     return (F.ceil(F.octet_length(text) / 4) + 4).cast("long")
 
 
-def _spans(conversations: DataFrame, room: int) -> DataFrame:
-    """One row per span of new turns: ``conv_id``, ``first``, ``next`` (turn positions) and the turns."""
+def _placed(conversations: DataFrame, room: int) -> DataFrame:
+    """Turns with their ``position`` in the conversation and the ``cell`` of new turns they belong to.
+
+    Each row carries ``_key``, its conversation and block of turns, by which
+    the rows stay partitioned, and ``_later``, the key of the conversation's
+    next block.  Keys are structs, in which NULL ids equal each other.
+    """
+    text = F.coalesce("text", F.lit(""))
     turns = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        F.struct("conv_id", F.floor(F.coalesce("turn", F.lit(-1)) / TURNS_PER_BLOCK).alias("block")).alias("_key"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        text.alias("text"),
+        estimated_tokens(text).alias("tokens"),
     )
-    turns = turns.select(
-        "*",
-        estimated_tokens(F.col("text")).alias("tokens"),
-        F.floor(F.coalesce("turn", F.lit(-1)) / TURNS_PER_BLOCK).alias("_block"),
-    )
-    order = [F.col("turn").asc_nulls_first(), "role", "text"]
     cell = max(room // 2, 1)
     long = F.col("tokens") > cell
-    placed = with_running_total(turns, F.lit(1), ["conv_id"], "_block", order, "position")
-    placed = with_running_total(placed, F.col("tokens"), ["conv_id"], "_block", ["position"], "before")
-    placed = with_running_total(placed, long.cast("long"), ["conv_id"], "_block", ["position"], "longs")
-    spans = placed.groupBy("conv_id", "longs", long.alias("long"), F.floor(F.col("before") / cell).alias("cell")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "role", "text", "tokens"))).alias("turns")
+    amounts = {"position": F.lit(1), "before": F.col("tokens"), "longs": long.cast("long")}
+    blocks = turns.groupBy("_key").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    along = Window.partitionBy("_key.conv_id").orderBy("_key.block")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    bases = blocks.select(
+        "_key",
+        F.lead("_key").over(along).alias("_later"),
+        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in amounts],
     )
+    inside = Window.partitionBy("_key").orderBy(F.col("turn").asc_nulls_first(), "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    counted = turns.select("*", *[F.coalesce(F.sum(amount).over(inside), F.lit(0)).alias(name) for name, amount in amounts.items()])
+    placed = counted.join(bases, "_key").withColumns({name: F.col(name) + F.col(f"_{name}") for name in amounts})
+    return placed.withColumn("cell", F.struct("longs", long.alias("long"), F.floor(F.col("before") / cell).alias("number")))
+
+
+def _spans(conversations: DataFrame, room: int, history: int) -> DataFrame:
+    """One row per span of new turns: its ``turns``, the ``opening`` system turn if it holds it, and the ``tail`` for later history."""
+    turn = F.struct("position", "role", "text", "tokens")
+    spans = _placed(conversations, room).groupBy("_key", "_later", "cell").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    first = F.col("turns")[0]
+    opens = (first["position"] == 0) & (first["role"] == "system")
     return spans.select(
-        "conv_id", F.col("turns")[0]["position"].alias("first"), (F.element_at("turns", -1)["position"] + 1).alias("next"), "turns"
+        "_key",
+        "_later",
+        first["position"].alias("first"),
+        "turns",
+        F.when(opens, F.slice("turns", 1, 1)).alias("opening"),
+        _last_within(F.col("turns"), history).alias("tail"),
     )
 
 
@@ -124,16 +146,24 @@ def format_conversations(
     too; ``loss`` lists the character spans to learn from.  ``system`` is the
     room kept for the system turn; a longer one makes its windows longer.
     """
-    spans = _spans(conversations, budget - history - system)
-    previous = spans.select(
-        F.col("conv_id").alias("_conv"), F.col("next").alias("_next"), _last_within(F.col("turns"), history).alias("_history")
+    spans = _spans(conversations, budget - history - system, history)
+    # What a block of turns hands to the next one; most conversations have a single block.
+    ends = spans.where("_later IS NOT NULL").groupBy("_key", "_later").agg(
+        F.max_by("tail", "first").alias("tail"), F.min_by("opening", "first").alias("opening")
+    )
+    along = Window.partitionBy("_key.conv_id").orderBy("_key.block")
+    handed = ends.select(
+        F.col("_later").alias("_key"), F.col("tail").alias("_tail"), F.first("opening", ignorenulls=True).over(along).alias("_opening")
     )
-    opening = spans.where((F.col("first") == 0) & (F.col("turns")[0]["role"] == "system")).select(
-        F.col("conv_id").alias("_system_conv"), F.slice("turns", 1, 1).alias("_system")
+    inside = Window.partitionBy("_key").orderBy("first")
+    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
+    windows = spans.join(handed, "_key", "left").select(
+        F.col("_key.conv_id").alias("conv_id"),
+        "first",
+        "turns",
+        F.coalesce(F.lag("tail").over(inside), "_tail").alias("_history"),
+        F.coalesce(F.first("opening", ignorenulls=True).over(earlier), "_opening").alias("_system"),
     )
-    windows = spans.join(
-        previous, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("first") == F.col("_next")), "left"
-    ).join(opening, F.col("conv_id").eqNullSafe(F.col("_system_conv")) & (F.col("first") > 0), "left")
     none = F.slice("turns", 1, 0)
     past = F.filter(F.coalesce("_history", none), lambda t: F.col("_system").isNull() | (t["position"] > 0))
     return (
