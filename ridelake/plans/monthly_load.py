@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import row_fingerprint
-from ridelake.operators import dedup, quality
+from ridelake.operators import quality
 from ridelake.session import configure, work_dir
 from ridelake.sinks import incremental
 from ridelake.sources.files import read_csv_typed
@@ -68,26 +68,19 @@ def new_rows(batch: DataFrame, target: DataFrame | None, service: str) -> DataFr
     """Rows of ``batch`` (see :func:`prepare_batch`) to insert into ``target``.
 
     ``target`` is the stored table restricted to the months the batch may
-    touch (or None when empty).  Within a file the last stored copy of a
-    fingerprint and pickup survives; across files a fingerprint belongs to
-    the first file (in month order) that holds it.  The earliest file per
-    fingerprint is a partially aggregated ``groupBy``, joined back on the
-    fingerprint, so a fingerprint with very many copies is combined inside
-    each task and its join partitions can be split by adaptive execution.
+    touch (or None when empty).  A fingerprint belongs to the first file (in
+    month order) that holds it; of its copies there the last stored one
+    survives.  Rows without pickup tie, so all of that file's stay.  Spark
+    limits each fingerprint to its first rank before the shuffle, so very
+    many copies are cut inside each task.
     """
-    pickup = PICKUP[service]
     # Files load in month order (then by name): "yyyy-MM|name" sorts that way as text.
     file_order = F.concat(
         F.coalesce(F.regexp_extract(F.col("filename"), r"(\d{4}-\d{2})", 1), F.lit("")), F.lit("|"), F.col("filename")
     )
-    last_copies = dedup.dedup_keep_last(batch, ["unique_row_id", "filename"], pickup, "_ordinal")
-    candidates = last_copies.drop("_ordinal").withColumn("_file_order", file_order)
-    first_file = candidates.groupBy("unique_row_id").agg(F.min("_file_order").alias("_first_file"))
-    survivors = (
-        candidates.join(first_file, "unique_row_id")
-        .where(F.col("_file_order") == F.col("_first_file"))
-        .drop("_file_order", "_first_file")
-    )
+    last_first = F.when(F.col(PICKUP[service]).isNotNull(), F.col("_ordinal")).desc()
+    order = Window.partitionBy("unique_row_id").orderBy(file_order, last_first)
+    survivors = batch.withColumn("_rank", F.rank().over(order)).where("_rank = 1").drop("_rank", "_ordinal")
     return incremental.insert_only(survivors, target, "unique_row_id")
 
 
