@@ -344,14 +344,14 @@ def clean_trips(
 ) -> DataFrame:
     """Replace the clean trip table of a window, then run its declared checks on it.
 
-    Returns the stored table.  Failed checks are reported by
-    :func:`clean_trips_check_results`; they do not undo the write.
+    Returns the stored table.  The check results are stored beside it, as
+    ``<target>_checks``; failed ones do not undo the write.
     """
     configure(spark)
-    target = target or f"{work_dir(spark, 'clean')}/clean_trips"
+    target = (target or f"{work_dir(spark, 'clean')}/clean_trips").rstrip("/")
     write_table(clean_window(spark, root, start, end, taxi_type), target)
     stored = spark.read.parquet(target)
-    clean_checks(stored).collect()
+    write_table(clean_checks(stored), f"{target}_checks")
     return stored
 
 

@@ -48,3 +48,10 @@ def test_rerun_appends_raw_rows_but_keeps_report(spark, odd, scratch):
     assert spark.read.parquet(second.paths["raw_trips"]).count() == 2 * raw_once
     assert Counter(second.report.collect()) == report_once
     assert second.checks.count() == 25
+
+
+def test_clean_trips_keep_their_check_results(spark, odd, scratch):
+    trips = drp.clean_trips(spark, odd, target=f"{scratch}/clean_trips")
+    checks = spark.read.parquet(f"{scratch}/clean_trips_checks")
+    assert checks.count() == 25
+    assert Counter(checks.collect()) == Counter(drp.clean_checks(trips).collect())
