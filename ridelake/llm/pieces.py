@@ -25,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.words import known_words
+from ridelake.llm.words import forget_words, known_words
 from ridelake.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 #: Words of up to so many bytes are encoded side by side.
 SHORT = 64
+#: Texts encoded together; they take several times their size meanwhile.
+TEXTS_AT_ONCE = 1024
 
 
 class DoubleArray:
@@ -189,7 +191,7 @@ def encode(text: Column, pieces: Pieces) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             known = known_words(key, list)
             rows = [
                 None if t is None else list(map(known.__getitem__, pieces.words.findall(b" " + t.encode())))
@@ -213,6 +215,7 @@ def decode(ids: Column, pieces: Pieces) -> Column:
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
+        forget_words()  # This worker may have encoded before.
         out = []
         for row in rows:
             raw = None if not row.is_valid else b"".join(map(shown.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist()))
