@@ -16,8 +16,9 @@ exactly the strings that occur earlier.
 Texts are UTF-8 bytes; "earlier" means a smaller ``doc_id`` (NULL first), or
 the same document and an earlier start.  Copies within a task are settled
 there, so a passage found everywhere sends one suffix per task.  NULL texts
-count as empty.  Rows that share an id are taken for one document: what is
-removed in one goes in all.
+count as empty.  Rows that share an id, or have none, are documents of their
+own: a number that follows from their texts tells them apart and puts them in
+order, so it is the same each time it is worked out.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.ordering import NULL_KEY, shuffle_partitions
@@ -41,14 +42,17 @@ LENGTH, GRAM = 100, 32
 REACH = LENGTH - GRAM
 _CHUNK = 1 << 15
 _TABLE = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SPOT = [("hash", "<u4"), ("doc", "<i8"), ("at", "<u4")]
-_SPAN = [("doc", "<i8"), ("start", "<u4"), ("end", "<u4")]
-_ENTRY = [("shared", "u1"), ("rest", "u1"), ("back", "u1"), ("doc", "<i8"), ("at", "<u4")]
+#: A row: its ``doc_id``, and a number among the rows that share it.
+_ROW = [("id", "<i8"), ("tie", "<i8")]
+_SPOT = [("hash", "<u4"), ("doc", _ROW), ("at", "<u4")]
+_SPAN = [("doc", _ROW), ("start", "<u4"), ("end", "<u4")]
+_ENTRY = [("shared", "u1"), ("rest", "u1"), ("back", "u1"), ("doc", _ROW), ("at", "<u4")]
 
 _RESULTS = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
 
-#: A suffix: up to LENGTH bytes from its anchor, up to REACH bytes before it, document and place.
-Suffix = tuple[bytes, bytes, int, int]
+Row = tuple[int, int]
+#: A suffix: up to LENGTH bytes from its anchor, up to REACH bytes before it, row and place.
+Suffix = tuple[bytes, bytes, Row, int]
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +78,16 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(hashes)
 
 
-def _parts(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+def _parts(keys: np.ndarray) -> Iterator[tuple[int | Row, slice]]:
     """The stretches of equal values in a sorted array."""
     if len(keys):
         cuts = [0, *(np.nonzero(keys[1:] != keys[:-1])[0] + 1).tolist(), len(keys)]
         for a, b in zip(cuts, cuts[1:], strict=False):
-            yield int(keys[a]), slice(a, b)
+            yield keys[a].item(), slice(a, b)
+
+
+def _bucket(rows: np.ndarray, buckets: int) -> np.ndarray:
+    return (rows["id"] ^ rows["tie"] >> 32) % buckets
 
 
 def _batch(rows: Iterable[tuple[int, bytes]], names: tuple[str, str], kind: pa.DataType) -> pa.RecordBatch:
@@ -94,10 +102,12 @@ def _spot_sender(buckets: int):
         forget_words()
         for batch in batches:
             found = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            columns = [batch.column(c).to_pylist() for c in ("_doc", "_tie", "_text")]
+            for doc, tie, text in zip(*columns, strict=True):
                 at, hash_ = anchors(text.encode())
                 spots = np.empty(len(at), [("full", "<u8"), *_SPOT])
-                spots["full"], spots["hash"], spots["doc"], spots["at"] = hash_, hash_ & np.uint64(2**32 - 1), doc, at
+                spots["full"], spots["hash"], spots["at"] = hash_, hash_ & np.uint64(2**32 - 1), at
+                spots["doc"]["id"], spots["doc"]["tie"] = doc, tie
                 found.append(spots)
             spots = np.concatenate(found) if found else np.empty(0, [("full", "<u8"), *_SPOT])
             spots = spots[np.argsort(spots["full"], kind="stable")]
@@ -111,7 +121,7 @@ def _spot_sender(buckets: int):
             order = np.argsort(bucket, kind="stable")
             rows = [(b, sent[order[s]][plain].astype(_SPOT).tobytes()) for b, s in _parts(bucket[order])]
             settled = spots[known]
-            bucket = buckets + settled["doc"] % buckets
+            bucket = buckets + _bucket(settled["doc"], buckets)
             order = np.argsort(bucket, kind="stable")
             rows += [(b, settled[order[s]][plain].astype(_SPOT).tobytes()) for b, s in _parts(bucket[order])]
             yield _batch(rows, ("bucket", "data"), pa.int32())
@@ -120,9 +130,10 @@ def _spot_sender(buckets: int):
 
 
 def _by_document(records: np.ndarray, fields: list[str]) -> pa.Table:
-    records = records[np.argsort(records["doc"], kind="stable")]
-    rows = [(doc, np.stack([records[f][s] for f in fields], 1).astype("<u4").tobytes()) for doc, s in _parts(records["doc"])]
-    return pa.Table.from_batches([_batch(rows, ("_of", "data"), pa.int64())])
+    records = records[np.lexsort((records["doc"]["tie"], records["doc"]["id"]))]
+    rows = [(*doc, np.stack([records[f][s] for f in fields], 1).astype("<u4").tobytes()) for doc, s in _parts(records["doc"])]
+    ids, ties, data = zip(*rows, strict=True) if rows else ((), (), ())
+    return pa.table([pa.array(ids, pa.int64()), pa.array(ties, pa.int64()), pa.array(data, pa.binary())], ["_of", "_of_tie", "data"])
 
 
 def _repeated_spots(buckets: int):
@@ -224,12 +235,12 @@ def _whole(suffix: Suffix) -> tuple[int, int]:
     return at - len(before), at + len(ahead)
 
 
-def repeated_spans(group: list[Suffix], shared: list[int]) -> Iterator[tuple[int, int, int]]:
-    """Document, start and end of what occurs earlier, among suffixes with one anchor string.
+def repeated_spans(group: list[Suffix], shared: list[int]) -> Iterator[tuple[Row, int, int]]:
+    """Row, start and end of what occurs earlier, among suffixes with one anchor string.
 
     ``shared[i]``: the bytes that suffix i has in common with the one before it.
     """
-    first: dict[tuple[bytes, bytes], tuple[int, int]] = {}
+    first: dict[tuple[bytes, bytes], tuple[Row, int]] = {}
     for ahead, before, doc, at in group:
         place = (doc, at)
         first[ahead, before] = min(first.get((ahead, before), place), place)
@@ -272,9 +283,9 @@ def _run_sender(buckets: int):
         for batch in batches:
             runs, settled = defaultdict(list), []
             suffixes = []
-            columns = [batch.column(c).to_pylist() for c in ("_doc", "_text", "_spots")]
-            for doc, text, spots in zip(*columns, strict=True):
-                raw = text.encode()
+            columns = [batch.column(c).to_pylist() for c in ("_doc", "_tie", "_text", "_spots")]
+            for *doc, text, spots in zip(*columns, strict=True):
+                raw, doc = text.encode(), tuple(doc)
                 for at in np.unique(np.frombuffer(b"".join(spots), "<u4")).tolist():
                     if at + GRAM <= len(raw):
                         suffixes.append((raw[at : at + LENGTH], raw[max(at - REACH, 0) : at], doc, at))
@@ -288,8 +299,8 @@ def _run_sender(buckets: int):
                     settled.append((suffix[2], *_whole(suffix)))
             rows = [(bucket, pack_run(run)) for bucket, run in runs.items()]
             spans = np.array(settled, _SPAN)
-            spans = spans[np.argsort(spans["doc"] % buckets, kind="stable")]
-            rows += [(buckets + b, spans[s].tobytes()) for b, s in _parts(spans["doc"] % buckets)]
+            spans = spans[np.argsort(_bucket(spans["doc"], buckets), kind="stable")]
+            rows += [(buckets + b, spans[s].tobytes()) for b, s in _parts(_bucket(spans["doc"], buckets))]
             yield _batch(rows, ("bucket", "data"), pa.int32())
 
     return send
@@ -302,7 +313,7 @@ def _run_merger(buckets: int):
         data = table.column("data").to_pylist()
         if key[0].as_py() >= buckets:
             return _by_document(np.frombuffer(b"".join(data), _SPAN), ["start", "end"])
-        found: list[tuple[int, int, int]] = []
+        found: list[tuple[Row, int, int]] = []
         group: list[Suffix] = []
         shared: list[int] = []
         for same, suffix in merge_runs([unpack_run(run) for run in data]):
@@ -349,25 +360,36 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in others], *columns], [*others, *_RESULTS])
 
 
+def _by_row(found: DataFrame, name: str, partitions: int) -> DataFrame:
+    """All data of a row as a list, dealt out like the rows."""
+    dealt = found.withColumn("_of_part", F.shiftright("_of_tie", 32)).repartition(partitions, "_of", "_of_part")
+    return dealt.groupBy("_of", "_of_part", "_of_tie").agg(F.collect_list("data").alias(name))
+
+
 def cut_repeats(documents: DataFrame) -> DataFrame:
     """Add ``n_bytes, n_removed, n_spans, kept_sha256, kept_text`` to every document, in place of such columns.
 
     ``kept_text`` leaves out characters of which only some bytes are left.
     """
-    buckets = 4 * shuffle_partitions(documents)
+    partitions = shuffle_partitions(documents)
+    buckets = 4 * partitions
     others = [c for c in documents.columns if c not in ("text", *_RESULTS)]
     key = F.coalesce("doc_id", F.lit(NULL_KEY)).alias("_doc")
+    # Rows without an id are dealt out by their texts.
+    part = F.when(F.col("doc_id").isNull(), F.hash("text")).otherwise(0).cast("long").alias("_part")
     whole = F.coalesce("text", F.lit("")).alias("_text")
-    texts = documents.select(*others, key, whole)
-    # Both joins below read this one shuffle; for that, both take all its columns.
-    placed = texts.repartition(shuffle_partitions(documents), "_doc")
-    data = "bucket int, data binary"
-    spots = texts.select("_doc", "_text").mapInArrow(_spot_sender(buckets), data).groupBy("bucket")
-    spots = spots.applyInArrow(_repeated_spots(buckets), "_of long, data binary").groupBy("_of").agg(F.collect_list("data").alias("_spots"))
-    anchored = placed.join(spots, F.col("_doc") == F.col("_of"))
-    spans = anchored.mapInArrow(_run_sender(buckets), data).groupBy("bucket")
-    spans = spans.applyInArrow(_run_merger(buckets), "_of long, data binary").groupBy("_of").agg(F.collect_list("data").alias("_spans"))
-    found = placed.join(spans, F.col("_doc") == F.col("_of"), "left").drop("_doc", "_of")
+    # All steps below read this one shuffle; for that, they take all its columns.
+    placed = documents.select(*others, key, part, whole).repartition(partitions, "_doc", "_part")
+    # Rows equal in id and text may change places: what is cut from them is the same.
+    number = F.row_number().over(Window.partitionBy("_doc", "_part").orderBy("_text"))
+    placed = placed.withColumn("_tie", F.shiftleft("_part", 32) + number - 1)
+    # Bounds instead of equal ties: as a key of the join, the tie would have all texts shuffled again.
+    same = (F.col("_doc") == F.col("_of")) & (F.col("_part") == F.col("_of_part")) & F.col("_tie").between(F.col("_of_tie"), F.col("_of_tie"))
+    data, by_row = "bucket int, data binary", "_of long, _of_tie long, data binary"
+    spots = placed.mapInArrow(_spot_sender(buckets), data).groupBy("bucket").applyInArrow(_repeated_spots(buckets), by_row)
+    anchored = placed.join(_by_row(spots, "_spots", partitions), same)
+    spans = anchored.mapInArrow(_run_sender(buckets), data).groupBy("bucket").applyInArrow(_run_merger(buckets), by_row)
+    found = placed.join(_by_row(spans, "_spans", partitions), same, "left").select(*others, "_text", "_spans")
     kept = found.select(*others).schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         kept = kept.add(name, "long")

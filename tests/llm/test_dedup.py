@@ -84,6 +84,20 @@ def test_repeats_equal_brute_force(documents):
     assert got == without_repeats([(r.doc_id, r.text) for r in documents.collect()])
 
 
+def test_rows_that_share_an_id_or_have_none_are_documents_of_their_own(spark):
+    """One row keeps what is the same in several; nothing else goes."""
+    rng = np.random.default_rng(8)
+    own = ["".join(map(chr, rng.integers(97, 123, 300))) for _ in range(9)]
+    shared = "".join(map(chr, rng.integers(65, 91, 150)))
+    rows = [(None, own[0] + shared + own[1]), (None, own[2] + own[3]), (None, shared + own[4]), (None, own[2] + own[3])]
+    rows += [(7, own[5]), (7, own[5]), (7, own[6]), (8, own[7]), (8, own[7] + own[8]), (9, shared)]
+    kept = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes) for r in kept) == sorted((i or 0, len(t)) for i, t in rows)
+    left = " ".join(r.kept_text for r in kept)
+    assert [left.count(text) for text in [*own, shared]] == [1] * 10
+    assert sum(len(r.kept_text) for r in kept) == 9 * 300 + 150
+
+
 def test_common_line_in_many_surroundings(spark):
     """More than a dozen different surroundings of one short line take the other way to compare them."""
     line = "The same line of seventy bytes or so stands in the middle of each text."
