@@ -202,22 +202,30 @@ def near_links(fingerprints: DataFrame, most: int = MAX_BITS, group: int = GROUP
     return rows.repartition(groups, "part").sortWithinPartitions("part", "asks").mapInPandas(_linker(most), "a long, b long")
 
 
-def group_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
-    """``doc_id, fp, group, component_id`` of every document; ``group`` is the same within a component, ``component_id`` its smallest id."""
-    prints = stored(documents.select("doc_id", fingerprint(F.col("text"), words).alias("fp")), "simhash-documents")
+def _grouped(documents: DataFrame, words: int, most: int, *also: Column) -> DataFrame:
+    prints = stored(documents.select("doc_id", fingerprint(F.col("text"), words).alias("fp"), *also), "simhash-documents")
     found = components(near_links(prints, most))
     entries = prints.groupBy("fp").agg(F.min("doc_id").alias("least")).join(found, F.col("fp") == F.col("node"), "left")
     entries = stored(entries.select("fp", "least", F.coalesce("component", "fp").alias("group")), "simhash-entries")
     smallest = entries.groupBy("group").agg(F.min("least").alias("component_id"))
-    return prints.join(entries.select("fp", "group").join(smallest, "group"), "fp").select("doc_id", "fp", "group", "component_id")
+    return prints.join(entries.select("fp", "group").join(smallest, "group"), "fp").select(*prints.columns, "group", "component_id")
+
+
+def group_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
+    """``doc_id, fp, group, component_id`` of every document; ``group`` is the same within a component, ``component_id`` its smallest id."""
+    return _grouped(documents, words, most)
 
 
 def without_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
-    """One document of each group: the one with the smallest id."""
-    first = group_near_duplicates(documents, words, most).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = first.dropDuplicates(["group"]).select(F.col("doc_id").alias("_id"), F.col("fp").alias("_fp"))
-    kept = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return kept.dropDuplicates(["_id", "_fp"]).select(*documents.columns)
+    """One document of each group: the one with the smallest id.
+
+    An id may be missing or stand for several texts, so the text's digest belongs to the key of a document.
+    """
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("_digest")
+    first = _grouped(documents, words, most, digest).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    chosen = first.groupBy("group").agg(F.min("_digest").alias("_chosen"), F.first("component_id").alias("_id")).drop("group")
+    kept = documents.withColumn("_digest", digest).join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_chosen")))
+    return kept.dropDuplicates(["_id", "_chosen"]).select(*documents.columns)
 
 
 def find_near_duplicates(spark: SparkSession, raw: str) -> DataFrame:

@@ -40,6 +40,16 @@ def test_one_document_of_each_group_stays(documents):
     assert kept.count() == groups
 
 
+def test_different_texts_without_an_id_or_with_the_same_one_stay(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, 60))) for _ in range(12)]
+    rows = [(None if i < 6 else 5, text) for i, text in enumerate(texts)]
+    frame = spark.createDataFrame([*rows, *rows[::2], (3, texts[0]), (9, texts[7])], "doc_id long, text string")
+    kept = simhash.without_near_duplicates(frame.repartition(4)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.text: r.doc_id for r in kept} == {text: i for i, text in rows} | {texts[0]: 3}
+
+
 def test_gray_index_finds_all_close_patterns():
     rng = np.random.default_rng(3)
     near = rng.integers(0, 2**64, 40, dtype=np.uint64)[:, None] ^ (np.uint64(1) << rng.integers(0, 64, (40, 30), dtype=np.uint64))
