@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.words import known_words
@@ -179,20 +179,47 @@ def word_pieces(text: bytes) -> list[bytes]:
     return [w[i : i + SPAN] for w in words for i in range(0, len(w), SPAN)]
 
 
+def fair_share(sizes: list[int], most: int) -> int:
+    """How much each group may give, 1 at least, so that all together give no more than ``most``."""
+    for i, size in enumerate(sorted(sizes)):
+        share = most // (len(sizes) - i)
+        if size > share:
+            return max(share, 1)
+        most -= size
+    return max(sizes, default=1)
+
+
+def sample_texts(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """``lang, text`` of about ``documents`` distinct texts, picked by their hash; each language has its share."""
+    texts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("_hash"))
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("_hash").alias("n")).collect()
+    share = fair_share([r.n for r in sizes], documents)
+    # Of a large language, only texts with a small hash are compared: about twice its share, so that enough are left.
+    ends = [(r.lang, min(int((2 * share + 50) / max(r.n, 1) * 2**64), 2**64 - 1) - 2**63) for r in sizes]
+    near = texts.join(F.broadcast(labelled.sparkSession.createDataFrame(ends, "lang string, _end long")), "lang").where("_hash <= _end")
+    distinct = near.groupBy("lang", "_hash").agg(F.first("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
+    return distinct.withColumn("_place", place).where(F.col("_place") <= share).select("lang", "text")
+
+
 def train_tagger(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, words: int = SAMPLE_WORDS, steps: int = STEPS) -> ByteTagger:
-    """Learn from ``text`` and ``lang`` of at most ``documents`` rows, picked by their text's hash.
+    """Learn from ``text`` and ``lang`` of about ``documents`` distinct texts.
 
-    Of their distinct words, the ``words`` most frequent are learned from.
+    Of their distinct words, at most ``words`` are learned from: the most
+    frequent of each language, in turn, so that every language is learned.
     Without any labelled row, the tagger knows no language.
     """
-    sample = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text").orderBy(F.xxhash64("text"), "lang").limit(documents)
     split = F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counts = (
-        sample.select("lang", split)
+        sample_texts(labelled, documents)
+        .select("lang", split)
         .where("word <> ''")
         .groupBy("lang", "word")
         .count()
-        .orderBy(F.desc("count"), "lang", "word")
+        .withColumn("place", place)
+        .where(F.col("place") <= words)
+        .orderBy("place", "lang")
         .limit(words)
         .toPandas()
     )

@@ -76,6 +76,18 @@ def test_language_of_held_out_documents(spark, sf001):
     assert right >= 0.95 * all_
 
 
+def test_every_language_is_learned(spark):
+    """Invented words: many in one language, one text copied often in another, few and unbroken ones in the last."""
+    rows = [("aa", " ".join(f"w{i}x{j}" for j in range(20))) for i in range(300)]
+    rows += [("bb", "one text in many copies")] * 500 + [("bb", f"other text {i}") for i in range(40)]
+    rows += [("zz", "\u4e00\u4e8c\u4e09" * 5), ("zz", "\u56db\u4e94\u516d" * 5)]
+    frame = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    sample = language.sample_texts(frame, 30).collect()
+    assert Counter(r.lang for r in sample) == {"aa": 14, "bb": 14, "zz": 2}
+    assert len({r.text for r in sample}) == 30
+    assert language.train_tagger(frame, 30, 60, steps=1).labels == ["aa", "bb", "zz"]
+
+
 def test_language_gradients_follow_the_loss():
     tagger = language.ByteTagger(["x", "y"], seed=2)
     words, targets = [b"abab", b"cd", b"ab", b"dcdc"], np.array([0, 1, 0, 1])
