@@ -85,20 +85,26 @@ def part_edges(words: DataFrame, name: str) -> list[str]:
     return sorted(set(sorted(sample)[SAMPLED::SAMPLED]))
 
 
+def with_parts(words: DataFrame, edges: dict[str, list[str]]) -> DataFrame:
+    """Add ``<name>_part`` for each column with ``edges``: the part that holds its value."""
+
+    @F.pandas_udf(", ".join(f"{name}_part int" for name in edges))
+    def parts(columns: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({f"{c}_part": np.searchsorted(np.array(e, object), columns[c].to_numpy(object), side="right") for c, e in edges.items()})
+
+    return words.withColumn("_parts", parts(F.struct(*edges))).select(*words.columns, "_parts.*")
+
+
 def with_trie_nodes(words: DataFrame, name: str, edges: list[str], nodes: str, place: str) -> DataFrame:
-    """Number the trie of the distinct words in column ``name``.
+    """Number the trie of the distinct words in column ``name``, whose parts are known.
 
     Adds ``nodes``, the numbers from the root to the word's end, and ``place``, which sorts as the words do.
     """
     paths = dict(zip(edges, trie_paths(edges, 1), strict=True))
     span = max((int(p.max()) for p in paths.values()), default=0) + 1
 
-    @F.pandas_udf("int")
-    def part_of(column: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(np.array(edges, object), column.to_numpy(object), side="right"), dtype="int32")
-
     def number(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        k, part = int(key[0]), part.drop(columns="_part").sort_values(name)
+        k, part = int(key[0]), part.sort_values(name)
         around = {edge: paths[edge] for edge in edges[max(k - 1, 0) : k + 1]}
         start = k << 40
         found = list(trie_paths(part[name], start + span, around))
@@ -106,7 +112,7 @@ def with_trie_nodes(words: DataFrame, name: str, edges: list[str], nodes: str, p
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in words.schema]
     schema = ", ".join([*fields, f"`{nodes}` array<bigint>", f"`{place}` bigint"])
-    return words.withColumn("_part", part_of(name)).groupBy("_part").applyInPandas(number, schema)
+    return words.groupBy(f"{name}_part").applyInPandas(number, schema)
 
 
 def near_words(numbered: DataFrame) -> DataFrame:
@@ -158,8 +164,9 @@ def group_variants(
     """
     counted = occurrences.where(F.length("word") >= least_length).groupBy("word").agg(F.count("word").alias("n"))
     words = stored(counted.where(F.col("n") >= least_count).withColumn("back", F.reverse("word")), "spelling-words")
-    ahead = with_trie_nodes(words, "word", part_edges(words, "word"), "ahead", "place")
-    numbered = stored(with_trie_nodes(ahead, "back", part_edges(words, "back"), "behind", "_place_behind"), "spelling-tries")
+    edges = {name: part_edges(words, name) for name in ("word", "back")}
+    ahead = with_trie_nodes(with_parts(words, edges), "word", edges["word"], "ahead", "place")
+    numbered = stored(with_trie_nodes(ahead, "back", edges["back"], "behind", "_place_behind"), "spelling-tries")
     near = stored(near_words(numbered), "spelling-near")
 
     named = numbered.select("place", "word", "n")
