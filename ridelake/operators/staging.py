@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,3)"
+WITH_VENDOR = "VendorID IS NOT NULL"
 
 # Amount columns of a staged trip, in staged order.
 STAGED_AMOUNTS = (
@@ -41,58 +42,45 @@ STAGED_COLUMNS = (
 )
 
 
-def _money(name: str):
-    # Casting a double to DECIMAL rounds half away from zero.
-    return F.col(name).cast(MONEY)
+def staged_expressions(service: str) -> list[str]:
+    """SQL for the 20 columns of a staged trip of service ``'yellow'`` or ``'green'``, in staged order.
 
-
-def _stage(raw: DataFrame, service: str, pickup: str, dropoff: str, trip_type, ehail_fee) -> DataFrame:
-    return raw.where(F.col("VendorID").isNotNull()).select(
-        F.lit(service).alias("service_type"),
-        F.col("VendorID").cast("int").alias("vendor_id"),
-        F.col("RatecodeID").cast("int").alias("rate_code_id"),
-        F.col("PULocationID").cast("int").alias("pickup_location_id"),
-        F.col("DOLocationID").cast("int").alias("dropoff_location_id"),
-        F.col(pickup).alias("pickup_datetime"),
-        F.col(dropoff).alias("dropoff_datetime"),
-        F.col("store_and_fwd_flag"),
-        F.col("passenger_count").cast("int").alias("passenger_count"),
-        F.col("trip_distance").cast("float").alias("trip_distance"),
-        trip_type.alias("trip_type"),
-        *[_money(c).alias(c) for c in STAGED_AMOUNTS],
-        ehail_fee.alias("ehail_fee"),
-        _money("total_amount").alias("total_amount"),
-        F.col("payment_type").cast("int").alias("payment_type"),
-    )
+    Yellow trips are street hails (``trip_type`` 1) and carry no e-hail fee (0).
+    Casting a double to DECIMAL rounds half away from zero.
+    """
+    yellow = service == "yellow"
+    start = "tpep" if yellow else "lpep"
+    sources = {
+        "service_type": f"'{service}'",
+        "vendor_id": "CAST(VendorID AS INT)",
+        "rate_code_id": "CAST(RatecodeID AS INT)",
+        "pickup_location_id": "CAST(PULocationID AS INT)",
+        "dropoff_location_id": "CAST(DOLocationID AS INT)",
+        "pickup_datetime": f"{start}_pickup_datetime",
+        "dropoff_datetime": f"{start}_dropoff_datetime",
+        "store_and_fwd_flag": "store_and_fwd_flag",
+        "passenger_count": "CAST(passenger_count AS INT)",
+        "trip_distance": "CAST(trip_distance AS FLOAT)",
+        "trip_type": "1" if yellow else "CAST(trip_type AS INT)",
+        **{c: f"CAST({c} AS {MONEY})" for c in (*STAGED_AMOUNTS, "total_amount")},
+        "ehail_fee": f"CAST({0 if yellow else 'ehail_fee'} AS {MONEY})",
+        "payment_type": "CAST(payment_type AS INT)",
+    }
+    return [f"{sources[c]} AS {c}" for c in STAGED_COLUMNS]
 
 
 def stage_yellow(raw: DataFrame) -> DataFrame:
     """Yellow trips in the 20-column staged layout.
 
     Drops rows without a vendor; everything else (repeats, refunds, odd
-    values) stays.  Yellow trips are street hails (``trip_type`` 1) and
-    carry no e-hail fee (0).
+    values) stays.
     """
-    return _stage(
-        raw,
-        "yellow",
-        "tpep_pickup_datetime",
-        "tpep_dropoff_datetime",
-        F.lit(1).cast("int"),
-        F.lit(0).cast(MONEY),
-    )
+    return raw.where(WITH_VENDOR).selectExpr(*staged_expressions("yellow"))
 
 
 def stage_green(raw: DataFrame) -> DataFrame:
     """Green trips in the 20-column staged layout (see :func:`stage_yellow`)."""
-    return _stage(
-        raw,
-        "green",
-        "lpep_pickup_datetime",
-        "lpep_dropoff_datetime",
-        F.col("trip_type").cast("int"),
-        _money("ehail_fee"),
-    )
+    return raw.where(WITH_VENDOR).selectExpr(*staged_expressions("green"))
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:
@@ -112,14 +100,12 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
     )
 
 
+ZONE_EXPRESSIONS = ("CAST(LocationID AS INT) AS location_id", "Borough AS borough", "Zone AS zone", "service_zone")
+
+
 def dim_zones(zones: DataFrame) -> DataFrame:
     """The zone lookup with snake-case names; text is kept as stored."""
-    return zones.select(
-        F.col("LocationID").cast("int").alias("location_id"),
-        F.col("Borough").alias("borough"),
-        F.col("Zone").alias("zone"),
-        F.col("service_zone"),
-    )
+    return zones.selectExpr(*ZONE_EXPRESSIONS)
 
 
 # Amounts of a clean trip, after distance, in clean-table order.

@@ -13,13 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelake.functions.keys import surrogate_key
 from ridelake.functions.time import trip_duration_minutes
 from ridelake.operators import aggregates, dedup, joins, staging, unions
 from ridelake.session import configure, work_dir
-from ridelake.sinks.tables import publish_table, publish_view, write_table
-from ridelake.sources.tables import GREEN, PAYMENTS, YELLOW, ZONES, read_table
+from ridelake.sinks.partitioned import write_partitioned
+from ridelake.sinks.tables import publish_table, publish_view, qualified, write_table
+from ridelake.sources.tables import GREEN, PAYMENTS, YELLOW, ZONES, read_table, table_path
+
+#: The stored trip facts, partitioned by pickup month; ``trip_facts`` is a view on them.
+FACTS_BY_MONTH = "trip_facts_by_month"
+STORED_MONTH = "stored_month"
 
 TRIP_KEY = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
 
@@ -179,56 +185,77 @@ def top_green_revenue_zone_2020(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.top_revenue_zones(monthly_zone_revenue(spark, root), "green", 2020, 1)
 
 
-def build_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Rebuild the whole warehouse and publish every model under its name.
+def with_stored_month(df: DataFrame, ts_col: str = "pickup_datetime") -> DataFrame:
+    """Add the month that stored facts are partitioned by, as text; ``'none'`` without a time."""
+    return df.withColumn(STORED_MONTH, F.coalesce(F.date_format(ts_col, "yyyy-MM"), F.lit("none")))
+
+
+def publish_models(spark: SparkSession, root: str, paths: dict[str, str], facts_schema: StructType, database: str | None) -> DataFrame:
+    """Bind every model's name in the catalog: staged trips and zones as views on the raw tables, the others as stored."""
+
+    def name(model: str) -> str:
+        return qualified(database, model)
+
+    for service, table in (("green", GREEN), ("yellow", YELLOW)):
+        columns = ", ".join(staging.staged_expressions(service))
+        query = f"SELECT {columns} FROM parquet.`{table_path(root, table)}` WHERE {staging.WITH_VENDOR}"
+        publish_view(spark, name(f"stage_{service}"), query)
+    columns = ", ".join(staging.STAGED_COLUMNS)
+    publish_view(
+        spark,
+        name("unioned_trips"),
+        f"SELECT {columns} FROM {name('stage_green')} UNION ALL SELECT {columns} FROM {name('stage_yellow')}",
+    )
+    publish_view(spark, name("dim_zones"), f"SELECT {', '.join(staging.ZONE_EXPRESSIONS)} FROM parquet.`{table_path(root, ZONES)}`")
+    publish_table(spark, name(FACTS_BY_MONTH), paths[FACTS_BY_MONTH], STORED_MONTH, facts_schema)
+    publish_view(spark, name("trip_facts"), f"SELECT {', '.join(FACT_COLUMNS)} FROM {name(FACTS_BY_MONTH)}")
+    for model in ("conformed_trips", "dim_vendors", "green_october_2019_trip_total", "top_green_revenue_zone_2020"):
+        publish_table(spark, name(model), paths[model])
+    return publish_table(spark, name("monthly_zone_revenue"), paths["monthly_zone_revenue"])
+
+
+def store_warehouse(
+    spark: SparkSession, root: str, green: DataFrame, yellow: DataFrame, target: str, database: str | None = None
+) -> DataFrame:
+    """Build every model from raw ``green`` and ``yellow`` rows and publish it in ``database``.
 
-    Staged and unioned trips and the zone dimension are published as views;
-    conformed trips, vendors, facts and the marts are written as tables under
-    ``target`` (default: a new folder under the shared checkpoint root), each
-    in a new build folder.  Names are bound only after every step succeeded,
-    so a failing build leaves the previous results published.  Returns the
-    monthly zone revenue table.
+    Each model is written to a new build folder under ``target``.  Names are
+    bound only after every step succeeded, so a failing build leaves the
+    previous results published.  Returns the monthly zone revenue table.
     """
-    configure(spark)
-    target = (target or work_dir(spark, "warehouse")).rstrip("/")
     build = uuid.uuid4().hex
 
     def path(name: str) -> str:
-        return f"{target}/{name}/build={build}"
-
-    green = staging.stage_green(read_table(spark, root, GREEN))
-    yellow = staging.stage_yellow(read_table(spark, root, YELLOW))
-    unioned = unions.union_services(green, yellow)
-    zones_dim = staging.dim_zones(read_table(spark, root, ZONES))
+        return f"{target.rstrip('/')}/{name}/build={build}"
 
+    unioned = unions.union_services(staging.stage_green(green), staging.stage_yellow(yellow))
     write_table(conform_trips(unioned, read_table(spark, root, PAYMENTS)), path("conformed_trips"))
     conformed = spark.read.parquet(path("conformed_trips"))
     # Deduplication keeps a row for every key, and the vendor is part of the key, so the
     # stored conformed trips hold exactly the unioned trips' vendors: no second raw scan.
     write_table(aggregates.dim_vendors(conformed), path("dim_vendors"))
-    write_table(build_trip_facts(conformed, zones_dim), path("trip_facts"))
-    facts = spark.read.parquet(path("trip_facts"))
-    write_table(aggregates.monthly_zone_revenue(facts), path("monthly_zone_revenue"))
+    facts = with_stored_month(build_trip_facts(conformed, staging.dim_zones(read_table(spark, root, ZONES))))
+    write_partitioned(facts, path(FACTS_BY_MONTH), STORED_MONTH)
+    stored = spark.read.schema(facts.schema).parquet(path(FACTS_BY_MONTH))
+    write_table(aggregates.monthly_zone_revenue(stored), path("monthly_zone_revenue"))
     monthly = spark.read.parquet(path("monthly_zone_revenue"))
     write_table(aggregates.monthly_trip_total(monthly, "green", 2019, 10), path("green_october_2019_trip_total"))
     write_table(aggregates.top_revenue_zones(monthly, "green", 2020, 1), path("top_green_revenue_zone_2020"))
+    models = ("conformed_trips", "dim_vendors", FACTS_BY_MONTH, "monthly_zone_revenue", "green_october_2019_trip_total", "top_green_revenue_zone_2020")
+    return publish_models(spark, root, {m: path(m) for m in models}, facts.schema, database)
+
 
-    for name, df in (
-        ("stage_green", green),
-        ("stage_yellow", yellow),
-        ("unioned_trips", unioned),
-        ("dim_zones", zones_dim),
-    ):
-        publish_view(name, df)
-    for name in (
-        "conformed_trips",
-        "dim_vendors",
-        "trip_facts",
-        "green_october_2019_trip_total",
-        "top_green_revenue_zone_2020",
-    ):
-        publish_table(spark, name, path(name))
-    return publish_table(spark, "monthly_zone_revenue", path("monthly_zone_revenue"))
+def build_warehouse(spark: SparkSession, root: str, target: str | None = None, database: str | None = None) -> DataFrame:
+    """Rebuild the whole warehouse from the raw tables and publish every model under its name.
+
+    Staged and unioned trips, the zone dimension and ``trip_facts`` are
+    catalog views; the other models are catalog tables under ``target``
+    (default: a new folder under the shared checkpoint root).  Later
+    sessions on the same metastore read them by name.
+    """
+    configure(spark)
+    green, yellow = read_table(spark, root, GREEN), read_table(spark, root, YELLOW)
+    return store_warehouse(spark, root, green, yellow, target or work_dir(spark, "warehouse"), database)
 
 
 def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:

@@ -18,24 +18,27 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.sinks.tables import publish_table
+
 
 def _literal(value) -> str:
     text = str(value).replace("'", "''")
     return f"'{text}'"
 
 
+def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+    """Write ``df`` in folders by ``partition_col``, a few well-sized files in each."""
+    df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+
+
 def create_partitioned_table(spark: SparkSession, name: str, df: DataFrame, path: str, partition_col: str) -> DataFrame:
     """Write ``df`` partitioned by ``partition_col`` at ``path`` and register it as ``name``."""
-    df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-    data_cols = [f for f in df.schema.fields if f.name != partition_col]
-    part = df.schema[partition_col]
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*data_cols, part])
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
-    )
-    spark.sql(f"MSCK REPAIR TABLE {name}")
-    return spark.table(name)
+    write_partitioned(df, path, partition_col)
+    return publish_table(spark, name, path, partition_col, df.schema)
+
+
+class UnexpectedPartitions(ValueError):
+    """Raised when new content holds rows of partitions that it should not replace."""
 
 
 def partition_values(spark: SparkSession, name: str, partition_col: str) -> set[str]:
@@ -57,19 +60,22 @@ def replace_partitions(
 ) -> DataFrame:
     """Make ``content`` the whole new content of the ``affected`` partitions.
 
-    ``content`` must only hold rows of affected partitions.  It is written
-    once (one job, partitioned by ``partition_col``) under a fresh folder of
+    Rows of any other partition are refused before the table changes.
+    ``content`` is written once (one job, partitioned by ``partition_col``) under a fresh folder of
     ``staging_root``; every affected partition is then re-pointed there, or
     dropped from the catalog when it has no new rows.
     """
     staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    content.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(staged)
+    write_partitioned(content, staged, partition_col)
     written = {
         str(r[0])
         for r in spark.read.schema(content.schema).parquet(staged).select(partition_col).distinct().collect()
     }
+    expected = {str(v) for v in affected}
+    if written - expected:
+        raise UnexpectedPartitions(f"{name}: rows of {sorted(written - expected)} among new content of {sorted(expected)}")
     existing = partition_values(spark, name, partition_col)
-    for value in sorted({str(v) for v in affected} | written):
+    for value in sorted(expected):
         spec = f"{partition_col}={_literal(value)}"
         if value in written:
             location = f"{staged}/{partition_col}={value}"
