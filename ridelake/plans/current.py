@@ -24,7 +24,8 @@ from ridelake.operators import aggregates, filters, staging, unions
 from ridelake.plans import warehouse
 from ridelake.plans.warehouse import FACTS_BY_MONTH, STORED_MONTH
 from ridelake.session import configure, work_dir
-from ridelake.sinks.partitioned import replace_partitions, rows_of_partitions
+from ridelake.sinks.partitioned import rows_of_partitions
+from ridelake.sinks.settled import apply_changes, find_changes
 from ridelake.sinks.tables import publish_table, qualified, write_table
 from ridelake.sources.tables import GREEN, PAYMENTS, YELLOW, ZONES, read_table
 
@@ -32,17 +33,6 @@ from ridelake.sources.tables import GREEN, PAYMENTS, YELLOW, ZONES, read_table
 STALE = "stale_months"
 
 
-def changed_trips(arriving: DataFrame, stored: DataFrame) -> DataFrame:
-    """Arriving trips that are new or end earlier than the stored one; ``supersedes`` tells them apart.
-
-    A missing drop-off counts as the latest.  Of equal drop-offs the stored trip stays.
-    """
-    known = stored.select("trip_id", F.col("dropoff_datetime").alias("_dropoff"), F.lit(True).alias("_known"))
-    earlier = F.coalesce(F.col("dropoff_datetime") < F.col("_dropoff"), F.col("dropoff_datetime").isNotNull() & F.col("_dropoff").isNull())
-    joined = arriving.join(known, "trip_id", "left").where(F.col("_known").isNull() | earlier)
-    return joined.withColumn("supersedes", F.col("_known").isNotNull()).drop("_dropoff", "_known")
-
-
 def mark_stale(spark: SparkSession, monthly: str, months: Iterable[str]) -> None:
     spark.sql(f"ALTER TABLE {monthly} SET TBLPROPERTIES ('{STALE}' = '{','.join(sorted(months))}')")
 
@@ -76,26 +66,12 @@ def apply_trips(spark: SparkSession, arriving: DataFrame, target: str, database:
     their revenue recomputed.
     """
     name, monthly = qualified(database, FACTS_BY_MONTH), qualified(database, "monthly_zone_revenue")
-    batch_path, changes_path = (f"{target}/arrivals/{kind}={uuid.uuid4().hex}" for kind in ("trips", "changes"))
-    write_table(warehouse.with_stored_month(arriving), batch_path)
-    batch = spark.read.parquet(batch_path)
-    months = [r[0] for r in batch.select(STORED_MONTH).distinct().collect()]
-    write_table(changed_trips(batch, rows_of_partitions(spark.table(name), STORED_MONTH, months)), changes_path)
-    changes = spark.read.parquet(changes_path)
-    touched = dict(changes.groupBy(STORED_MONTH).agg(F.max("supersedes")).collect())
-    if touched:
-        mark_stale(spark, monthly, stale_months(spark, monthly) | set(touched))
-    columns = spark.table(name).columns
-    rewritten = [month for month, supersedes in touched.items() if supersedes]
-    if rewritten:
-        new = rows_of_partitions(changes, STORED_MONTH, rewritten)
-        current = rows_of_partitions(spark.table(name), STORED_MONTH, rewritten)
-        content = current.join(new.select("trip_id"), "trip_id", "left_anti").select(*columns).unionByName(new.select(*columns))
-        replace_partitions(spark, name, content, STORED_MONTH, rewritten, f"{target}/{FACTS_BY_MONTH}")
-    added = rows_of_partitions(changes, STORED_MONTH, set(touched) - set(rewritten))
-    if len(touched) > len(rewritten):
-        added.select(*columns).hint("rebalance", STORED_MONTH).write.insertInto(name)
-        spark.catalog.refreshTable(name)
+    staging_root = f"{target}/{FACTS_BY_MONTH}"
+    arriving = warehouse.with_stored_month(arriving)
+    changes = find_changes(spark, name, arriving, STORED_MONTH, "trip_id", "dropoff_datetime", staging_root)
+    if changes.touched:
+        mark_stale(spark, monthly, stale_months(spark, monthly) | set(changes.touched))
+        apply_changes(spark, name, changes, STORED_MONTH, "trip_id", staging_root)
     return refresh_monthly_revenue(spark, target, database)
 
 

@@ -20,14 +20,10 @@ from ridelake.operators import filters, staging, unions
 from ridelake.plans import date_range, warehouse
 from ridelake.session import configure, work_dir
 from ridelake.sinks import incremental, partitioned
-from ridelake.sinks.tables import append_raw, write_table
+from ridelake.sinks.tables import append_raw, publish_table, write_table
 from ridelake.sources.tables import GREEN, PAYMENTS, YELLOW, ZONES, read_table
 
 
-def _unique_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
 def facts_of_year(spark: SparkSession, root: str, year: int | None) -> DataFrame:
     """Trip facts built from the monthly files of one year (all files when None)."""
 
@@ -52,16 +48,21 @@ def incremental_trip_facts(spark: SparkSession, root: str, target: str | None =
 
 
 def append_with_new_columns(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Append 2020 yellow rows carrying ``airport_fee`` to a 2019 table stored without it."""
+    """Append 2020 yellow rows carrying ``airport_fee`` to a 2019 table stored without it.
+
+    The table stays in the catalog as ``widened_yellow_trips``.
+    """
     configure(spark)
     target = target or f"{work_dir(spark, 'widen')}/yellow_trips"
+    name = "widened_yellow_trips"
     yellow = read_table(spark, root, YELLOW)
 
     def of_year(year: int) -> DataFrame:
         return filters.where_files(yellow, lambda m: m is not None and m.year == year)
 
     write_table(of_year(2019).drop("airport_fee"), target)
-    return incremental.append_new_columns(spark, of_year(2020), target)
+    publish_table(spark, name, target)
+    return incremental.append_new_columns(spark, of_year(2020), name)
 
 
 def replace_interval_in(
@@ -70,7 +71,9 @@ def replace_interval_in(
     """Make ``batch`` the whole content of ``[start, end)`` in a table stored by ``pickup_month``.
 
     Only the months the interval covers are rewritten.  An empty batch leaves it empty.
+    A batch with trips outside the interval, or without a pickup time, is refused.
     """
+    incremental.require_inside(batch, "pickup_datetime", start, end)
     months = date_range.months_in_range(start, end)
     current = partitioned.rows_of_partitions(spark.table(name), "pickup_month", months).drop("pickup_month")
     content = incremental.replace_time_interval(current, batch, "pickup_datetime", start, end)
@@ -119,9 +122,9 @@ def replace_time_interval(
     """Replace every staged yellow trip of ``[start, end)`` by a recomputed batch."""
     configure(spark)
     target = (target or work_dir(spark, "interval")).rstrip("/")
-    name = _unique_name("staged_yellow")
+    name = "maintained_staged_yellow"
     staged = incremental.with_pickup_month(staging.stage_yellow(read_table(spark, root, YELLOW)), "pickup_datetime")
-    partitioned.create_partitioned_table(spark, name, staged, f"{target}/{name}", "pickup_month")
+    partitioned.create_partitioned_table(spark, name, staged, f"{target}/{name}/build={uuid.uuid4().hex}", "pickup_month")
     raw_file = read_table(spark, root, YELLOW).where(F.col("source_file") == source_file)
     batch = filters.filter_time_window(staging.stage_yellow(raw_file), "pickup_datetime", start, end)
     return replace_interval_in(spark, name, batch, start, end, f"{target}/staging").select(*staging.STAGED_COLUMNS)
@@ -137,9 +140,9 @@ def upsert_trips_by_key(
     """Update stored clean trips whose ``trip_id`` is in the batch and insert the rest."""
     configure(spark)
     target = (target or work_dir(spark, "upsert")).rstrip("/")
-    name = _unique_name("clean_trips")
+    name = "maintained_clean_trips"
     stored = incremental.with_pickup_month(date_range.clean_window(spark, root, *target_window), "pickup_datetime")
-    partitioned.create_partitioned_table(spark, name, stored, f"{target}/{name}", "pickup_month")
+    partitioned.create_partitioned_table(spark, name, stored, f"{target}/{name}/build={uuid.uuid4().hex}", "pickup_month")
     batch_path = f"{target}/{name}_batch"
     write_table(date_range.clean_window(spark, root, *batch_window), batch_path)
     return upsert_into(spark, name, spark.read.parquet(batch_path), f"{target}/staging").select(*date_range.CLEAN_COLUMNS)
@@ -154,9 +157,9 @@ def delete_insert_by_key(
     """Reload whole monthly files: replace every stored row of each batch file."""
     configure(spark)
     target = (target or work_dir(spark, "reload")).rstrip("/")
-    name = _unique_name("yellow_trips")
+    name = "maintained_yellow_files"
     yellow = read_table(spark, root, YELLOW)
     stored = filters.where_files(yellow, lambda m: m is not None and m.year == 2019)
-    partitioned.create_partitioned_table(spark, name, stored, f"{target}/{name}", "source_file")
+    partitioned.create_partitioned_table(spark, name, stored, f"{target}/{name}/build={uuid.uuid4().hex}", "source_file")
     batch = yellow.where(F.col("source_file").isin(list(batch_files)))
     return reload_files_in(spark, name, batch, f"{target}/staging").select(*yellow.columns)

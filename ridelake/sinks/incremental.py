@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelake.functions.time import month_start, ntz_literal
+from ridelake.sinks.tables import columns_ddl
 
 
 def insert_only(batch: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
@@ -86,6 +88,18 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return target.join(batch.select(*keys).distinct(), list(keys), "left_anti").unionByName(batch)
 
 
+class OutsideInterval(ValueError):
+    """Raised when a batch for an interval holds rows outside it."""
+
+
+def require_inside(batch: DataFrame, ts_col: str, start, end) -> None:
+    """Fail unless every row of ``batch`` lies in ``[start, end)``."""
+    inside = (F.col(ts_col) >= ntz_literal(start)) & (F.col(ts_col) < ntz_literal(end))
+    stray = batch.where(~F.coalesce(inside, F.lit(False))).select(F.col(ts_col).cast("string")).first()
+    if stray:
+        raise OutsideInterval(f"{ts_col} {stray[0]} is not from {start} up to {end}")
+
+
 def replace_time_interval(target: DataFrame, batch: DataFrame, ts_col: str, start, end) -> DataFrame:
     """New content: target rows outside ``[start, end)`` or with NULL time, plus the batch.
 
@@ -103,17 +117,21 @@ def widen_and_append(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.unionByName(batch, allowMissingColumns=True).select(*ordered)
 
 
-def append_new_columns(spark, batch: DataFrame, path: str) -> DataFrame:
-    """Append ``batch`` to the Parquet table at ``path``, widening its schema.
+def append_new_columns(spark: SparkSession, batch: DataFrame, name: str) -> DataFrame:
+    """Append ``batch`` to the catalog table ``name``, after adding the columns that the table lacks.
 
-    Stored files are not rewritten: rows written before the new columns
-    existed read them as NULL (readers use ``mergeSchema``).  Returns the
-    table with the stored columns first, then the new ones.
+    Stored files are not rewritten: their rows read the new columns as NULL,
+    also in a plain read of the table.  Stored columns missing from the
+    batch are NULL in its rows.
     """
-    stored = spark.read.option("mergeSchema", "true").parquet(path).columns
-    batch.write.mode("append").parquet(path)
-    merged = spark.read.option("mergeSchema", "true").parquet(path)
-    return merged.select(*stored, *[c for c in batch.columns if c not in stored])
+    stored = spark.table(name)
+    added = StructType([f for f in batch.schema.fields if f.name not in stored.columns])
+    if added.fields:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns_ddl(added)})")
+    table = spark.table(name)
+    table.limit(0).unionByName(batch, allowMissingColumns=True).select(*table.columns).write.insertInto(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def snapshot_history(

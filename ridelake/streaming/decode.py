@@ -8,12 +8,17 @@ All of it is native JSON and cast expressions; no Python runs per row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.time import from_epoch_millis, parse_event_time, to_epoch_millis
 
+#: Marks the end of a parsed message; new in every application.
+_END = f"end_{uuid.uuid4().hex}"
+
 RIDE_FIELDS = ("PULocationID", "DOLocationID", "trip_distance", "total_amount", "tpep_pickup_datetime")
 GREEN_FIELDS = (
     "lpep_pickup_datetime",
@@ -30,15 +35,18 @@ GREEN_FIELDS = (
 def with_object(messages: DataFrame, fields, name: str = "_p") -> DataFrame:
     """Add the fields' text of ``msg_value`` as a struct; NULL unless it is exactly one JSON object.
 
-    The value is parsed as the first of two elements of an array, so text
-    after the object, a second object or a missing bracket shows.  The
-    one-element generator keeps Spark from repeating the parse in every
-    expression that uses the struct.
+    The value is parsed as the first of two elements of an array.  The second
+    one carries a mark that no message knows, so text after the object, a
+    second object or a misplaced bracket shows.  The one-element generator
+    keeps Spark from repeating the parse in every expression that uses the
+    struct.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    pair = F.from_json(F.concat(F.lit("["), F.col("msg_value"), F.lit(",{}]")), schema, {"allowSingleQuotes": "false"})
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, _END)]))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), F.col("msg_value"), F.lit(f',{{"{_END}":1}}]')), schema, strict)
     parsed = messages.select("*", F.explode_outer(F.array(pair)).alias("_pair"))
-    is_object = F.ltrim("msg_value").startswith("{") & (F.size("_pair") == 2)
+    ended = F.get("_pair", F.lit(1))[_END].isNotNull()
+    is_object = F.ltrim("msg_value").startswith("{") & (F.size("_pair") == 2) & ended
     return parsed.withColumn(name, F.when(is_object, F.get("_pair", F.lit(0)))).drop("_pair")
 
 
@@ -92,17 +100,16 @@ def decode_rides(messages: DataFrame, keep_message_columns: bool = False, topic:
     ).withColumn("event_timestamp", from_epoch_millis(F.col("tpep_pickup_datetime")))
 
 
-def decode_green_trips(messages: DataFrame, keep_message_columns: bool = False) -> DataFrame:
-    """Typed green trips; unreadable messages are skipped, unreadable fields are NULL.
+def type_green_trips(messages: DataFrame) -> DataFrame:
+    """Add the eight typed fields of a green trip to every message.
 
-    Times are ``yyyy-MM-dd HH:mm:ss`` text read as UTC instants; rows without
-    a readable pickup (the event time) are dropped.
+    Times are ``yyyy-MM-dd HH:mm:ss`` text read as UTC instants.  Unreadable
+    fields are NULL; so are all fields of a message that is not one JSON
+    object.  A message is readable if its pickup, the event time, is not NULL.
     """
-    objects = with_object(messages, GREEN_FIELDS).where(F.col("_p").isNotNull())
     p = F.col("_p")
-    extra = list(messages.columns) if keep_message_columns else []
-    typed = objects.select(
-        *extra,
+    return with_object(messages, GREEN_FIELDS).select(
+        *messages.columns,
         parse_event_time(p["lpep_pickup_datetime"]).alias("lpep_pickup_datetime"),
         parse_event_time(p["lpep_dropoff_datetime"]).alias("lpep_dropoff_datetime"),
         as_int(p["PULocationID"]).alias("PULocationID"),
@@ -112,7 +119,12 @@ def decode_green_trips(messages: DataFrame, keep_message_columns: bool = False)
         as_double(p["tip_amount"]).alias("tip_amount"),
         as_double(p["total_amount"]).alias("total_amount"),
     )
-    return typed.where(F.col("lpep_pickup_datetime").isNotNull())
+
+
+def decode_green_trips(messages: DataFrame, keep_message_columns: bool = False) -> DataFrame:
+    """Typed green trips of the readable messages (see :func:`type_green_trips`)."""
+    kept = type_green_trips(messages).where(F.col("lpep_pickup_datetime").isNotNull())
+    return kept if keep_message_columns else kept.select(*GREEN_FIELDS)
 
 
 def count_long_trips(messages: DataFrame, miles: float = 5.0) -> DataFrame:

@@ -30,6 +30,17 @@ SELECT * FROM (
   WHERE msg_value IS NOT NULL)
 WHERE lpep_pickup_datetime IS NOT NULL"""
 
+# Equal texts are deliveries of one trip.
+LAND_GREEN_TRIPS_SQL = f"""
+SELECT * FROM (
+  SELECT {_field(_TS, "lpep_pickup_datetime")}, {_field(_TS, "lpep_dropoff_datetime")},
+         {_field(_INT, "PULocationID")}, {_field(_INT, "DOLocationID")}, {_field(_INT, "passenger_count")},
+         {_field(_DOUBLE, "trip_distance")}, {_field(_DOUBLE, "tip_amount")}, {_field(_DOUBLE, "total_amount")}, received_at
+  FROM (SELECT CASE WHEN json_valid(msg_value) THEN msg_value END AS msg_value, min(msg_timestamp) AS received_at
+        FROM ride_messages WHERE topic = 'green-trips' GROUP BY ride_messages.msg_value)
+  WHERE json_type(msg_value) = 'OBJECT')
+WHERE lpep_pickup_datetime IS NOT NULL"""
+
 DECODE_RIDE_MESSAGES_SQL = f"""
 SELECT PULocationID, DOLocationID, trip_distance, total_amount, tpep_pickup_datetime, event_timestamp
 FROM ({RIDES_DECODED})"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.text import decimal_point_text, plain_number_text
 from ridelake.plans import maintenance
 from ridelake.sinks import incremental, partitioned
+from ridelake.sinks.tables import publish_table
 from ridelake.streaming import decode
 from ridelake.streaming.sinks import EpochAppendSink, KeyedLogSink
 
@@ -51,8 +52,9 @@ def test_high_water_mark_is_no_local_time(spark, zone):
 def test_second_widening_keeps_the_first(spark, scratch):
     path = f"{scratch}/wide"
     spark.createDataFrame([(1,)], "a int").write.parquet(path)
-    incremental.append_new_columns(spark, spark.createDataFrame([(2, 3)], "a int, b int"), path)
-    table = incremental.append_new_columns(spark, spark.createDataFrame([(4, 5)], "a int, c int"), path)
+    publish_table(spark, "twice_widened", path)
+    incremental.append_new_columns(spark, spark.createDataFrame([(2, 3)], "a int, b int"), "twice_widened")
+    table = incremental.append_new_columns(spark, spark.createDataFrame([(4, 5)], "a int, c int"), "twice_widened")
     assert sorted(table.columns) == ["a", "b", "c"]
     assert {tuple(r[c] for c in "abc") for r in table.collect()} == {(1, None, None), (2, 3, None), (4, None, 5)}
 
@@ -60,6 +62,7 @@ def test_second_widening_keeps_the_first(spark, scratch):
 NOT_ONE_OBJECT = [
     '{"trip_distance": 6} more', '{"trip_distance": 6}{"trip_distance": 6}', '{"trip_distance": 6},{"trip_distance": 6}',
     "{'trip_distance': 6}", '[{"trip_distance": 6}]', "null", "1", '"x"', "", '{"trip_distance": 6', '{"trip_distance": 6}}', None,
+    '{"trip_distance": 6},{}]', '{"trip_distance": NaN}', '{"trip_distance": 6},{"end": 1}]', '{"trip_distance": -Infinity}',
 ]
 
 
@@ -69,7 +72,7 @@ def test_only_whole_objects_count(spark):
     parsed = decode.with_object(frame, ["trip_distance"])
     assert {r.msg_value for r in parsed.where("_p IS NOT NULL").collect()} == set(objects)
     assert tuple(decode.count_long_trips(frame).first()) == (len(objects) + len(NOT_ONE_OBJECT), 2)
-    for bad in NOT_ONE_OBJECT[:2]:
+    for bad in (*NOT_ONE_OBJECT[:2], *NOT_ONE_OBJECT[-4:]):
         with pytest.raises(Exception, match="malformed ride message"):
             decode.decode_rides(spark.createDataFrame([(bad,)], "msg_value string")).collect()
 

@@ -11,7 +11,7 @@ import pytest
 
 from ridelake.plans import maintenance as mt
 from ridelake.plans import maintenance_sql as msql
-from ridelake.sinks import incremental
+from ridelake.sinks import incremental, partitioned
 from tests.sql_compare import assert_same_rows, duck
 
 CASES = [
@@ -81,3 +81,25 @@ def test_snapshot_history(spark):
         (3, "changed", d20, d21),
         (4, "new", d20, d21),
     }
+
+
+def test_rows_outside_the_interval_are_refused(spark, scratch):
+    rows = [(i, dt.datetime(2020, m, 5)) for i, m in enumerate((3, 3, 4, 4))]
+    table = incremental.with_pickup_month(spark.createDataFrame(rows, "id int, pickup_datetime timestamp_ntz"), "pickup_datetime")
+    partitioned.create_partitioned_table(spark, "strays", table, f"{scratch}/table", "pickup_month")
+    march = (dt.date(2020, 3, 1), dt.date(2020, 4, 1))
+    for stray in (dt.datetime(2020, 4, 9), None):
+        batch = spark.createDataFrame([(9, dt.datetime(2020, 3, 9)), (10, stray)], "id int, pickup_datetime timestamp_ntz")
+        with pytest.raises(incremental.OutsideInterval):
+            mt.replace_interval_in(spark, "strays", batch, *march, f"{scratch}/staging")
+    with pytest.raises(partitioned.UnexpectedPartitions):
+        partitioned.replace_partitions(spark, "strays", table, "pickup_month", [march[0]], f"{scratch}/staging")
+    assert sorted(r.id for r in spark.table("strays").collect()) == [0, 1, 2, 3]
+
+
+def test_added_columns_stay_in_the_table(spark, odd):
+    mt.append_with_new_columns(spark, odd)
+    plain = spark.newSession().table("widened_yellow_trips")
+    assert plain.columns[-1] == "airport_fee"
+    assert plain.where("airport_fee IS NOT NULL AND source_file LIKE '%2020-%'").count() > 0
+    assert plain.where("airport_fee IS NOT NULL AND source_file LIKE '%2019-%'").count() == 0

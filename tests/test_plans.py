@@ -29,7 +29,7 @@ def test_monthly_load_limits_copies_before_shuffling(spark, sf001):
     raw = read_table(spark, sf001, "yellow_trips")
     plan = plan_of(monthly_load.new_rows(monthly_load.prepare_batch(raw, "yellow"), None, "yellow"))
     assert "WindowGroupLimit" in plan
-    assert "partial_min" in plan
+    assert plan.count("+- Window ") == 1
 
 
 def test_least_frequent_zones_count_before_joining(spark, sf001):
