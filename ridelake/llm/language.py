@@ -30,6 +30,7 @@ STEPS, BATCH = 600, 256
 #: Bytes that the network reads at once; longer words are read in pieces.
 SPAN = 24
 EMBEDDING, HIDDEN = 12, 12
+TEXTS_AT_ONCE = 1024
 UNKNOWN = "und"
 
 
@@ -171,12 +172,24 @@ class ByteTagger:
                 p -= (rate * m / (np.sqrt(s) + 1e-8)).astype(np.float32)
 
 
+def _cut(word: bytes) -> list[bytes]:
+    """A word in pieces of up to ``SPAN`` bytes that hold whole characters."""
+    pieces, start = [], 0
+    while len(word) - start > SPAN:
+        end = start + SPAN
+        while word[end] & 0xC0 == 0x80:
+            end -= 1
+        pieces.append(word[start:end])
+        start = end
+    return [*pieces, word[start:]]
+
+
 def word_pieces(text: bytes) -> list[bytes]:
-    """A text's words, long ones in pieces of ``SPAN`` bytes."""
+    """A text's words, long ones in pieces."""
     words = text.split()
     if max(map(len, words), default=0) <= SPAN:
         return words
-    return [w[i : i + SPAN] for w in words for i in range(0, len(w), SPAN)]
+    return [piece for word in words for piece in (_cut(word) if len(word) > SPAN else (word,))]
 
 
 def fair_share(sizes: list[int], most: int) -> int:
@@ -226,9 +239,10 @@ def train_tagger(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, words:
     labels = sorted(counts["lang"].unique())
     tagger = ByteTagger(labels)
     if len(labels) > 1:
-        known = [w.encode()[:SPAN] for w in counts["word"]]
-        targets = counts["lang"].map({x: i for i, x in enumerate(labels)}).to_numpy()
-        weights = np.sqrt(counts["count"].to_numpy(float))
+        cut = [_cut(w.encode()) for w in counts["word"]]
+        known, times = [piece for pieces in cut for piece in pieces], [len(pieces) for pieces in cut]
+        targets = counts["lang"].map({x: i for i, x in enumerate(labels)}).to_numpy().repeat(times)
+        weights = np.sqrt(counts["count"].to_numpy(float)).repeat(times)
         share = np.bincount(targets, weights)
         tagger.train(known, targets, weights / share[targets], steps)
     return tagger
@@ -240,7 +254,7 @@ def predict(text: Column, tagger: ByteTagger) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def pooled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in (b.iloc[i : i + TEXTS_AT_ONCE] for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             known = known_words(key, lambda: np.empty((0, len(labels)), np.float32))
             found, positions = [], np.empty(len(texts))
             for i, value in enumerate(texts):
@@ -267,16 +281,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def identify_languages(documents: DataFrame) -> DataFrame:
-    """Add ``held_out``, ``lang_pred`` and ``score`` to ``documents``, having learned from the others' labels."""
+def with_language(documents: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the ``lang`` and ``score`` of every text, learned from the labels of documents that are not held out."""
     tagger = train_tagger(documents.where(~held_out(F.col("doc_id"))))
-    return (
-        documents.withColumn("held_out", held_out(F.col("doc_id")))
-        .withColumn("_found", predict(F.col("text"), tagger))
-        .withColumn("lang_pred", F.col("_found")["lang"])
-        .withColumn("score", F.col("_found")["score"])
-        .drop("_found")
-    )
+    return documents.withColumn(name, predict(F.col("text"), tagger))
+
+
+def identify_languages(documents: DataFrame) -> DataFrame:
+    """Add ``held_out``, ``lang_pred`` and ``score`` to ``documents``; columns of these names are replaced."""
+    found = with_language(documents, "_found").withColumn("held_out", held_out(F.col("doc_id")))
+    return found.withColumn("lang_pred", F.col("_found")["lang"]).withColumn("score", F.col("_found")["score"]).drop("_found")
 
 
 def predict_languages(spark: SparkSession, raw: str) -> DataFrame:

@@ -15,12 +15,14 @@ an end id, so NULL and empty texts have one token.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.ordering import NULL_KEY, stored, with_blocks
-from ridelake.llm.words import known_words
+from ridelake.llm.words import forget_words, known_words
 from ridelake.session import work_dir
 from ridelake.sources.tables import read_table
 
@@ -36,7 +38,10 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 #: The tokenizer is slow, so a worker keeps more words than usual.
 KEPT_WORDS = 400_000
+TEXTS_AT_ONCE = 1024
 _COMMA, _STOP = re.compile(rb",(?<=[a-z],)(?=\s)"), re.compile(rb"\.(?<=[a-z]\.)(?=\s)")
+#: A word that the tokenizer leaves whole.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
 #: How the tokenizer cuts a word of ASCII characters.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
@@ -50,9 +55,29 @@ _HEAD = "<4sIQQIII"
 _MAGIC = b"TIDS"
 
 
+#: The rules for which :class:`WordTokenizer` takes words one by one.
+_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
+
 class WordTokenizer:
     """A tokenizer whose ids depend on one word at a time, so each distinct word is encoded once.
 
+    With other rules than ``_RULES``, a whole text counts as one word.
+
     Words in Latin letters are cut as the tokenizer's own rules cut them and
     encoded many at a time.  An id that ends a piece carries the suffix
     ``</w>`` in the vocabulary.  Other words go through the tokenizer whole.
@@ -66,43 +91,57 @@ class WordTokenizer:
         self.bare.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
+        rules = json.loads(definition)
+        self.by_word = all(rules[part] == rule for part, rule in _RULES.items())
         vocabulary = self.whole.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    @staticmethod
-    def words(text: str) -> list[bytes]:
+    def words(self, text: str) -> list[bytes]:
         """A text's words, in lower case and with a comma or full stop apart from the letters before it.
 
         The tokenizer does both itself, so the ids stay the same and fewer
         words differ.  Texts with control strings or combining marks keep their case.
         """
         raw = text.encode()
+        if not self.by_word:
+            return [raw]
         if b"<|" not in raw and b"\xcc" not in raw:
             raw = _STOP.sub(b" .", _COMMA.sub(b" ,", raw.lower()))
         return raw.split()
 
     def _parts(self, word: str) -> list[str] | None:
         """What the tokenizer encodes by itself within a word; None if only it can tell."""
+        if not self.by_word:
+            return None
         if word.isalpha() and max(word) <= "\xff":
             return [word.lower()]
         return _PARTS.findall(word.lower()) if word.isascii() and word.isprintable() and "<|" not in word else None
 
+    def _separately(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts that the tokenizer would encode by themselves."""
+        found: list[bytes] = []
+        for i in range(0, len(parts), 10_000):
+            encoded = self.bare.encode_batch_fast([" ".join(parts[i : i + 10_000])], add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, np.uint32)
+            stops = ((np.nonzero(self.ends[ids])[0] + 1) * 4).tolist()
+            raw = ids.tobytes()
+            found += [raw[a:b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
+        return found
+
     def ids(self, words: list[bytes]) -> list[bytes]:
         """The ids of every word as bytes of 32-bit numbers."""
         texts = [w.decode() for w in words]
-        cut = [self._parts(t) for t in texts]
+        plain = [self.by_word and _PLAIN.fullmatch(t) is not None for t in texts]
+        ready = iter(self._separately(list(compress(texts, plain))))
+        odd = [t for t, simple in zip(texts, plain, strict=True) if not simple]
+        cut = [self._parts(t) for t in odd]
         distinct = list(dict.fromkeys(part for parts in cut if parts for part in parts))
-        known: dict[str, bytes] = {}
-        for i in range(0, len(distinct), 10_000):
-            some = distinct[i : i + 10_000]
-            found = np.array(self.bare.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
-            stops = ((np.nonzero(self.ends[found])[0] + 1) * 4).tolist()
-            raw = found.tobytes()
-            known.update(zip(some, (raw[a:b] for a, b in zip([0, *stops[:-1]], stops, strict=True)), strict=True))
-        rest = self.whole.encode_batch([t for t, parts in zip(texts, cut, strict=True) if parts is None], add_special_tokens=False)
+        known = dict(zip(distinct, self._separately(distinct), strict=True))
+        rest = self.whole.encode_batch_fast([t for t, parts in zip(odd, cut, strict=True) if parts is None], add_special_tokens=False)
         others = (np.array(e.ids, np.uint32).tobytes() for e in rest)
-        return [next(others) if parts is None else b"".join([known[part] for part in parts]) for parts in cut]
+        others = iter([next(others) if parts is None else b"".join([known[part] for part in parts]) for parts in cut])
+        return [next(ready if simple else others) for simple in plain]
 
 
 def token_ids(text: Column, definition: str, end: int = END_ID) -> Column:
@@ -112,7 +151,7 @@ def token_ids(text: Column, definition: str, end: int = END_ID) -> Column:
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             known = known_words(key, lambda: (WordTokenizer(definition), []), KEPT_WORDS)
             tokenizer, values = known.values
             rows = [list(map(known.__getitem__, tokenizer.words(t))) for t in texts.to_pylist()]
@@ -229,6 +268,7 @@ def unpack_blocks(raw: bytes, table: Frequencies) -> Iterator[tuple[int, np.ndar
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_words()  # This worker may have encoded before.
     sums = np.zeros(0, np.int64)
     for batch in batches:
         found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(sums))
@@ -258,6 +298,7 @@ def write_token_files(documents: DataFrame, path: str, definition: str) -> None:
     spark.createDataFrame(slots, "id long, slots long").coalesce(1).write.parquet(f"{path}/frequencies")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         shard, start, documents, rows, size = None, 0, [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -292,6 +333,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     table = Frequencies(slots["id"].to_numpy("int64"), slots["slots"].to_numpy("int64"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             for raw in batch.column(0):
                 for start, documents, lengths, ids in unpack_blocks(raw.as_py(), table):

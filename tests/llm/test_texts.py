@@ -134,6 +134,25 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, documents, nothing, scratch
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_other_tokenizers_take_whole_texts():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    ours, theirs = token_files.WordTokenizer(definition), Tokenizer.from_str(definition)
+    for text in ("Two  words, and\nmore.", "don't"):
+        (ids,) = ours.ids(ours.words(text))
+        assert np.frombuffer(ids, np.uint32).tolist() == theirs.encode(text, add_special_tokens=False).ids
+
+
+def test_long_words_are_cut_between_characters():
+    text = "\u4e00" * 30 + " ab " + "\u00e9" * 13
+    pieces = language.word_pieces(text.encode())
+    assert b"".join(pieces).decode() == text.replace(" ", "") and max(map(len, pieces)) <= language.SPAN
+    assert all(piece.decode() for piece in pieces)
+
+
 def test_blocks_decode_from_every_checkpoint():
     ids = np.random.default_rng(0).zipf(1.3, 300_000) % 5000
     values, counts = np.unique(ids, return_counts=True)
