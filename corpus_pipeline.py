@@ -17,8 +17,8 @@ from ridelake.sources.tables import read_table
 
 def with_known_language(spark: SparkSession, docs: DataFrame, raw: str) -> DataFrame:
     """Documents whose text has a language; those without a letter go."""
-    found = language.identify_languages(docs)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.with_language(docs, "_language")
+    return found.where(F.col("_language")["lang"] != language.UNKNOWN).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, raw: str) -> DataFrame:
