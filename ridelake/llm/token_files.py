@@ -36,9 +36,9 @@ from ridelake.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-#: The tokenizer is slow, so a worker keeps more words than usual.
-KEPT_WORDS = 400_000
-TEXTS_AT_ONCE = 1024
+#: The tokenizer is slow, so a worker keeps the ids of many words.
+KEPT_WORDS = 700_000
+TEXTS_AT_ONCE = 512
 _COMMA, _STOP = re.compile(rb",(?<=[a-z],)(?=\s)"), re.compile(rb"\.(?<=[a-z]\.)(?=\s)")
 #: A word that the tokenizer leaves whole.
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
@@ -84,10 +84,10 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.whole, self.bare = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        self.bare.normalizer = normalizers.Sequence([])
+        self.whole = Tokenizer.from_str(definition)
+        self.bare = Tokenizer(self.whole.model)
         self.bare.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
@@ -151,13 +151,17 @@ def token_ids(text: Column, definition: str, end: int = END_ID) -> Column:
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer, known = WordTokenizer(definition), known_words(key, dict).values
         for texts in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
-            known = known_words(key, lambda: (WordTokenizer(definition), []), KEPT_WORDS)
-            tokenizer, values = known.values
-            rows = [list(map(known.__getitem__, tokenizer.words(t))) for t in texts.to_pylist()]
-            if known.fresh:
-                values += tokenizer.ids(known.take_fresh())
-            yield pa.array([b"".join(map(values.__getitem__, r)) + last for r in rows], pa.binary())
+            rows = [tokenizer.words(t) for t in texts.to_pylist()]
+            distinct = set().union(*rows)
+            new = list(distinct.difference(known))
+            if len(known) + len(new) > KEPT_WORDS:
+                still = {word: known[word] for word in distinct if word in known}
+                known.clear()
+                known.update(still)
+            known.update(zip(new, tokenizer.ids(new), strict=True))
+            yield pa.array([b"".join(map(known.__getitem__, r)) + last for r in rows], pa.binary())
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -271,7 +275,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     forget_words()  # This worker may have encoded before.
     sums = np.zeros(0, np.int64)
     for batch in batches:
-        found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(sums))
+        column = batch.column(0)
+        ends = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, 4 * column.offset)
+        found = np.bincount(np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view("<u4"), minlength=len(sums))
         found[: len(sums)] += sums
         sums = found
     ids = np.nonzero(sums)[0]
