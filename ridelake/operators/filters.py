@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,14 +61,12 @@ def month_of_file(name: str | None) -> dt.date | None:
     return dt.date(int(m.group(1)), int(m.group(2)), 1) if m else None
 
 
-def where_files(df: DataFrame, keep: Callable[[dt.date | None], bool], col: str = "source_file") -> DataFrame:
-    """Rows of the monthly files whose month satisfies ``keep``.
+def where_files(df: DataFrame, service: str, periods: Sequence[str], col: str = "source_file") -> DataFrame:
+    """Rows of a service's monthly files of the given years or months (``'2019'``, ``'2020-03'``).
 
-    The distinct file names are read first (one small aggregate over a
-    dictionary-encoded column, bounded by the number of files), then the
-    rows are selected with ``IN (...)`` on the names, which Parquet pushes
-    into the scan: row groups of other files are skipped.
+    Files are named ``<service>_tripdata_<yyyy-MM>...``.  The beginnings of
+    the names are pushed into the Parquet scan, which skips the row groups of
+    other files; nothing is read before the query itself.
     """
-    names = [r[0] for r in df.select(col).distinct().collect()]
-    chosen = sorted(n for n in names if n is not None and keep(month_of_file(n)))
-    return df.where(F.col(col).isin(chosen)) if chosen else df.limit(0)
+    matches = [F.col(col).startswith(f"{service}_tripdata_{period}") for period in periods]
+    return df.where(reduce(lambda a, b: a | b, matches, F.lit(False)))

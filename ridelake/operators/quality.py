@@ -9,13 +9,14 @@ task), and the one-row result is unpivoted into a row per check.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import duration_seconds, ntz_literal
+from ridelake.sinks.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,8 @@ def row_count_positive() -> Check:
     return Check("row_count_positive", None, F.when(F.count(F.lit(1)) == 0, 1).otherwise(0))
 
 
-def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate all ``checks`` in one pass; one result row per check."""
-    counts = df.agg(*[c.violations.cast("bigint").alias(f"_v{i}") for i, c in enumerate(checks)])
+def _results(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per check from one row of violation counts."""
     rows = F.array(
         *[
             F.struct(
@@ -78,10 +78,29 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
             for i, c in enumerate(checks)
         ]
     )
-    return (
-        counts.select(F.inline(rows))
-        .withColumn("passed", F.col("violations") == 0)
-    )
+    return counts.select(F.inline(rows)).withColumn("passed", F.col("violations") == 0)
+
+
+def _violations(checks: Sequence[Check]) -> list[Column]:
+    return [c.violations.cast("bigint").alias(f"_v{i}") for i, c in enumerate(checks)]
+
+
+def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate all ``checks`` in one pass; one result row per check."""
+    return _results(df.agg(*_violations(checks)), checks)
+
+
+def write_checked(df: DataFrame, path: str, checks: Sequence[Check]) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and count violations while its rows pass; returns the results.
+
+    The stored table is not read again.  Checks that need distinct values
+    can't be counted on the way; use :func:`run_checks` for those.
+    """
+    seen = Observation()
+    write_table(df.observe(seen, *_violations(checks)), path)
+    schema = ", ".join(f"_v{i} bigint" for i in range(len(checks)))
+    found = seen.get
+    return _results(df.sparkSession.createDataFrame([tuple(found[f"_v{i}"] for i in range(len(checks)))], schema), checks)
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -104,14 +123,19 @@ def check_accepted_values(df: DataFrame, allowed: dict[str, Iterable]) -> DataFr
     return run_checks(df, [accepted_values(c, v) for c, v in allowed.items()])
 
 
-def check_scalar(df: DataFrame, name: str, actual: Column, expected) -> DataFrame:
-    """Compare an aggregate with an expected value; NULL equals only NULL."""
-    return df.agg(actual.cast("bigint").alias("actual")).select(
-        F.lit(name).alias("check"),
-        "actual",
-        F.lit(expected).cast("bigint").alias("expected"),
-        F.col("actual").eqNullSafe(F.lit(expected).cast("bigint")).alias("passed"),
-    )
+def check_scalars(df: DataFrame, expected: Mapping[str, tuple[Column, int | None]]) -> DataFrame:
+    """Compare aggregates with their expected values in one pass; NULL equals only NULL."""
+    actual = df.agg(*[value.cast("bigint").alias(name) for name, (value, _) in expected.items()])
+    rows = [
+        F.struct(F.lit(name).alias("check"), F.col(name).alias("actual"), F.lit(wanted).cast("bigint").alias("expected"))
+        for name, (_, wanted) in expected.items()
+    ]
+    return actual.select(F.inline(F.array(*rows))).withColumn("passed", F.col("actual").eqNullSafe(F.col("expected")))
+
+
+def check_scalar(df: DataFrame, name: str, actual: Column, expected: int | None) -> DataFrame:
+    """Compare one aggregate with an expected value."""
+    return check_scalars(df, {name: (actual, expected)})
 
 
 def check_no_rows(violating: DataFrame, name: str) -> DataFrame:

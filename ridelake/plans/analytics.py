@@ -96,7 +96,7 @@ def trips_per_service(spark: SparkSession, root: str) -> DataFrame:
 def _fhv_staged(spark: SparkSession, root: str, year: int | None) -> DataFrame:
     fhv = read_table(spark, root, FHV)
     if year is not None:
-        fhv = filters.where_files(fhv, lambda month: month is not None and month.year == year)
+        fhv = filters.where_files(fhv, "fhv", [str(year)])
     return staging.stage_fhv(fhv)
 
 

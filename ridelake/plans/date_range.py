@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import trip_hash
@@ -151,12 +151,6 @@ class NothingToLoad(RuntimeError):
 # ---------------------------------------------------------------- transformations
 
 
-def select_month_files(raw: DataFrame, months: Sequence[dt.date]) -> DataFrame:
-    """Rows of the monthly files (``source_file``) of the given months."""
-    wanted = set(months)
-    return filters.where_files(raw, lambda month: month in wanted)
-
-
 def to_ingest_layout(raw: DataFrame, taxi_type: str) -> DataFrame:
     """Snake-case names, 64-bit codes and a ``taxi_type`` tag."""
     renamed = raw.withColumnsRenamed({k: v for k, v in INGEST_RENAMES.items() if k in raw.columns})
@@ -168,8 +162,8 @@ def to_ingest_layout(raw: DataFrame, taxi_type: str) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, root: str, start: dt.date, end: dt.date, taxi_types: Sequence[str]) -> DataFrame:
     """All rows of the selected monthly files of every taxi type, one layout."""
-    months = months_in_range(start, end)
-    frames = [to_ingest_layout(select_month_files(read_table(spark, root, _TABLES[t]), months), t) for t in taxi_types]
+    months = [f"{month:%Y-%m}" for month in months_in_range(start, end)]
+    frames = [to_ingest_layout(filters.where_files(read_table(spark, root, _TABLES[t]), t, months), t) for t in taxi_types]
     combined = unions.union_all_columns(frames)
     return combined.select(
         *[(F.col(c) if c in combined.columns else F.lit(None)).cast(t).alias(c) for c, t in INGEST_COLUMNS]
@@ -214,27 +208,28 @@ def clean(raw: DataFrame, payments: DataFrame, start, end, taxi_type: str = "yel
     return joins.enrich_payment_name(unique, payments).select(*CLEAN_COLUMNS)
 
 
-def clean_checks(clean_trips: DataFrame) -> DataFrame:
-    """All declared checks of the clean-trip table in one pass (25 rows)."""
-    checks = (
-        [quality.not_null(c) for c in CLEAN_NOT_NULL]
-        + [quality.non_negative(c) for c in CLEAN_NON_NEGATIVE]
-        + [quality.row_count_positive()]
-    )
-    return quality.run_checks(clean_trips, checks)
-
-
-def window_scalar_checks(clean_trips: DataFrame, report: DataFrame, start, end) -> DataFrame:
-    """Whole-table expectations of a date-range run (three rows)."""
-    in_window = filters.filter_time_window(clean_trips, "pickup_datetime", start, end)
-    return (
-        quality.check_scalar(in_window, "trips_in_window", F.when(F.count(F.lit(1)) > 0, 1).otherwise(0), 1)
-        .unionByName(quality.check_scalar(report, "report_not_empty", F.when(F.count(F.lit(1)) > 0, 1).otherwise(0), 1))
-        .unionByName(
-            quality.check_scalar(
-                report, "more_than_one_day", F.when(F.count_distinct("trip_date") > 1, 1).otherwise(0), 1
-            )
-        )
+def clean_checks() -> list[quality.Check]:
+    """The 25 declared checks of the clean-trip table."""
+    return [
+        *(quality.not_null(c) for c in CLEAN_NOT_NULL),
+        *(quality.non_negative(c) for c in CLEAN_NON_NEGATIVE),
+        quality.row_count_positive(),
+    ]
+
+
+def window_scalar_checks(report: DataFrame) -> DataFrame:
+    """Whole-table expectations of a date-range run (three rows), from its daily report."""
+
+    def yes(condition: Column) -> Column:
+        return F.when(condition, 1).otherwise(0)
+
+    return quality.check_scalars(
+        report,
+        {
+            "trips_in_window": (yes(F.sum("trip_count") > 0), 1),
+            "report_not_empty": (yes(F.count(F.lit(1)) > 0), 1),
+            "more_than_one_day": (yes(F.count_distinct("trip_date") > 1), 1),
+        },
     )
 
 
@@ -327,9 +322,9 @@ def refresh_date_range(
     ingest_trips_date_range(spark, root, start, end, taxi_types, paths["raw_trips"])
     payments = load_payment_lookup(spark, root, paths["payment_lookup"])
     raw = spark.read.parquet(paths["raw_trips"])
-    write_table(clean(raw, payments, start, end, taxi_type), paths["clean_trips"])
+    results = quality.write_checked(clean(raw, payments, start, end, taxi_type), paths["clean_trips"], clean_checks())
     clean_trips = spark.read.parquet(paths["clean_trips"])
-    write_table(clean_checks(clean_trips), paths["clean_trips_checks"])
+    write_table(results, paths["clean_trips_checks"])
     checks = spark.read.parquet(paths["clean_trips_checks"])
     failed = checks.where(~F.col("passed")).collect()
     write_table(aggregates.daily_trips_report(clean_trips, start, end), paths["daily_trips_report"])
@@ -342,17 +337,15 @@ def clean_trips(
     spark: SparkSession, root: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
     taxi_type: str = "yellow", target: str | None = None,
 ) -> DataFrame:
-    """Replace the clean trip table of a window, then run its declared checks on it.
+    """Replace the clean trip table of a window and run its declared checks while it is written.
 
     Returns the stored table.  The check results are stored beside it, as
     ``<target>_checks``; failed ones do not undo the write.
     """
     configure(spark)
     target = (target or f"{work_dir(spark, 'clean')}/clean_trips").rstrip("/")
-    write_table(clean_window(spark, root, start, end, taxi_type), target)
-    stored = spark.read.parquet(target)
-    write_table(clean_checks(stored), f"{target}_checks")
-    return stored
+    write_table(quality.write_checked(clean_window(spark, root, start, end, taxi_type), target, clean_checks()), f"{target}_checks")
+    return spark.read.parquet(target)
 
 
 def clean_trips_check_results(
@@ -360,7 +353,7 @@ def clean_trips_check_results(
 ) -> DataFrame:
     """Results of every declared clean-trip check for a window, in one pass."""
     configure(spark)
-    return clean_checks(clean_window(spark, root, start, end))
+    return quality.run_checks(clean_window(spark, root, start, end), clean_checks())
 
 
 def daily_trips_report(
@@ -389,4 +382,4 @@ def scalar_check(
     """Whole-table expectations of the clean trips and report of a window."""
     configure(spark)
     cleaned = clean_window(spark, root, start, end)
-    return window_scalar_checks(cleaned, aggregates.daily_trips_report(cleaned, start, end), start, end)
+    return window_scalar_checks(aggregates.daily_trips_report(cleaned, start, end))

@@ -29,7 +29,7 @@ def facts_of_year(spark: SparkSession, root: str, year: int | None) -> DataFrame
 
     def raw(name: str) -> DataFrame:
         df = read_table(spark, root, name)
-        return df if year is None else filters.where_files(df, lambda m: m is not None and m.year == year)
+        return df if year is None else filters.where_files(df, name.removesuffix("_trips"), [str(year)])
 
     unioned = unions.union_services(staging.stage_green(raw(GREEN)), staging.stage_yellow(raw(YELLOW)))
     conformed = warehouse.conform_trips(unioned, read_table(spark, root, PAYMENTS))
@@ -58,7 +58,7 @@ def append_with_new_columns(spark: SparkSession, root: str, target: str | None =
     yellow = read_table(spark, root, YELLOW)
 
     def of_year(year: int) -> DataFrame:
-        return filters.where_files(yellow, lambda m: m is not None and m.year == year)
+        return filters.where_files(yellow, "yellow", [str(year)])
 
     write_table(of_year(2019).drop("airport_fee"), target)
     publish_table(spark, name, target)
@@ -159,7 +159,7 @@ def delete_insert_by_key(
     target = (target or work_dir(spark, "reload")).rstrip("/")
     name = "maintained_yellow_files"
     yellow = read_table(spark, root, YELLOW)
-    stored = filters.where_files(yellow, lambda m: m is not None and m.year == 2019)
+    stored = filters.where_files(yellow, "yellow", ["2019"])
     partitioned.create_partitioned_table(spark, name, stored, f"{target}/{name}/build={uuid.uuid4().hex}", "source_file")
     batch = yellow.where(F.col("source_file").isin(list(batch_files)))
     return reload_files_in(spark, name, batch, f"{target}/staging").select(*yellow.columns)

@@ -19,7 +19,7 @@ from ridelake.session import configure, work_dir
 from ridelake.sources.tables import MESSAGES, YELLOW, read_table
 from ridelake.streaming import decode, lateness, sessions, windows
 from ridelake.streaming.sinks import EpochAppendSink, KeyedLogSink
-from ridelake.streaming.topics import GREEN_TRIPS, RIDES, read_message_stream, read_messages
+from ridelake.streaming.topics import FILES_PER_TRIGGER, GREEN_TRIPS, RIDES, read_message_stream, read_messages
 
 MESSAGE_FILES = f"{MESSAGES}.parquet"
 CHECKPOINT_INTERVAL = "10 seconds"
@@ -275,7 +275,7 @@ def run_five_minute_zone_counts(
     sink: EpochAppendSink,
     checkpoint: str,
     file_glob: str = MESSAGE_FILES,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
     close_at_end: bool = True,
 ) -> StreamingQuery:

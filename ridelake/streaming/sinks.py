@@ -6,10 +6,11 @@ as the latest row per key.  A batch replayed after a failure overwrites
 its own folder, so the sink is idempotent and the stream exactly-once
 end to end; a restart, even in a new process, needs only the folder and
 the stream's checkpoint.  The latest-row read touches only the sink's own
-rows, which number one or two per window, not the input events, and
-:meth:`KeyedLogSink.compact` bounds it further: it writes the table as a
-snapshot after the latest batch, and reads then skip every older folder
-(they can be expired by a retention policy).
+rows, which number one or two per window, not the input events.  Every
+``compact_every`` batches the sink also writes the whole table as a
+snapshot, and reads skip every older folder (they can be expired by a
+retention policy), so they open a bounded number of folders however long
+the stream has run.
 """
 
 from __future__ import annotations
@@ -78,16 +79,19 @@ class KeyedLogSink:
     BATCH = "_batch"
     SNAPSHOT_KIND = 9
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 100):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def _write(self, rows: DataFrame, batch_id: int, kind: int) -> None:
         _write_unless_empty(rows, f"{self.path}/{self.BATCH}={batch_id:015d}-{kind}")
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Write one micro-batch's rows (replacing an earlier attempt of the same batch)."""
+        """Write one micro-batch's rows (replacing an earlier attempt of the same batch), and a snapshot when one is due."""
         self._write(batch, epoch_id, 0)
+        if epoch_id % self.compact_every == self.compact_every - 1:
+            self.compact(batch.sparkSession, batch.schema)
 
     def write_after(self, rows: DataFrame, epoch_id: int) -> None:
         """Write rows that follow micro-batch ``epoch_id`` and precede the next one."""
@@ -104,19 +108,20 @@ class KeyedLogSink:
         ids = [int(name.split("-")[0]) for name in self._folders(rows.sparkSession)]
         self._write(rows, max(ids, default=-1) + 1, 0)
 
-    def read(self, spark, schema: T.StructType) -> DataFrame:
-        """The table: for every key, its row from the latest batch that wrote it.
-
-        Only the newest snapshot and the batches after it are read.
-        """
+    def live_folders(self, spark) -> list[str]:
+        """The newest snapshot and the batches after it."""
         folders = self._folders(spark)
+        snapshots = [b for b in folders if b.endswith(f"-{self.SNAPSHOT_KIND}")]
+        return [b for b in folders if b >= max(snapshots, default="")]
+
+    def read(self, spark, schema: T.StructType) -> DataFrame:
+        """The table: for every key, its row from the latest batch that wrote it."""
+        folders = self.live_folders(spark)
         if not folders:
             return spark.createDataFrame([], schema)
         logged = T.StructType([*schema.fields, T.StructField(self.BATCH, T.StringType())])
-        df = spark.read.schema(logged).parquet(self.path)
-        snapshots = [b for b in folders if b.endswith(f"-{self.SNAPSHOT_KIND}")]
-        if snapshots:
-            df = df.where(F.col(self.BATCH) >= F.lit(max(snapshots)))
+        paths = [f"{self.path}/{self.BATCH}={name}" for name in folders]
+        df = spark.read.schema(logged).option("basePath", self.path).parquet(*paths)
         latest = Window.partitionBy(*self.keys).orderBy(F.col(self.BATCH).desc())
         return (
             df.withColumn("_rank", F.row_number().over(latest))

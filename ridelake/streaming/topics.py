@@ -22,6 +22,9 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+#: Limits of one micro-batch.
+FILES_PER_TRIGGER, OFFSETS_PER_TRIGGER = 1000, 50_000_000
+
 RIDES = "rides"
 GREEN_TRIPS = "green-trips"
 
@@ -47,17 +50,24 @@ def read_message_stream(
     folder: str,
     topic: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Captured message files of ``topic`` as a stream; new files are new input."""
+    """Captured message files of ``topic`` as a stream; new files are new input.
+
+    Files are taken in order of arrival, a limited number per micro-batch,
+    so draining a long backlog needs no more memory than keeping up.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).where(F.col("topic") == topic)
+    limited = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return limited.parquet(folder).where(F.col("topic") == topic)
 
 
 def read_kafka_stream(
-    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int = OFFSETS_PER_TRIGGER,
 ) -> DataFrame:
     """A Kafka topic as a stream (needs the Kafka connector on the classpath)."""
     raw = (
@@ -65,6 +75,7 @@ def read_kafka_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         .load()
     )
     return _from_kafka(raw)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from ridelake.operators import quality
 from ridelake.plans import date_range as drp
 from ridelake.plans import date_range_sql as dsql
 from tests.sql_compare import assert_same_rows, duck
@@ -54,4 +55,4 @@ def test_clean_trips_keep_their_check_results(spark, odd, scratch):
     trips = drp.clean_trips(spark, odd, target=f"{scratch}/clean_trips")
     checks = spark.read.parquet(f"{scratch}/clean_trips_checks")
     assert checks.count() == 25
-    assert Counter(checks.collect()) == Counter(drp.clean_checks(trips).collect())
+    assert Counter(checks.collect()) == Counter(quality.run_checks(trips, drp.clean_checks()).collect())

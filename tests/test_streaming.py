@@ -238,8 +238,38 @@ def test_keyed_log_sink_compaction(spark, scratch):
     sink.write_batch(spark.createDataFrame([(3, 31)], schema), 3)
     got = sorted(map(tuple, sink.read(spark, spark.createDataFrame([], schema).schema).collect()))
     assert got == [(1, 11), (2, 21), (3, 31)]
-    plan = sink.read(spark, spark.createDataFrame([], schema).schema)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(_batch" in plan
+    assert len(sink.live_folders(spark)) == 3
+
+
+def test_reads_open_few_folders_of_a_long_stream(spark, scratch):
+    from ridelake.streaming.sinks import KeyedLogSink
+
+    # Made-up counts: one key per micro-batch, each key written again five batches later.
+    sink = KeyedLogSink(f"{scratch}/sink", ["k"], compact_every=6)
+    for batch in [*range(23), 22, 23, 23, 24]:
+        sink.write_batch(spark.createDataFrame([(batch % 5, batch)], "k int, v int"), batch)
+        assert len(sink.live_folders(spark)) <= 6
+    rows = sink.read(spark, spark.createDataFrame([], "k int, v int").schema).collect()
+    assert sorted(map(tuple, rows)) == [(k, 20 + k) for k in range(5)]
+
+
+def test_a_backlog_is_drained_in_limited_batches(spark, scratch):
+    from ridelake.streaming.topics import MESSAGE_SCHEMA, RIDES, read_message_stream
+
+    # Made-up rides: one file of six rides for every ten minutes, in order.
+    start = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
+    for part in range(12):
+        times = [start + dt.timedelta(minutes=10 * part + i) for i in range(6)]
+        body = '{{"PULocationID": 7, "total_amount": 1.0, "tpep_pickup_datetime": {}}}'
+        rows = [(RIDES, 0, 6 * part + i, t, body.format(int(t.timestamp() * 1000))) for i, t in enumerate(times)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    stream = read_message_stream(spark, f"{scratch}/topic", RIDES, max_files_per_trigger=2)
+    sink = jobs.hourly_revenue_sink(f"{scratch}/hourly")
+    query = jobs.hourly_zone_revenue_from(stream, sink, f"{scratch}/checkpoint")
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 6
+    schema = "window_start timestamp, PULocationID int, num_trips bigint, total_revenue double"
+    got = sink.read(spark, spark.createDataFrame([], schema).schema).collect()
+    assert sorted(r.num_trips for r in got) == [36, 36]
 
 
 def test_pass_through_restart_appends_each_message_once(spark, sf001, scratch):
