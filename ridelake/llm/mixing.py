@@ -28,7 +28,6 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_PASSES = 2
 
-_SHUFFLE_BUCKETS = 256
 _SLOTS_PER_STEP = 1 << 14
 
 
@@ -135,12 +134,14 @@ def mix_schedule(streams: DataFrame, targets: DataFrame, block_words: int = BLOC
 
 
 def words_taken(documents: DataFrame) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken`` of every document."""
+    """``doc_id, source, size, source_size, target, taken`` of every document, with the slots of the mix where it begins and ends."""
     sizes = stored(document_sizes(documents), "mixing-sizes")
     targets = stored(source_targets(sizes), "mixing-targets")
     streams = stored(shuffled_streams(sizes), "mixing-streams")
     mix = mix_schedule(streams, targets)
-    taken = mix.groupBy(F.col("source").alias("_source"), F.col("start").alias("_start")).agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy(F.col("source").alias("_source"), F.col("start").alias("_start")).agg(
+        F.sum("words").alias("taken"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
+    )
     found = (
         F.col("source").eqNullSafe(F.col("_source")) & (F.col("start") == F.col("_start")) & (F.col("size") > 0)
     )
@@ -148,23 +149,26 @@ def words_taken(documents: DataFrame) -> DataFrame:
     return (
         streams.join(taken, found, "left")
         .join(of_source, F.col("source").eqNullSafe(F.col("_of")))
-        .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .select(
+            "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot", "last_slot"
+        )
     )
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents as often as the mix takes from them; those that it never takes go.
+    """The documents as often as the mix takes from them, in its order; those that it never takes go.
 
-    Rows that share an id are repeated alike, as often as the one taken most.
+    A document stands where the mix first takes from it, and a repeated one
+    also where it last does.  Rows that share an id are repeated alike, as
+    often as the one taken most.
     """
     times = words_taken(documents).where(F.col("taken") > 0).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times")
-    )
-    return (
-        documents.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(*documents.columns)
+        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"),
+        F.min("first_slot").alias("_first"),
+        F.max("last_slot").alias("_last"),
     )
+    copies = documents.join(times, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    return copies.orderBy(F.when(F.col("_copy") == 1, F.col("_first")).otherwise(F.col("_last"))).select(*documents.columns)
 
 
 def mix_documents(spark: SparkSession, raw: str) -> DataFrame:

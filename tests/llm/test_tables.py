@@ -83,3 +83,11 @@ def test_mixed_documents_keep_their_columns(documents):
     mixed = mixing.mixed_documents(documents)
     assert mixed.columns == documents.columns
     assert mixed.where(F.col("text").isNull()).count() == 0
+
+
+def test_mixed_documents_are_interleaved(spark):
+    rows = [(i, "word " * 400, "abc"[i // 300]) for i in range(900)]
+    order = [r.source for r in mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
+    share = order.count("a") / len(order)
+    for i in range(0, len(order) - 100, 100):
+        assert abs(order[i : i + 100].count("a") / 100 - share) < 0.15
