@@ -38,6 +38,7 @@ from ridelake.llm.words import forget_words
 from ridelake.sources.tables import read_table
 
 LENGTH, GRAM = 100, 32
+TEXTS_AT_ONCE = 2048
 #: An anchor starts at most so far behind the start of its string.
 REACH = LENGTH - GRAM
 _CHUNK = 1 << 15
@@ -95,6 +96,11 @@ def _batch(rows: Iterable[tuple[int, bytes]], names: tuple[str, str], kind: pa.D
     return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(data, pa.binary())], list(names))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts, so that only the strings of a few texts are in memory at once."""
+    return (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, max(len(batch), 1), TEXTS_AT_ONCE))
+
+
 def _spot_sender(buckets: int):
     """Sends anchors by hash; those found twice in a batch are settled and go by document instead."""
 
@@ -280,7 +286,7 @@ def _run_sender(buckets: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_words()
-        for batch in batches:
+        for batch in _slices(batches):
             runs, settled = defaultdict(list), []
             suffixes = []
             columns = [batch.column(c).to_pylist() for c in ("_doc", "_tie", "_text", "_spots")]
@@ -342,7 +348,8 @@ def joined_spans(spans: np.ndarray) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    forget_words()
+    for batch in _slices(batches):
         rows = []
         for text, data in zip(batch.column("_text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
             raw = text.encode()

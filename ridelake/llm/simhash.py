@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.components import components
 from ridelake.llm.ordering import stored, with_blocks
+from ridelake.llm.words import forget_words
 from ridelake.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -67,6 +68,7 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
+        forget_words()  # This worker may have identified languages before.
         return pd.Series([simhash(shingle_hashes(t, words)) for t in texts], dtype="int64")
 
     return of(F.coalesce(text, F.lit("")))
@@ -149,6 +151,7 @@ def _linker(most: int):
     """A task: for each group, its members come first and make the index, then come the searches."""
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         group, members, index, forest = None, [], None, _Forest()
         for batch in batches:
             pairs = []

@@ -7,9 +7,12 @@ of a batch are computed together.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
+
 #: Words that a worker keeps before it starts afresh, unless told otherwise.
 MOST_WORDS = 250_000
 
@@ -47,5 +50,14 @@ def known_words(key: str, empty: Callable[[], Any], most: int = MOST_WORDS) -> K
 
 
 def forget_words() -> None:
-    """Free this worker's words for work that needs the memory."""
-    _Worker.held = None
+    """Free this worker's words for work that needs the memory, and return what is free to the system.
+
+    Workers outlive their tasks.  Without this, memory that one stage has
+    freed in pieces stays with the process while the next one runs.
+    """
+    if getattr(_Worker, "held", None) is not None:
+        _Worker.held = None
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
