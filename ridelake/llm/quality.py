@@ -31,7 +31,9 @@ BOILERPLATE = (
     r"|enable javascript|javascript is disabled|subscribe to our newsletter|lorem ipsum|skip to (main )?content)\b"
 )
 #: Sentence punctuation, perhaps followed by closing quotes or brackets.
-SENTENCE_END = r"""[.!?…:;。！？]["'”’»)\]]*\s*$"""
+SENTENCE_END = r"""[.!?…:;。！？।॥؟۔።։។။།]["'”’»)\]]*\s*$"""
+#: A line feed in front of a blank line, where running text ends.
+PARAGRAPH_END = r"\n(?=[\x20\x09\x0B-\x0D]*(?:\n|$))"
 #: Symbols make up at most this share of a line's characters.
 MAX_SYMBOL_SHARE = 0.1
 #: A document must keep this share of its characters in words.
@@ -83,35 +85,55 @@ def repeated_words(words: Column, window: int = WINDOW_WORDS) -> Column:
     return F.when(F.size(words) >= window, _given(hashes, count)).otherwise(0)
 
 
-def line_passes(line: Column) -> Column:
+def ends_sentence(text: Column) -> Column:
+    """Whether the last characters of a text, blanks aside, end a sentence."""
+    return F.substring(F.rtrim(F.translate(text, "\t\n\x0b\x0c\r", " " * 5)), -8, 8).rlike(SENTENCE_END)
+
+
+def line_passes(line: Column, ended: Column | None = None) -> Column:
     """Whether a line is running text: no navigation, no boilerplate, punctuated, few symbols.
 
-    A blank line passes; it costs nothing and keeps paragraphs apart.
+    ``ended`` tells whether the paragraph around the line ends a sentence, which
+    is enough for prose wrapped at a fixed width.  A blank line passes; it costs
+    nothing and keeps paragraphs apart.
     """
     symbols = F.length(line) - F.length(_without(line, SYMBOLS))
     return ~line.rlike(r"[^\x20\x09-\x0D]") | (
-        line.rlike(SENTENCE_END)
+        (ends_sentence(line) if ended is None else ended)
         & (symbols <= F.length(line) * MAX_SYMBOL_SHARE)
         & ~line.rlike(f"(?:{SEPARATOR}.*?){{{MIN_SEPARATORS},}}")
         & ~line.rlike(BOILERPLATE)
     )
 
 
+def clean_text(text: Column) -> Column:
+    """The text without the lines that fail."""
+    paragraphs = F.transform(F.split(text, PARAGRAPH_END, -1), lambda p: F.struct(F.split(p, "\n", -1).alias("lines"), ends_sentence(p).alias("ended")))
+    cleaned = F.transform(paragraphs, lambda p: F.filter(p["lines"], lambda line: line_passes(line, p["ended"])))
+    return F.array_join(F.flatten(cleaned), "\n")
+
+
 def clean_documents(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts, ``clean_text`` and the verdicts ``base_failed`` and ``kept`` to every document."""
+    """Add the counts, ``clean_text`` and the verdicts ``base_failed`` and ``kept`` to every document.
+
+    Columns of these names are replaced.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
-    lines = F.split(whole, "\n", -1)
-    worded = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counted = (
-        documents.withColumn("_words", words_of(whole))
-        .withColumn("n_words", F.size("_words").cast("long"))
-        .withColumn("word_chars", F.length(F.regexp_replace(whole, SPACE + "+", "")).cast("long"))
-        .withColumn("n_symbols", (F.length(whole) - F.length(_without(whole, SYMBOLS))).cast("long"))
-        .withColumn("n_dup_lines", _given(worded, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long"))
-        .withColumn("n_repeat_words", repeated_words(F.col("_words")).cast("long"))
-        .withColumn("clean_text", F.array_join(F.filter(lines, line_passes), "\n"))
-        .drop("_words")
+    worded = F.filter(F.split(whole, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    cleaned = clean_text(whole)
+    found = F.struct(
+        F.size("_words").cast("long").alias("n_words"),
+        F.length(F.regexp_replace(whole, SPACE + "+", "")).cast("long").alias("word_chars"),
+        (F.length(whole) - F.length(_without(whole, SYMBOLS))).cast("long").alias("n_symbols"),
+        _given(worded, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
+        cleaned.alias("clean_text"),
     )
+    # One-element generators: what is computed before them is not computed again by the columns and filters after them.
+    split = documents.select("*", F.explode(F.array(words_of(whole))).alias("_words"))
+    counted = split.select("*", F.explode(F.array(found)).alias("_found")).drop("_words")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text")
+    counted = counted.withColumns({name: F.col("_found")[name] for name in names}).drop("_found")
     clean_chars = F.length(F.regexp_replace("clean_text", SPACE + "+", "")).cast("long")
     failed = (F.col("n_words") < MIN_WORDS) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
