@@ -7,15 +7,17 @@ would begin.  There a banded alignment of the words counts what matches, and
 allows for words changed, left out or put in.  Any five words of a template
 that a document repeats share at least one fingerprint with it.
 
-Of notices that overlap, the one with most matching words counts.  NULL and
-empty texts hold no notice.
+What tells licences apart, such as a version number or "Lesser", must match
+exactly.  Of notices that overlap, the one counts that has most matching words,
+less those that it lacks.  NULL and empty texts hold no notice.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,39 +28,67 @@ from pyspark.sql import functions as F
 from ridelake.llm.words import known_words
 from ridelake.sources.tables import read_table
 
-#: Notices to look for: their licence's SPDX name and the text.
-NOTICES = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
-    ),
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+#: Licences by SPDX name, as a text may say it is "licensed under" them.
+NAMES = {
+    "MIT": ("the MIT License",),
+    "ISC": ("the ISC License",),
+    "BSD-2-Clause": ("the BSD 2-Clause License",),
+    "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "Apache-1.1": ("the Apache License, Version 1.1",),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
+    "MPL-2.0": ("the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"),
+    "CC0-1.0": ("CC0 1.0", "the Creative Commons CC0 1.0 Universal License"),
+    **{
+        f"{short}GPL-{version}": (f"the GNU {long}General Public License, version {version.removesuffix('.0')}", f"the GNU {short}GPL v{version.removesuffix('.0')}")
+        for short, long, versions in (("", "", ("2.0", "3.0")), ("L", "Lesser ", ("2.1", "3.0")), ("A", "Affero ", ("3.0",)))
+        for version in versions
+    },
+    **{
+        f"CC-BY{code}-{version}": (f"CC BY{code} {version}", f"a Creative Commons Attribution{name} {version} International License")
+        for code, name in (("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"), ("-ND", "-NoDerivatives"), ("-NC-SA", "-NonCommercial-ShareAlike"), ("-NC-ND", "-NonCommercial-NoDerivatives"))
+        for version in ("3.0", "4.0")
+    },
 }
+NOTICES_FILE = "notices.txt"
+
+#: What tells licences apart: their names, variants and version numbers.
+_TELLING = re.compile(
+    r"\b(?:lesser|affero|mozilla|apache|gnu|mit|isc|bsd|cc0|[la]?gpl|share-?alike|non-?commercial|no-?deriv[a-z]*|by(?:-(?:nc|sa|nd))+)"
+    r"|(?<![\w.])[0-9](?=-clause)|(?<=version )[0-9](?:\.[0-9])?|(?<![\w.])v?\.? ?[0-9]\.[0-9](?![0-9])|\bv[0-9]\b"
+)
+
 
 GRAM_WORDS, WINNOW = 3, 3
 MIN_COVERAGE = 0.8
 BAND = 6
+TEXTS_AT_ONCE = 1024
 _EDGES = b".,;:!?()[]{}\"'<>*#"
 _MATCH = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
+def telling_words(text: str) -> frozenset[str]:
+    """The names, variants and version numbers in a notice; version 3.0 is version 3."""
+    return frozenset(word.strip("v. ").removesuffix(".0").replace("-", "") for word in _TELLING.findall(text.lower()))
+
+
+def standard_notices(path: str | None = None) -> dict[str, list[str]]:
+    """Notices by licence: the texts of a file like ``notices.txt``, and a statement of each licence's name."""
+    notices = {name: [f"{verb} under {words}" for words in names for verb in ("licensed", "released")] for name, names in NAMES.items()}
+    with open(path or os.path.join(os.path.dirname(__file__), NOTICES_FILE), encoding="utf-8") as file:
+        for part in re.split(r"^== ", file.read(), flags=re.M)[1:]:
+            name, _, text = part.partition("\n")
+            notices.setdefault(name.strip(), []).append(text.strip())
+    return notices
+
+
+def notices_of_table(templates: DataFrame) -> dict[str, list[str]]:
+    """Notices from a table of ``license, text``; all of it goes to every task, so it holds templates only."""
+    notices = defaultdict(list)
+    for name, text in templates.select("license", "text").toLocalIterator():
+        notices[name].append(text)
+    return dict(notices)
+
+
 def _hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word.strip(_EDGES))
 
@@ -79,28 +109,32 @@ def winnowed(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class NoticeIndex:
     """Templates by fingerprint."""
 
-    def __init__(self, notices: Mapping[str, tuple[str, ...]]) -> None:
-        self.templates: list[tuple[str, list[int]]] = []
+    def __init__(self, notices: Mapping[str, Sequence[str]]) -> None:
+        self.templates: list[tuple[str, list[int], frozenset[str]]] = []
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for name, texts in notices.items():
             for text in texts:
                 words = [_hash(w) for w in text.encode().lower().split()]
                 for print_, at in zip(*winnowed(np.array(words, np.uint64)), strict=True):
                     self.places[int(print_)].append((len(self.templates), int(at)))
-                self.templates.append((name, words))
+                self.templates.append((name, words, telling_words(text)))
         self.prints = np.array(sorted(self.places), np.uint64)
 
-    def find(self, words: np.ndarray, least: float = MIN_COVERAGE) -> list[tuple[str, float, int, int]]:
-        """Licence, coverage of its template, and first and last word of every notice in a document."""
+    def find(self, words: np.ndarray, text: Sequence[bytes], least: float = MIN_COVERAGE) -> list[tuple[str, float, int, int]]:
+        """Licence, coverage of its template, and first and last word of every notice in a document.
+
+        ``text`` holds the document's words in lower case.  A notice counts only if it
+        has the names and numbers of its template and no others.
+        """
         prints, at = winnowed(words)
         hits = np.nonzero(np.isin(prints, self.prints))[0]
         begins = {(t, (int(at[i]) - j) // BAND) for i in hits for t, j in self.places[int(prints[i])]}
         found = []
         for number, begin in begins:
-            name, template = self.templates[number]
+            name, template, telling = self.templates[number]
             matched, first, last = align(template, words, begin * BAND + BAND // 2)
-            if matched >= least * len(template):
-                found.append((matched, name, matched / len(template), first, last))
+            if matched >= least * len(template) and telling_words(b" ".join(text[first : last + 1]).decode()) == telling:
+                found.append((2 * matched - len(template), name, matched / len(template), first, last))
         chosen: list[tuple[str, float, int, int]] = []
         for _, name, coverage, first, last in sorted(found, key=lambda f: (-f[0], f[3], f[1])):
             if all(last < a or first > b for _, _, a, b in chosen):
@@ -134,20 +168,21 @@ def align(template: list[int], words: np.ndarray, begin: int) -> tuple[int, int,
     return best[1:]
 
 
-def find_notices(text: Column, notices: Mapping[str, tuple[str, ...]] | None = None) -> Column:
+def find_notices(text: Column, notices: Mapping[str, Sequence[str]] | None = None) -> Column:
     """An array of ``license, coverage, start, end`` (characters, the end excluded) for each notice in a text."""
-    index = NoticeIndex(notices or NOTICES)
+    index = NoticeIndex(notices or standard_notices())
 
     @F.arrow_udf("array<struct<license:string,coverage:double,start:int,end:int>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             known = known_words("licence words", lambda: np.empty(0, np.uint64))
-            rows = [np.fromiter(map(known.__getitem__, t.encode().lower().split()), np.int64) for t in texts.to_pylist()]
+            split = [t.encode().lower().split() for t in texts.to_pylist()]
+            rows = [np.fromiter(map(known.__getitem__, words), np.int64, len(words)) for words in split]
             if known.fresh:
                 known.values = np.concatenate([known.values, np.fromiter(map(_hash, known.take_fresh()), np.uint64)])
             out = []
             for i, row in enumerate(rows):
-                matches = index.find(known.values[row])
+                matches = index.find(known.values[row], split[i])
                 if matches:
                     places = [m.span() for m in re.finditer(r"[^ \t-\r]+", texts[i].as_py())]
                     matches = [(n, c, places[a][0], places[b][1]) for n, c, a, b in matches]

@@ -45,6 +45,8 @@ def known_words(key: str, empty: Callable[[], Any], most: int = MOST_WORDS) -> K
     """This worker's words for ``key``, which names what the values are computed with."""
     held = getattr(_Worker, "held", None)
     if held is None or held[0] != key or len(held[1]) > most or held[1].fresh:
+        del held
+        forget_words()
         held = _Worker.held = (key, KnownWords(empty()))
     return held[1]
 

@@ -43,6 +43,25 @@ def test_lines_are_judged_one_by_one(spark):
     assert not second.kept
 
 
+def test_wrapped_prose_and_other_scripts_are_kept(spark):
+    wrapped = "\n".join(["This made up paragraph is wrapped at a fixed width, so most of", "its lines end in the middle of a sentence and only the last of", "them has a full stop."])
+    texts = {
+        wrapped + "\n\nAnother one follows here.": True,
+        "यह एक बनाया हुआ वाक्य है जो परीक्षण के लिए यहाँ लिखा गया है।": True,
+        "هذا نص صغير كتب هنا من اجل الاختبار فقط وليس له معنى اخر؟": True,
+        "Home | News | Sport | About us\n \t\n" + "Words without an end go on and on here\n\n" * 3: False,
+    }
+    frame = spark.createDataFrame([(t, 5) for t in texts], "text string, n_words int")
+    found = quality.clean_documents(frame)
+    assert {r.text: r.kept for r in found.collect()} == texts
+    assert [r.clean_text for r in found.where("kept").collect()] == [t for t, kept in texts.items() if kept]
+
+
+def test_filtering_verdicts_computes_counts_once(documents):
+    plan = quality.clean_documents(documents).where("kept")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64") <= quality.clean_documents(documents)._jdf.queryExecution().optimizedPlan().toString().count("xxhash64")
+
+
 def test_fingerprints_ignore_order_and_follow_changes(spark):
     rows = [("One here. Two.\nThree.", "Three.\nOne here. Two.", "Three.", "One here. Two."), (None, "", "a", "b")]
     frame = spark.createDataFrame(rows, "a string, b string, part string, rest string")
@@ -59,7 +78,7 @@ def test_fingerprints_ignore_order_and_follow_changes(spark):
 
 
 def test_licence_notices(spark):
-    mit = licenses.NOTICES["MIT"][1]
+    mit = licenses.standard_notices()["MIT"][-1]
     edited = mit.replace("free of charge", "without charge").replace("documentation", "accompanying documentation")
     rows = [(0, f"Some words. {mit} Others."), (1, edited), (2, "The license of this text is to be found elsewhere."), (3, None), (4, "Intro.\nReleased under the MIT License.\nEnd.")]
     got = {r.i: r.n for r in spark.createDataFrame(rows, "i int, text string").select("i", licenses.find_notices(F.col("text")).alias("n")).collect()}
@@ -69,6 +88,29 @@ def test_licence_notices(spark):
     assert rows[4][1][got[4][0].start : got[4][0].end] == "Released under the MIT License."
 
 
+def test_licences_get_their_own_name_or_none(spark):
+    full = {name: texts[-1] for name, texts in licenses.standard_notices().items() if len(texts[-1]) > 150}
+    apache = full["Apache-2.0"]
+    rows = [(name, text) for name, text in full.items()] + [
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-SA-4.0", "Released under CC BY-SA 4.0."),
+        ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+        ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+        ("MIT", "Released under the MIT License."),
+        (None, apache.replace("2.0", "3.1")),
+        (None, full["BSD-3-Clause"].split("\n")[0]),
+        (None, "Licensed under the Ordinary Sample License, version 2."),
+    ]
+    frame = spark.createDataFrame([(i, f"Some words before. {text} And after.") for i, (_, text) in enumerate(rows)], "i int, text string")
+    for r in frame.select("i", licenses.find_notices(F.col("text")).alias("n")).collect():
+        assert [n.license for n in r.n] == [rows[r.i][0]] * (rows[r.i][0] is not None), rows[r.i]
+    own = licenses.notices_of_table(spark.createDataFrame([("House", "This text may be read aloud in any house that has a garden.")], "license string, text string"))
+    (found,) = spark.sql("SELECT 'Note: this text may be read aloud in any house that has a garden!' AS t").select(licenses.find_notices(F.col("t"), own)).first()
+    assert found[0].license == "House"
+
+
 def test_language_of_held_out_documents(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.identify_languages(documents).where("held_out AND lang IS NOT NULL")
