@@ -316,6 +316,7 @@ def _run_merger(buckets: int):
     """What occurs earlier, by document, from the runs of one bucket."""
 
     def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        forget_words()  # The bucket before this one may have been large.
         data = table.column("data").to_pylist()
         if key[0].as_py() >= buckets:
             return _by_document(np.frombuffer(b"".join(data), _SPAN), ["start", "end"])

@@ -57,9 +57,8 @@ def forget_words() -> None:
     Workers outlive their tasks.  Without this, memory that one stage has
     freed in pieces stays with the process while the next one runs.
     """
-    if getattr(_Worker, "held", None) is not None:
-        _Worker.held = None
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-        if trim:
-            trim(0)
+    _Worker.held = None
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
