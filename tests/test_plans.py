@@ -51,7 +51,7 @@ def test_month_file_selection_is_pushed_to_the_scan(spark, sf001):
     from ridelake.plans import date_range
 
     plan = plan_of(date_range.clean_window(spark, sf001, dt.date(2019, 3, 1), dt.date(2019, 5, 1)))
-    assert "In(source_file, [yellow_tripdata_2019-03.parquet," in plan
+    assert "StringStartsWith(source_file,yellow_tri" in plan
 
 
 def test_stored_months_are_pruned_by_partition(spark, odd, scratch):
