@@ -37,6 +37,13 @@ def test_strict_matches_equal_plain_search():
         assert sorted(s[:3] for s in personal.strict_spans(text) if s[3]) == matches_by_plain_search(text), text
 
 
+def test_addresses_without_letters(spark):
+    texts = ["see 12@3.4 now", "+@1.1", "_@-.-"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s)[:4] for s in r.found if s.strict] for r in personal.find_personal_data(documents).collect()}
+    assert found == {0: [(0, 4, 10, True)], 1: [(0, 0, 5, True)], 2: [(0, 0, 5, True)]}
+
+
 def test_long_runs_take_linear_time():
     for part in ("1", "a", "1.", "a@", "+1", "@a", "a.", "1 ", "(at)a "):
         assert len(personal.find_spans(part * 300_000)) >= 0
