@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files under ``path`` (recursively), skipping names starting with ``_`` or ``.``."""
     fs, p = _fs_path(spark, path)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.session import configure, work_dir
+from ridelake.sources.fs import data_files
 from ridelake.sources.tables import MESSAGES, YELLOW, read_table
 from ridelake.streaming import decode, lateness, sessions, windows
 from ridelake.streaming.sinks import EpochAppendSink, KeyedLogSink
@@ -108,6 +109,11 @@ def publish_ride_messages(spark: SparkSession, root: str, target: str | None = N
 # ---------------------------------------------------------------- stream jobs
 
 
+def _has_batches(spark: SparkSession, checkpoint: str) -> bool:
+    """A drained stream without any input commits no micro-batch and has no state."""
+    return bool(data_files(spark, f"{checkpoint}/commits"))
+
+
 def _start(writer, available_now: bool, processing_time: str) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()
@@ -142,8 +148,8 @@ def run_keyed_window_stream(
         .option("checkpointLocation", checkpoint)
     )
     query = _start(writer, available_now, processing_time)
-    if available_now and open_windows is not None and query.lastProgress is not None:
-        spark = aggregated.sparkSession
+    spark = aggregated.sparkSession
+    if available_now and open_windows is not None and query.lastProgress is not None and _has_batches(spark, checkpoint):
         state = spark.read.format("statestore").load(checkpoint)
         sink.write_after(state.select(*open_windows), query.lastProgress["batchId"])
     return query
@@ -264,7 +270,7 @@ def five_minute_counts_from(
     agg = windows.five_minute_zone_counts(trips.withWatermark("lpep_pickup_datetime", windows.WATERMARK_DELAY))
     writer = agg.writeStream.outputMode("append").foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint)
     query = _start(writer, available_now, CHECKPOINT_INTERVAL)
-    if available_now and close_at_end and query.lastProgress is not None:
+    if available_now and close_at_end and query.lastProgress is not None and _has_batches(spark, checkpoint):
         sink.write_final(open_window_counts(spark, checkpoint), query.lastProgress["batchId"])
     return query
 

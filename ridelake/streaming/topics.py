@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.sources.fs import is_folder
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -39,8 +41,15 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+def _message_files(spark: SparkSession, folder: str, file_glob: str) -> tuple[str, str]:
+    """The folder and name pattern of message files; ``file_glob`` may name one file or a folder of files."""
+    named = f"{folder.rstrip('/')}/{file_glob}"
+    return (named, "*") if is_folder(spark, named) else (folder, file_glob)
+
+
 def read_messages(spark: SparkSession, folder: str, topic: str, file_glob: str = "*.parquet") -> DataFrame:
     """All captured messages of ``topic`` from the earliest offset (batch)."""
+    folder, file_glob = _message_files(spark, folder, file_glob)
     df = spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
     return df.where(F.col("topic") == topic)
 
@@ -57,6 +66,7 @@ def read_message_stream(
     Files are taken in order of arrival, a limited number per micro-batch,
     so draining a long backlog needs no more memory than keeping up.
     """
+    folder, file_glob = _message_files(spark, folder, file_glob)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
     limited = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return limited.parquet(folder).where(F.col("topic") == topic)

@@ -43,6 +43,27 @@ def test_global_stream_sessions_equal_batch(spark, sf001):
     assert_same_rows(stream, duck(sf001), jsql.GLOBAL_SESSION_ZONE_COUNTS_SQL)
 
 
+def _stored_as_folder(spark, source, root):
+    """A message table of several files under the table's name, as large tables are stored."""
+    spark.read.parquet(f"{source}/ride_messages.parquet").repartition(3).write.parquet(f"{root}/ride_messages.parquet")
+    return root
+
+
+MANY_FILES = ("decode_ride_messages", "five_minute_zone_counts")
+
+
+@pytest.mark.parametrize("name", MANY_FILES)
+def test_message_tables_may_be_folders(spark, sf0001, scratch, name):
+    job, reference = next(c[1:] for c in CASES if c[0] == name)
+    assert_same_rows(job(spark, _stored_as_folder(spark, sf0001, scratch)), duck(sf0001), reference)
+
+
+@pytest.mark.parametrize("name", MANY_FILES)
+def test_a_topic_without_messages_gives_no_rows(spark, scratch, name):
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{scratch}/ride_messages.parquet")
+    assert getattr(jobs, name)(spark, scratch).collect() == []
+
+
 def _messages(spark, topic, values, start=dt.datetime(2025, 11, 1)):
     rows = [(topic, 0, i, start + dt.timedelta(seconds=i), v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
