@@ -31,7 +31,8 @@ def with_arrival_chunk(messages: DataFrame, chunks: int | None = None, name: str
     n = chunks or _default_chunks(messages)
     micros = messages.withColumn("_arrival", F.unix_micros(F.col("msg_timestamp")).cast("double"))
     cuts = micros.approxQuantile("_arrival", [i / n for i in range(1, n)], 0.001) if n > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    # Without messages there is no quantile to cut at, but chunks need one bound.
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     chunked = Bucketizer(splits=splits, inputCol="_arrival", outputCol=name, handleInvalid="keep").transform(micros)
     return chunked.drop("_arrival")
 
