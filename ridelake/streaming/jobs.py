@@ -340,6 +340,9 @@ def global_session_zone_counts_stream(spark: SparkSession, root: str) -> DataFra
     return sessions.global_sessions_from_buckets(sink.read(spark, buckets.schema))
 
 
+PROCESSED_SCHEMA = "PULocationID int, DOLocationID int, trip_distance double, total_amount double, pickup_datetime timestamp"
+
+
 def pass_through_from(
     messages: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -366,4 +369,4 @@ def stream_pass_through(spark: SparkSession, root: str, available_now: bool = Tr
     configure(spark)
     base = work_dir(spark, "pass_through")
     pass_through_from(_stream(spark, root, RIDES), f"{base}/processed", f"{base}/checkpoint", available_now)
-    return spark.read.parquet(f"{base}/processed")
+    return spark.read.schema(PROCESSED_SCHEMA).parquet(f"{base}/processed")

@@ -49,7 +49,7 @@ def _stored_as_folder(spark, source, root):
     return root
 
 
-MANY_FILES = ("decode_ride_messages", "five_minute_zone_counts", "hourly_tip_totals", "hourly_zone_revenue_stream", "late_ride_messages")
+MANY_FILES = ("decode_ride_messages", "five_minute_zone_counts", "hourly_tip_totals", "hourly_zone_revenue_stream", "late_ride_messages", "stream_pass_through")
 
 
 @pytest.mark.parametrize("name", MANY_FILES)
