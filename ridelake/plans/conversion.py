@@ -50,19 +50,20 @@ def convert_month_files(
     years: Sequence[int] = (2019, 2020),
     pattern: str = DEFAULT_PATTERN,
     out_files: int | None = None,
-    max_parallel: int = 4,
+    max_parallel: int | None = None,
 ) -> DataFrame:
     """Convert each month's CSV file to a Parquet folder ``<dst>/<service>/<yyyy-MM>``.
 
     A month whose folder already holds the ``_SUCCESS`` marker (written
     when its job commits) is skipped untouched.  A missing input month fails
     the job for yellow and green and is skipped for other services.  Months
-    are independent jobs submitted ``max_parallel`` at a time.  Returns one
+    are independent jobs submitted ``max_parallel`` at a time; a gzipped file
+    is read by one task, so by default there is a job for every core.  Returns one
     row per month: service, month, rows written (0 when skipped), skipped.
     """
     configure(spark)
     months = [f"{y:04d}-{m:02d}" for y in years for m in range(1, 13)]
-    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+    with ThreadPoolExecutor(max_workers=max_parallel or spark.sparkContext.defaultParallelism) as pool:
         results = list(
             pool.map(lambda m: _convert_one(spark, src_root, dst_root, service, m, pattern, out_files), months)
         )
