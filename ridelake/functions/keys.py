@@ -33,6 +33,16 @@ def row_fingerprint(df: DataFrame, columns: Sequence[str], sep: str = "") -> Col
     return F.md5(F.concat_ws(sep, *parts))
 
 
+def packed(key: Column) -> Column:
+    """A key's hexadecimal text as bytes: half as long, for rows that are sorted or shuffled."""
+    return F.unhex(key)
+
+
+def unpacked(key: Column) -> Column:
+    """The text of a :func:`packed` key."""
+    return F.lower(F.hex(key))
+
+
 def surrogate_key(df: DataFrame, columns: Sequence[str]) -> Column:
     """MD5 of the columns' text joined by ``-``, NULL written as a placeholder."""
     parts = [F.coalesce(value_text(*_typed(df, c)), F.lit(SURROGATE_NULL)) for c in columns]

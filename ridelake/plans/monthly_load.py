@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.keys import row_fingerprint
+from ridelake.functions.keys import packed, row_fingerprint, unpacked
 from ridelake.operators import quality
 from ridelake.session import configure, work_dir
 from ridelake.sinks import incremental
@@ -80,8 +80,9 @@ def new_rows(batch: DataFrame, target: DataFrame | None, service: str) -> DataFr
     )
     last_first = F.when(F.col(PICKUP[service]).isNotNull(), F.col("_ordinal")).desc()
     order = Window.partitionBy("unique_row_id").orderBy(file_order, last_first)
-    survivors = batch.withColumn("_rank", F.rank().over(order)).where("_rank = 1").drop("_rank", "_ordinal")
-    return incremental.insert_only(survivors, target, "unique_row_id")
+    ranked = batch.withColumn("unique_row_id", packed(F.col("unique_row_id"))).withColumn("_rank", F.rank().over(order))
+    survivors = ranked.where("_rank = 1").drop("_rank", "_ordinal")
+    return incremental.insert_only(survivors.withColumn("unique_row_id", unpacked(F.col("unique_row_id"))), target, "unique_row_id")
 
 
 def _stored(spark: SparkSession, path: str, months: list) -> DataFrame | None:
@@ -114,7 +115,7 @@ def load_files(
     months = [r[0] for r in raw.select(F.trunc(F.to_date(pickup), "month")).distinct().collect()]
     batch = prepare_batch(raw, service)
     inserts = new_rows(batch, _stored(spark, target, months), service)
-    incremental.write_month_partitioned(inserts, target, pickup, mode="append")
+    incremental.write_month_partitioned(inserts, target, pickup, mode="append", key="unique_row_id")
     columns = ["unique_row_id", "filename", *LAYOUTS[service].fieldNames()]
     return spark.read.parquet(target).select(*columns)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelake.functions.keys import packed, unpacked
 from ridelake.functions.time import month_start, ntz_literal
 from ridelake.sinks.tables import columns_ddl
 
@@ -34,17 +35,18 @@ def with_pickup_month(df: DataFrame, ts_col: str, name: str = "pickup_month") ->
     return df.withColumn(name, month_start(F.col(ts_col)))
 
 
-def write_month_partitioned(df: DataFrame, path: str, ts_col: str, mode: str = "append") -> None:
+def write_month_partitioned(df: DataFrame, path: str, ts_col: str, mode: str = "append", key: str | None = None) -> None:
     """Store rows in ``pickup_month`` partitions (NULL pickups in the default partition).
 
     Rows are rebalanced by month before writing: adaptive execution groups
     each month's rows into tasks of a target size, splitting a large month
     over several tasks and packing small months together, so a load writes
     a few well-sized files per month rather than one small file per task
-    and month.
+    and month.  ``key`` names a column of hexadecimal text, which moves as bytes.
     """
-    monthly = with_pickup_month(df, ts_col)
-    monthly.hint("rebalance", "pickup_month").write.mode(mode).partitionBy("pickup_month").parquet(path)
+    monthly = with_pickup_month(df.withColumn(key, packed(F.col(key))) if key else df, ts_col).hint("rebalance", "pickup_month")
+    stored = monthly.withColumn(key, unpacked(F.col(key))) if key else monthly
+    stored.write.mode(mode).partitionBy("pickup_month").parquet(path)
 
 
 def append_after_high_water(target: DataFrame | None, batch: DataFrame, ts_col: str) -> DataFrame:

@@ -87,3 +87,22 @@ def test_time_window_prunes_month_partitions(spark, odd, scratch):
     assert "pickup_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
     plain = filters.filter_time_window(stored, "tpep_pickup_datetime", dt.date(2019, 3, 10), dt.date(2019, 4, 5))
     assert window.count() == plain.count() > 0
+
+
+def test_scan_tasks_can_sort_their_rows_in_memory(spark):
+    from ridelake.session import configure
+
+    name, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for given, used in (("128m", str(32 << 20)), ("16m", "16m")):
+            spark.conf.set(name, given)
+            assert configure(spark).conf.get(name) == used
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_monthly_load_shuffles_fingerprints_as_bytes(spark, odd):
+    raw = read_table(spark, odd, "yellow_trips")
+    rows = monthly_load.new_rows(monthly_load.prepare_batch(raw, "yellow"), None, "yellow")
+    assert "unhex(md5(" in plan_of(rows)
+    assert rows.where("unique_row_id RLIKE '^[0-9a-f]{32}$'").count() == rows.count() > 0
