@@ -190,6 +190,15 @@ def with_stored_month(df: DataFrame, ts_col: str = "pickup_datetime") -> DataFra
     return df.withColumn(STORED_MONTH, F.coalesce(F.date_format(ts_col, "yyyy-MM"), F.lit("none")))
 
 
+def facts_by_month(conformed: DataFrame, zones_dim: DataFrame) -> DataFrame:
+    """Trip facts with their stored month, gathered by it.
+
+    The rows move before they get their long key and names.
+    """
+    moved = with_stored_month(conformed.drop("trip_id")).hint("rebalance", STORED_MONTH)
+    return with_stored_month(build_trip_facts(moved.withColumn("trip_id", surrogate_key(moved, TRIP_KEY)), zones_dim))
+
+
 def publish_models(spark: SparkSession, root: str, paths: dict[str, str], facts_schema: StructType, database: str | None) -> DataFrame:
     """Bind every model's name in the catalog: staged trips and zones as views on the raw tables, the others as stored."""
 
@@ -234,8 +243,8 @@ def store_warehouse(
     # Deduplication keeps a row for every key, and the vendor is part of the key, so the
     # stored conformed trips hold exactly the unioned trips' vendors: no second raw scan.
     write_table(aggregates.dim_vendors(conformed), path("dim_vendors"))
-    facts = with_stored_month(build_trip_facts(conformed, staging.dim_zones(read_table(spark, root, ZONES))))
-    write_partitioned(facts, path(FACTS_BY_MONTH), STORED_MONTH)
+    facts = facts_by_month(conformed, staging.dim_zones(read_table(spark, root, ZONES)))
+    write_partitioned(facts, path(FACTS_BY_MONTH), STORED_MONTH, gathered=True)
     stored = spark.read.schema(facts.schema).parquet(path(FACTS_BY_MONTH))
     write_table(aggregates.monthly_zone_revenue(stored), path("monthly_zone_revenue"))
     monthly = spark.read.parquet(path("monthly_zone_revenue"))

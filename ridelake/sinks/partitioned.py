@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.sinks.tables import publish_table
+from ridelake.sinks.tables import CODEC, publish_table
 
 
 def _literal(value) -> str:
@@ -26,9 +26,12 @@ def _literal(value) -> str:
     return f"'{text}'"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` in folders by ``partition_col``, a few well-sized files in each."""
-    df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+def write_partitioned(df: DataFrame, path: str, partition_col: str, gathered: bool = False) -> None:
+    """Write ``df`` in folders by ``partition_col``, a few well-sized files in each.
+
+    Rows are shuffled for this, unless they are ``gathered`` by that column already.
+    """
+    (df if gathered else df.hint("rebalance", partition_col)).write.mode("errorifexists").partitionBy(partition_col).parquet(path, compression=CODEC)
 
 
 def create_partitioned_table(spark: SparkSession, name: str, df: DataFrame, path: str, partition_col: str) -> DataFrame:
@@ -57,6 +60,7 @@ def replace_partitions(
     partition_col: str,
     affected: Iterable,
     staging_root: str,
+    gathered: bool = False,
 ) -> DataFrame:
     """Make ``content`` the whole new content of the ``affected`` partitions.
 
@@ -66,7 +70,7 @@ def replace_partitions(
     dropped from the catalog when it has no new rows.
     """
     staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    write_partitioned(content, staged, partition_col)
+    write_partitioned(content, staged, partition_col, gathered)
     written = {
         str(r[0])
         for r in spark.read.schema(content.schema).parquet(staged).select(partition_col).distinct().collect()

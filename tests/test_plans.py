@@ -106,3 +106,11 @@ def test_monthly_load_shuffles_fingerprints_as_bytes(spark, odd):
     rows = monthly_load.new_rows(monthly_load.prepare_batch(raw, "yellow"), None, "yellow")
     assert "unhex(md5(" in plan_of(rows)
     assert rows.where("unique_row_id RLIKE '^[0-9a-f]{32}$'").count() == rows.count() > 0
+
+
+def test_facts_move_to_their_month_before_they_get_keys_and_names(spark, sf001):
+    plan = plan_of(warehouse.facts_by_month(warehouse.conformed_trips(spark, sf001), warehouse.dim_zones(spark, sf001)))
+    above, below = plan.split("REBALANCE_PARTITIONS_BY_COL")
+    moved = below.splitlines()[1]
+    assert "trip_id" in above and "BroadcastHashJoin" in above
+    assert "stored_month" in moved and "trip_id" not in moved and "borough" not in moved
