@@ -61,8 +61,8 @@ def replace_file(spark: SparkSession, root: str, service: str, file: str, raw: D
         replace_partitions(spark, delivered, others.unionByName(new), STORED_MONTH, months, f"{target}/{DELIVERED}")
         trips = rows_of_partitions(spark.table(delivered), STORED_MONTH, months).select(*staging.STAGED_COLUMNS)
         conformed = warehouse.conform_trips(trips, read_table(spark, root, PAYMENTS))
-        rebuilt = warehouse.with_stored_month(warehouse.build_trip_facts(conformed, staging.dim_zones(read_table(spark, root, ZONES))))
-        replace_partitions(spark, facts, rebuilt, STORED_MONTH, months, f"{target}/{FACTS_BY_MONTH}")
+        rebuilt = warehouse.facts_by_month(conformed, staging.dim_zones(read_table(spark, root, ZONES)))
+        replace_partitions(spark, facts, rebuilt, STORED_MONTH, months, f"{target}/{FACTS_BY_MONTH}", gathered=True)
     return current.refresh_monthly_revenue(spark, target, database)
 
 
