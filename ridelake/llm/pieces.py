@@ -22,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.words import forget_words, known_words
+from ridelake.llm.words import forget_words, known_words, side_by_side
 from ridelake.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -185,51 +186,64 @@ class Pieces:
         return [flat[end - 4 * count : end] for end, count in zip(ends.tolist(), counts.tolist(), strict=True)]
 
 
+def _encoded(texts: pa.Array, pieces: Pieces, key: str) -> pa.ListArray:
+    known = known_words(key, list)
+    rows = [None if t is None else list(map(known.__getitem__, pieces.words.findall(b" " + t.encode()))) for t in texts.to_pylist()]
+    fresh = known.take_fresh()
+    short = [w for w in fresh if len(w) <= SHORT]
+    encoded = dict(zip(short, pieces.best_of_all(short), strict=True))
+    known.values += [encoded[w] if len(w) <= SHORT else array("i", pieces.best(w)).tobytes() for w in fresh]
+    rows = [None if r is None else b"".join(map(known.values.__getitem__, r)) for r in rows]
+    ends = np.cumsum([0, *(len(r or b"") // 4 for r in rows)], dtype=np.int32)
+    flat = pa.array(np.frombuffer(b"".join(r or b"" for r in rows), np.int32))
+    return pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array([r is None for r in rows]))
+
+
+def _decoded(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
+    counts = ids.value_lengths().fill_null(0).to_numpy()
+    rows = side_by_side(pieces.shown, ids.flatten(), counts)
+    known = ids.is_valid().to_pylist()
+    return pa.array([r.removeprefix(b" ").decode(errors="replace") if k else None for r, k in zip(rows, known, strict=True)], pa.string())
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE))
+
+
 def encode(text: Column, pieces: Pieces) -> Column:
-    """A text's ids."""
+    """A text's ``ids``, and in ``round_trip`` whether they decode to the text again.
+
+    Both come from one worker, so a task needs no second one to decode.
+    """
     key = uuid.uuid4().hex
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
-            known = known_words(key, list)
-            rows = [
-                None if t is None else list(map(known.__getitem__, pieces.words.findall(b" " + t.encode())))
-                for t in texts.to_pylist()
-            ]
-            fresh = known.take_fresh()
-            short = [w for w in fresh if len(w) <= SHORT]
-            encoded = dict(zip(short, pieces.best_of_all(short), strict=True))
-            known.values += [encoded[w] if len(w) <= SHORT else array("i", pieces.best(w)).tobytes() for w in fresh]
-            rows = [None if r is None else b"".join(map(known.values.__getitem__, r)) for r in rows]
-            ends = np.cumsum([0, *(len(r or b"") // 4 for r in rows)], dtype=np.int32)
-            flat = pa.array(np.frombuffer(b"".join(r or b"" for r in rows), np.int32))
-            yield pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array([r is None for r in rows]))
-
-    return ids(text)
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            ids = _encoded(texts, pieces, key)
+            same = pc.equal(_decoded(ids, pieces), texts.cast(pa.string())).fill_null(True)
+            yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    return checked(text)
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:
     """The text that ``ids`` stand for."""
-    shown = pieces.shown
 
     @F.arrow_udf("string")
-    def text(rows: pa.Array) -> pa.Array:
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         forget_words()  # This worker may have encoded before.
-        out = []
-        for row in rows:
-            raw = None if not row.is_valid else b"".join(map(shown.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist()))
-            out.append(raw if raw is None else raw.removeprefix(b" ").decode(errors="replace"))
-        return pa.array(out, pa.string())
+        for rows in _slices(batches):
+            yield _decoded(rows, pieces)
 
     return text(ids)
 
 
 def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     """Add ``ids``, ``n_ids`` and ``round_trip`` (whether decoding gives the text again) to every document."""
-    pieces = Pieces.load(model)
-    encoded = documents.withColumn("ids", encode(F.col("text"), pieces))
-    return encoded.withColumn("n_ids", F.size("ids")).withColumn("round_trip", decode(F.col("ids"), pieces).eqNullSafe(F.col("text")))
+    found = documents.withColumn("_encoded", encode(F.col("text"), Pieces.load(model)))
+    ids = F.col("_encoded")["ids"]
+    return found.select(*documents.columns, ids.alias("ids"), F.size(ids).alias("n_ids"), F.col("_encoded")["round_trip"].alias("round_trip"))
 
 
 def model_path(folder: str | None = None) -> str:

@@ -11,6 +11,7 @@ import ctypes
 from collections.abc import Callable
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 
 #: Words that a worker keeps before it starts afresh, unless told otherwise.
@@ -62,3 +63,14 @@ def forget_words() -> None:
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
+
+
+def side_by_side(values: list[bytes], at: pa.Array, counts: np.ndarray) -> list[bytes]:
+    """Rows of ``values`` joined without a gap: ``at`` numbers the values of all rows, ``counts`` says how many each has."""
+    found = pa.array(values, pa.large_binary()).take(at)
+    if not len(found):
+        return [b""] * len(counts)
+    _, offsets, data = found.buffers()
+    cuts = np.frombuffer(offsets, np.int64, len(found) + 1)[np.cumsum([0, *counts])].tolist()
+    data = memoryview(data or b"")
+    return [bytes(data[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]

@@ -157,6 +157,14 @@ def test_pieces_of_documents(documents, nothing):
     assert pieces.encode_documents(nothing, pieces.model_path()).count() == 0
 
 
+def test_one_worker_encodes_and_decodes_a_text(documents):
+    model = pieces.Pieces.load(pieces.model_path())
+    encoded = pieces.encode_documents(documents, pieces.model_path())
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    back = encoded.select("text", pieces.decode(F.col("ids"), model).alias("back")).collect()
+    assert all(r.text == r.back for r in back)
+
+
 def test_token_files_hold_the_tokenizer_s_ids(spark, documents, nothing, scratch):
     from tokenizers import Tokenizer
 
