@@ -26,11 +26,12 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.ordering import NULL_KEY, stored, with_blocks
-from ridelake.llm.words import forget_words, known_words
+from ridelake.llm.words import forget_words, known_words, side_by_side
 from ridelake.session import work_dir
 from ridelake.sources.tables import read_table
 
@@ -38,7 +39,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 #: The tokenizer is slow, so a worker keeps the ids of many words.
 KEPT_WORDS = 700_000
-TEXTS_AT_ONCE = 512
+#: Texts whose words are looked up together, each distinct one once.
+TEXTS_AT_ONCE = 1024
 _COMMA, _STOP = re.compile(rb",(?<=[a-z],)(?=\s)"), re.compile(rb"\.(?<=[a-z]\.)(?=\s)")
 #: A word that the tokenizer leaves whole.
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
@@ -97,18 +99,31 @@ class WordTokenizer:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def words(self, text: str) -> list[bytes]:
-        """A text's words, in lower case and with a comma or full stop apart from the letters before it.
+    def _spaced(self, text: str) -> bytes:
+        """A text in lower case and with a comma or full stop apart from the letters before it.
 
         The tokenizer does both itself, so the ids stay the same and fewer
         words differ.  Texts with control strings or combining marks keep their case.
         """
         raw = text.encode()
-        if not self.by_word:
-            return [raw]
-        if b"<|" not in raw and b"\xcc" not in raw:
+        if self.by_word and b"<|" not in raw and b"\xcc" not in raw:
             raw = _STOP.sub(b" .", _COMMA.sub(b" ,", raw.lower()))
-        return raw.split()
+        return raw
+
+    def words(self, text: str) -> list[bytes]:
+        """A text's words."""
+        return self._spaced(text).split() if self.by_word else [self._spaced(text)]
+
+    def words_of_all(self, texts: list[str]) -> tuple[list[bytes], pa.Array, np.ndarray]:
+        """:meth:`words` of many texts: the distinct words, their numbers in order of the texts, and how many each text has.
+
+        Blanks at the ends of a text count as an empty word, which has no ids.
+        """
+        spaced = pa.array([self._spaced(t) for t in texts], pa.large_string())
+        rows = pc.ascii_split_whitespace(spaced) if self.by_word else None
+        found = (spaced if rows is None else rows.flatten()).dictionary_encode()
+        counts = np.ones(len(texts), np.int64) if rows is None else rows.value_lengths().to_numpy()
+        return found.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(), found.indices, counts
 
     def _parts(self, word: str) -> list[str] | None:
         """What the tokenizer encodes by itself within a word; None if only it can tell."""
@@ -153,15 +168,17 @@ def token_ids(text: Column, definition: str, end: int = END_ID) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer, known = WordTokenizer(definition), known_words(key, dict).values
         for texts in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
-            rows = [tokenizer.words(t) for t in texts.to_pylist()]
-            distinct = set().union(*rows)
-            new = list(distinct.difference(known))
+            distinct, at, counts = tokenizer.words_of_all(texts.to_pylist())
+            values = list(map(known.get, distinct))
+            new = [word for word, value in zip(distinct, values, strict=True) if value is None]
+            fresh = tokenizer.ids(new)
             if len(known) + len(new) > KEPT_WORDS:
-                still = {word: known[word] for word in distinct if word in known}
                 known.clear()
-                known.update(still)
-            known.update(zip(new, tokenizer.ids(new), strict=True))
-            yield pa.array([b"".join(map(known.__getitem__, r)) + last for r in rows], pa.binary())
+                known.update((word, value) for word, value in zip(distinct, values, strict=True) if value is not None)
+            known.update(zip(new, fresh, strict=True))
+            encoded = iter(fresh)
+            values = [next(encoded) if value is None else value for value in values]
+            yield pa.array([row + last for row in side_by_side(values, at, counts)], pa.binary())
 
     return ids(F.coalesce(text, F.lit("")))
 

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from ridelake.llm import fingerprints, language, licenses, pieces, quality, token_files
+from ridelake.llm import fingerprints, language, licenses, pieces, quality, token_files, words
 
 
 def counts_of(text: str | None) -> tuple:
@@ -165,6 +165,16 @@ def test_one_worker_encodes_and_decodes_a_text(documents):
     assert all(r.text == r.back for r in back)
 
 
+def test_words_of_many_texts_are_looked_up_together():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), encoding="utf-8") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    texts = ["One, two\x0b one.", "", "  \n", " \u00c9t\u00e9\xa0two ", "<|x|> One,"]
+    distinct, at, counts = tokenizer.words_of_all(texts)
+    assert len(distinct) == len(set(distinct))
+    apart = [b"".join(tokenizer.ids(tokenizer.words(t))) for t in texts]
+    assert words.side_by_side(tokenizer.ids(distinct), at, counts) == apart
+
+
 def test_token_files_hold_the_tokenizer_s_ids(spark, documents, nothing, scratch):
     from tokenizers import Tokenizer
 
