@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,16 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], sampling_
 # Candidate types of a profiled column, narrowest first, with the cast that must succeed.
 PROFILE_TYPES = ("int", "bigint", "double", "timestamp")
 
+# Form of every text that parses as int or bigint.  Only such texts are cast to them: a cast that
+# fails takes over ten times as long as one that succeeds, and amounts and times would all fail.
+_WHOLE_NUMBER = r"^[\x00-\x20\x7F]*[+-]?[0-9]+[\x00-\x20\x7F]*$"
+
+
+def _parsed(text: Column, data_type: str) -> Column:
+    """``text`` as ``data_type``, NULL where it does not parse."""
+    value = text.try_cast(data_type)
+    return F.when(text.rlike(_WHOLE_NUMBER), value) if data_type in ("int", "bigint") else value
+
 
 def profile_csv_schema(
     spark: SparkSession, paths: str | Sequence[str], sampling_ratio: float = 1.0, seed: int = 0
@@ -82,7 +92,7 @@ def profile_csv_schema(
     aggs = [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]
     for i, c in enumerate(cols):
         for t in PROFILE_TYPES:
-            aggs.append(F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).alias(f"f{i}_{t}"))
+            aggs.append(F.count_if(F.col(c).isNotNull() & _parsed(F.col(c), t).isNull()).alias(f"f{i}_{t}"))
     stats = text.agg(*aggs)
 
     def col_type(i: int):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 
 from ridelake.plans import files as fj
 from ridelake.plans import files_sql as fsql
@@ -81,6 +82,16 @@ def test_profile_csv_schema(spark, scratch):
     assert ddl == "`a` int, `b` bigint, `c` double, `d` timestamp, `e` string, `f` string"
 
 
+def test_profile_takes_every_text_that_parses_as_a_whole_number(spark):
+    # Made-up numbers: every character before, after and inside one, with signs and out of range.
+    around = [t for i in [*range(1, 0x250), 0x2003, 0x3000, 0x0665, 0xFF15] for c in [chr(i)] for t in (c, f"{c}5", f"5{c}", f"5{c}5", f" {c}5 ")]
+    texts = spark.createDataFrame([(t,) for t in [*around, "", "+", "-0", "2147483648", "9" * 30, "1e3", "0x1", "7L"]], "t string")
+    for kind in ("int", "bigint"):
+        parsed = texts.select("t", src._parsed(F.col("t"), kind).alias("got"), F.col("t").try_cast(kind).alias("wanted"))
+        assert parsed.where("wanted IS NOT NULL").count() > 100
+        assert parsed.where("NOT got <=> wanted").collect() == []
+
+
 def test_read_parquet_by_name_reads_many_files(spark, scratch):
     for i in range(6):
         layout = "passenger_count bigint" if i % 2 else "passenger_count double, extra string"
